@@ -180,7 +180,7 @@ def engineer_features(bars: DataFrame, keys: Sequence[str] = KEYS, order: str =
     cause a drop. The 50-row mean sets the warm-up, so a series keeps at most
     its row count minus 49.
     """
-    bar_cols = [c for c in BAR_COLUMNS if c not in keys and c != order]
+    bar_cols = [c for c in BAR_COLUMNS if c not in keys and c not in ("date", order)]
     extra = [c for c in passthrough if c not in keys and c != order and c not in bar_cols]
     base = bars.select(*keys, order, *bar_cols, *extra)
     df = add_indicators(base, keys, order)

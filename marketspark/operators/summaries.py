@@ -174,18 +174,22 @@ def portfolio_overview(trends: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
                          direction.alias("direction"), "signal")
 
 
-def recent_anomaly_events(summary: DataFrame, processed: DataFrame,
-                          keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
-    """Each recent flagged date, newest first (rank 1), with its real anomaly type.
-
-    The type is looked up in the processed rows, also for dates older than
-    the chart window.
+def recent_anomaly_events(processed: DataFrame, keys: Sequence[str] = KEYS,
+                          order: str = ORDER, k: int = RECENT_FLAGS) -> DataFrame:
+    """The ``k`` most recent flagged days per series, newest first (rank 1), each with
+    its own anomaly type.
+
+    These are exactly the dates of the summary's recent list; the type comes
+    from the same processed row, so dates older than the chart window keep
+    their real label. The rank filter is planned as a per-partition group
+    limit.
     """
-    events = summary.select(
-        *keys, F.posexplode(F.reverse("anomalies.recent_anomaly_dates")).alias("pos", "date"))
-    types = processed.select(*keys, F.col(order).alias("date"), "anomaly_type")
-    return events.join(types, [*keys, "date"], "left").select(
-        *keys, (F.col("pos") + 1).cast("int").alias("event_rank"), "date", "anomaly_type")
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    flagged = processed.where(F.col("is_anomaly"))
+    ranked = flagged.withColumn("event_rank", F.row_number().over(w)) \
+        .where(F.col("event_rank") <= k)
+    return ranked.select(*keys, F.col("event_rank").cast("int"), F.col(order).alias("date"),
+                         "anomaly_type")
 
 
 def signal_factor_breakdown(facts: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
