@@ -100,6 +100,18 @@ MERGE_STATE_COLUMNS = LOADED_BAR_COLUMNS + [
     "load_ids", "first_loaded_at", "first_values", "revised",
 ]
 
+_STATE_TYPES = dict(BAR_TYPES)
+_STATE_TYPES.update({
+    "load_id": T.LongType(),
+    "loaded_at": T.TimestampType(),
+    "load_ids": T.ArrayType(T.LongType(), True),
+    "first_loaded_at": T.TimestampType(),
+    "first_values": T.StringType(),
+    "revised": T.BooleanType(),
+})
+MERGE_STATE_SCHEMA = T.StructType(
+    [T.StructField(c, _STATE_TYPES[c], True) for c in MERGE_STATE_COLUMNS])
+
 def _no_loads() -> Column:
     return F.array().cast("array<bigint>")
 
