@@ -2,10 +2,10 @@
 
 Trades are the largest table, and one benchmark fund holds about a tenth of
 them. Bars are therefore built in two aggregation levels: first one row per
-(ticker, bucket, trade_id), which removes replayed deliveries and spreads the
-hot fund over partitions by trade id; then per (ticker, bucket), where a
-partial aggregate on the map side shrinks each partition to at most one row
-per bar before the second, small exchange.
+trade id, which removes replayed deliveries and spreads the hot fund evenly
+over partitions by trade id; then per (ticker, bucket), where a partial
+aggregate on the map side shrinks each partition to at most one row per bar
+before the second, small exchange.
 
 Buckets are computed on microseconds since the epoch, so they are UTC
 buckets whatever the session time zone.
@@ -49,11 +49,16 @@ def valid_trades(trades: DataFrame) -> DataFrame:
 
 
 def distinct_trades(trades: DataFrame, interval: str) -> DataFrame:
-    """One row per (ticker, bar_start, trade_id): replayed deliveries count once."""
-    keyed = valid_trades(trades).withColumn("bar_start", bucket_start("ts", interval))
-    return keyed.groupBy("ticker", "bar_start", "trade_id").agg(
-        F.min(F.struct("ts", "price", "size")).alias("t")
-    ).select("ticker", "bar_start", "trade_id", "t.ts", "t.price", "t.size")
+    """One row per trade id among valid trades, with its ``bar_start``.
+
+    Rows sharing a trade id count once. When their fields disagree, the row
+    with the smallest (ts, ticker, price, size) stands for the trade, so the
+    choice never depends on arrival time or input order.
+    """
+    one = valid_trades(trades).groupBy("trade_id").agg(
+        F.min(F.struct("ts", "ticker", "price", "size")).alias("t"))
+    return one.select("t.ticker", "trade_id", "t.ts", "t.price", "t.size") \
+        .withColumn("bar_start", bucket_start("ts", interval))
 
 
 def bars_from_distinct_trades(trades: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """Hourly OHLCV bars from a stream of trades, with a lateness rule.
 
-A trade counts, once, when its earliest delivery arrives no later than one
-hour after its hour bar ends (bar start plus two hours, its *deadline*).
-Replayed deliveries share a ``trade_id`` and are dropped by a streaming
-de-duplication; bars are a streaming aggregate per (ticker, bar_start).
-
-Both stateful operators use the deadline as event time. The watermark trails
-the largest deadline seen by ``WATERMARK_DELAY``; with trades arriving in
-``received_at`` order and executed no later than they arrive, no counted trade
-is older than the watermark when it arrives, and a bar's state is dropped
-once its deadline has passed, so state stays bounded by the open bars.
+A trade is judged by its earliest delivery: it counts, once, when that
+delivery arrives no later than one hour after its hour bar ends (bar start
+plus two hours, its *deadline*); otherwise it is dropped. A streaming
+de-duplication on ``trade_id`` keeps the first delivery seen, the lateness
+test runs on that delivery, and bars are a streaming aggregate per
+(ticker, bar_start).
+
+Both stateful operators use the deadline as event time, with one watermark
+trailing the largest deadline seen by ``WATERMARK_DELAY`` (four days, longer
+than deliveries are late). Late deliveries therefore still reach the
+de-duplication, so a late first delivery rules out every later delivery of
+its trade id, and a trade id is remembered until the watermark passes its
+deadline plus the delay. With trades arriving in ``received_at`` order and
+executed no later than they arrive, no counted trade is older than the
+watermark when it arrives. State stays bounded by the last few days of trade
+ids and bars.
 
 Results are written in update mode through ``foreachBatch``: each micro-batch
 writes the bars it changed into its own ``batch_id`` partition (replacing it
@@ -30,23 +36,34 @@ from marketspark.sources.trades import bucket_start, valid_trades
 
 INTERVAL = "1h"
 ACCEPT_AFTER_END = "1 hour"
-WATERMARK_DELAY = "3 hours"
+WATERMARK_DELAY = "4 days"
 _BAR_SECONDS = 3600
 
 
-def on_time_trades(trades: DataFrame) -> DataFrame:
-    """Valid trades with ``bar_start`` and ``deadline``, keeping deliveries that meet it."""
+def with_deadline(trades: DataFrame) -> DataFrame:
+    """Valid trades with their hour ``bar_start`` and ``deadline``."""
     keyed = valid_trades(trades).withColumn("bar_start", bucket_start("ts", INTERVAL))
-    keyed = keyed.withColumn("deadline", F.col("bar_start") + F.expr(
+    return keyed.withColumn("deadline", F.col("bar_start") + F.expr(
         f"INTERVAL {_BAR_SECONDS} SECONDS") + F.expr(f"INTERVAL {ACCEPT_AFTER_END}"))
-    return keyed.where(F.col("received_at") <= F.col("deadline"))
 
 
-def streaming_bar_updates(trades: DataFrame) -> DataFrame:
-    """Stateful bar aggregation of a trade stream (also valid on a static frame)."""
-    on_time = on_time_trades(trades).withWatermark("deadline", WATERMARK_DELAY)
-    distinct = on_time.dropDuplicates(["trade_id", "deadline"])
-    agg = distinct.groupBy("ticker", "bar_start", "deadline").agg(
+def counted_trades(trades: DataFrame) -> DataFrame:
+    """The trades the stream counts, computed on a static table.
+
+    Per trade id the earliest valid delivery (ties: smallest ts, ticker,
+    price, size) is kept, and counted when it meets its deadline.
+    """
+    first = with_deadline(trades).groupBy("trade_id").agg(F.min(F.struct(
+        "received_at", "ts", "ticker", "price", "size", "bar_start", "deadline")).alias("t"))
+    return first.select("trade_id", "t.*").where(F.col("received_at") <= F.col("deadline"))
+
+
+def streaming_bar_updates(trades: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Stateful bar aggregation of a trade stream."""
+    keyed = with_deadline(trades).withWatermark("deadline", delay)
+    first = keyed.dropDuplicatesWithinWatermark(["trade_id"])
+    on_time = first.where(F.col("received_at") <= F.col("deadline"))
+    agg = on_time.groupBy("ticker", "bar_start", "deadline").agg(
         F.min(F.struct("ts", "trade_id", "price")).alias("first"),
         F.max(F.struct("ts", "trade_id", "price")).alias("last"),
         F.max("price").alias("high"),
