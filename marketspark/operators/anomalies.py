@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketspark.functions.iforest import Forest, grow_forest, raw_scores
+from marketspark.functions.partitioning import by_series
 from marketspark.schemas import ANOMALY_FEATURES
 
 KEYS = ("ticker",)
@@ -164,6 +165,53 @@ def fit_and_score(z: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
     return z.groupBy(*keys).applyInPandas(fit_score, schema)
 
 
+def interpolated_quantile(values: np.ndarray, p: float) -> float:
+    """The quantile at position ``(n - 1) * p`` of the sorted values, linearly interpolated.
+
+    Written as ``(upper - pos) * lower_value + (pos - lower) * upper_value``,
+    the form Spark's exact ``percentile`` uses, so the in-task flags equal
+    ``flag_anomalies`` on the same scores.
+    """
+    v = np.sort(values[~np.isnan(values)])
+    if v.size == 0:
+        return float("nan")
+    pos = (v.size - 1) * p
+    lo, hi = int(np.floor(pos)), int(np.ceil(pos))
+    if lo == hi:
+        return float(v[lo])
+    return float((hi - pos) * v[lo] + (pos - lo) * v[hi])
+
+
+def fit_score_flag(z: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
+                   features: Sequence[str] = tuple(Z_COLUMNS), n_trees: int = N_TREES,
+                   max_samples: int = MAX_SAMPLES, seed: int = SEED,
+                   contamination: float = CONTAMINATION) -> DataFrame:
+    """Adds ``raw_score``, ``anomaly_score`` and ``is_anomaly`` in one task per series.
+
+    The same values as ``flag_anomalies(fit_and_score(z))``, without the
+    exchange a window after the grouped map would need.
+    """
+    keys = list(keys)
+    features = list(features)
+    schema = T.StructType(list(z.schema.fields) + [
+        T.StructField("raw_score", T.DoubleType(), True),
+        T.StructField("anomaly_score", T.DoubleType(), True),
+        T.StructField("is_anomaly", T.BooleanType(), True)])
+    names = [f.name for f in schema.fields]
+
+    def fit_score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        x = _matrix(pdf, features)
+        raw = raw_scores(grow_forest(x, n_trees, max_samples, seed), x)
+        score = raw - interpolated_quantile(raw, 1.0 - contamination)
+        pdf["raw_score"] = raw
+        pdf["anomaly_score"] = score
+        pdf["is_anomaly"] = score > 0
+        return pdf[names]
+
+    return z.groupBy(*keys).applyInPandas(fit_score, schema)
+
+
 def flag_anomalies(scored: DataFrame, keys: Sequence[str] = KEYS,
                    contamination: float = CONTAMINATION) -> DataFrame:
     """Adds ``anomaly_score = raw_score - q`` and ``is_anomaly = anomaly_score > 0``.
@@ -198,12 +246,14 @@ def detect_anomalies(features: DataFrame, keys: Sequence[str] = KEYS, order: str
     """Feature rows plus ``anomaly_score``, ``is_anomaly`` and ``anomaly_type``.
 
     Standardise, fit and score one forest per series, flag at the
-    contamination quantile and label. Other series never change a series'
+    contamination quantile and label. The rows are hash-partitioned by series
+    once (an explicit count, kept by adaptive execution); standardisation
+    windows and the forest task share that exchange. Other series never change a series'
     rows, and the same input gives the same output.
     """
     out_cols = list(features.columns)
-    z = standardize_features(features, keys)
-    scored = fit_and_score(z, keys, order, Z_COLUMNS, n_trees, max_samples, seed)
-    flagged = flag_anomalies(scored, keys, contamination)
+    z = standardize_features(by_series(features, keys), keys)
+    flagged = fit_score_flag(z, keys, order, Z_COLUMNS, n_trees, max_samples, seed,
+                             contamination)
     return classify_anomalies(flagged).select(
         *out_cols, "anomaly_score", "is_anomaly", "anomaly_type")

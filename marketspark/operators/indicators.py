@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from marketspark.functions.columns import EPSILON, full, safe_div, series_window
 from marketspark.functions.ema import macd_columns
+from marketspark.functions.partitioning import by_series
 from marketspark.schemas import BAR_COLUMNS, INDICATOR_COLUMNS
 
 KEYS = ("ticker",)
@@ -156,19 +157,17 @@ def ema(df: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFr
 def add_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
     """All eleven indicators on the untrimmed series.
 
-    The grouped map runs first, carrying only the bar columns, so the window
-    operators that follow reuse its partitioning on ``keys`` without another
-    exchange.
+    The window operators run first and the exponential means' grouped map
+    last, so all of them share the single exchange on ``keys`` below them.
     """
-    df = macd(bars, keys, order, keep=("macd_diff",))
-    df = returns(df, keys, order)
+    df = returns(bars, keys, order)
     df = rolling_volatility(df, keys, order)
     df = volume_zscore(df, keys, order)
     df = rsi(df, keys, order)
     df = bollinger_width(df, keys, order)
     df = price_vs_sma(df, keys, order)
     df = momentum(df, keys)
-    return df
+    return macd(df, keys, order, keep=("macd_diff",))
 
 
 def engineer_features(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
@@ -182,7 +181,7 @@ def engineer_features(bars: DataFrame, keys: Sequence[str] = KEYS, order: str =
     """
     bar_cols = [c for c in BAR_COLUMNS if c not in keys and c not in ("date", order)]
     extra = [c for c in passthrough if c not in keys and c != order and c not in bar_cols]
-    base = bars.select(*keys, order, *bar_cols, *extra)
+    base = by_series(bars.select(*keys, order, *bar_cols, *extra), keys)
     df = add_indicators(base, keys, order)
     required = ["open", "high", "low", "close", "volume"] + INDICATOR_COLUMNS
     complete = F.lit(True)

@@ -42,30 +42,33 @@ def file_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty data line: ``path``, ``ticker``, ``modified_at``, ``line``, ``text``.
 
     Lines end in LF or CRLF. ``line`` is the 1-based position among the file's
-    non-empty data lines; the header is line 0 and is kept as ``header``.
+    non-empty data lines. The header's column positions are found once per
+    file, before the lines are exploded, as ``i_<column>`` (0 when absent)
+    with ``width`` the header's field count.
     """
     lines = F.transform(F.split(F.col("body"), "\n"), lambda s: F.regexp_replace(s, "\r$", ""))
-    df = files.select(
+    per_file = files.select(
         "path", "modified_at",
         ticker_of_path("path").alias("ticker"),
         F.split(F.element_at(lines, 1), ",").alias("header"),
         F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1))),
                  lambda s: s != "").alias("data"),
     )
-    return df.select(
-        "path", "modified_at", "ticker", "header",
+    per_file = per_file.select(
+        "path", "modified_at", "ticker", "data",
+        F.size("header").alias("width"),
+        *[F.array_position(F.col("header"), F.lit(label)).cast("int").alias(f"i_{name}")
+          for name, label in HEADER_NAMES.items()],
+    )
+    positions = ["width"] + [f"i_{name}" for name in HEADER_NAMES]
+    return per_file.select(
+        "path", "modified_at", "ticker", *positions,
         F.posexplode("data").alias("pos", "text"),
     ).select(
-        "path", "modified_at", "ticker", "header",
+        "path", "modified_at", "ticker", *positions,
         (F.col("pos") + 1).cast("bigint").alias("line"), "text")
 
 
-def _field(name: str) -> Column:
-    """The raw text of header column ``name`` on this line; NULL when the header lacks it."""
-    idx = F.array_position(F.col("header"), F.lit(HEADER_NAMES[name]))
-    return F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
-
-
 def parsed_lines(files: DataFrame) -> DataFrame:
     """Every data line with its typed bar columns and a rejection ``reason`` (NULL when kept).
 
@@ -73,24 +76,34 @@ def parsed_lines(files: DataFrame) -> DataFrame:
     a non-empty numeric field does not parse (volume must be a whole number);
     otherwise ``no_date`` when the first ten characters of Date are not a
     valid ``yyyy-MM-dd`` date, and ``no_close`` when Close is empty. An empty
-    field is NULL.
+    field is NULL. Fields, parsed values and the reason are separate
+    projections, so each field is parsed once.
     """
-    df = file_lines(files).withColumn("fields", F.split("text", ","))
-    raw = {name: _field(name) for name in HEADER_NAMES}
-    nonempty = {name: F.when(raw[name] != "", raw[name]) for name in HEADER_NAMES}
-    typed = {name: nonempty[name].try_cast("double") for name in _DOUBLE_FIELDS}
-    typed["volume"] = nonempty["volume"].try_cast("bigint")
+    lines = file_lines(files).withColumn("fields", F.split("text", ","))
+
+    def raw(name: str):
+        idx = F.col(f"i_{name}")
+        value = F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
+        return F.when(value != "", value).alias(f"s_{name}")
+
+    texts = lines.select("ticker", "path", "line", "modified_at", "text",
+                         (F.size("fields") == F.col("width")).alias("same_width"),
+                         *[raw(name) for name in HEADER_NAMES])
+    typed = texts.select(
+        "*",
+        day_of_stamp("s_date").alias("date"),
+        *[F.col(f"s_{c}").try_cast("double").alias(c) for c in _DOUBLE_FIELDS],
+        F.col("s_volume").try_cast("bigint").alias("volume"),
+    )
     bad_number = F.lit(False)
-    for name, value in typed.items():
-        bad_number = bad_number | (nonempty[name].isNotNull() & value.isNull())
-    date = day_of_stamp(nonempty["date"])
-    reason = (F.when(F.size("fields") != F.size("header"), F.lit("malformed"))
+    for name in _DOUBLE_FIELDS + ["volume"]:
+        bad_number = bad_number | (F.col(f"s_{name}").isNotNull() & F.col(name).isNull())
+    reason = (F.when(~F.col("same_width"), F.lit("malformed"))
               .when(bad_number, F.lit("malformed"))
-              .when(date.isNull(), F.lit("no_date"))
-              .when(typed["close"].isNull(), F.lit("no_close")))
-    return df.select(
-        "ticker", date.alias("date"),
-        *[typed[c].alias(c) for c in BAR_COLUMNS[2:]],
+              .when(F.col("date").isNull(), F.lit("no_date"))
+              .when(F.col("close").isNull(), F.lit("no_close")))
+    return typed.select(
+        "ticker", "date", *BAR_COLUMNS[2:],
         "path", "line", "modified_at", "text", reason.alias("reason"))
 
 

@@ -116,3 +116,21 @@ def test_fit_table_and_cogrouped_score_agree_with_fused(spark):
     a = an.isolation_forest_score(z, forest).select("date", "raw_score").orderBy("date").collect()
     b = an.fit_and_score(z).select("date", "raw_score").orderBy("date").collect()
     assert a == b
+
+
+def test_in_task_flags_equal_window_flags(spark):
+    from conftest import data_dir
+    from marketspark.plans import runs
+
+    feats = runs.run_engineer_features(spark, data_dir("sf0.01"))
+    z = an.standardize_features(feats).select("ticker", "date", *an.Z_COLUMNS)
+    fused = an.fit_score_flag(z).select("ticker", "date", "anomaly_score", "is_anomaly")
+    windowed = an.flag_anomalies(an.fit_and_score(z)).select(
+        "ticker", "date", "anomaly_score", "is_anomaly")
+    assert sorted(fused.collect()) == sorted(windowed.collect())
+
+
+def test_interpolated_quantile():
+    v = np.arange(202, dtype=float)
+    assert an.interpolated_quantile(v, 0.95) == pytest.approx(190.95)
+    assert an.interpolated_quantile(np.array([3.0]), 0.95) == 3.0
