@@ -144,23 +144,32 @@ def grow_forest(x: np.ndarray, n_trees: int = 200, max_samples: int = 256,
 
 
 def path_lengths(forest: Forest, x: np.ndarray) -> np.ndarray:
-    """h per (tree, row): depth of the leaf reached plus c(rows the leaf held)."""
+    """h per (tree, row): depth of the leaf reached plus c(rows the leaf held).
+
+    All trees and rows walk down together, one level per step, with flat
+    one-dimensional gathers into the node arrays and the feature matrix.
+    """
     x = np.ascontiguousarray(x, dtype=np.float64)
-    n = x.shape[0]
-    trees = np.arange(forest.n_trees)[:, None]
-    rows = np.arange(n)[None, :]
-    node = np.zeros((forest.n_trees, n), dtype=np.int64)
-    depth = np.zeros((forest.n_trees, n), dtype=np.float64)
+    n, k = x.shape
+    n_trees, n_nodes = forest.feature.shape
+    feature = forest.feature.ravel().astype(np.int64)
+    threshold = forest.threshold.ravel()
+    base = (np.arange(n_trees, dtype=np.int64) * n_nodes)[:, None]
+    row_base = (np.arange(n, dtype=np.int64) * k)[None, :]
+    flat_x = x.ravel()
+    node = np.zeros((n_trees, n), dtype=np.int64)
+    depth = np.zeros((n_trees, n), dtype=np.float64)
     for _ in range(forest.depth_limit + 1):
-        f = forest.feature[trees, node]
+        f = feature.take(base + node)
         internal = f >= 0
         if not internal.any():
             break
-        value = x[rows, np.where(internal, f, 0)]
-        right = value >= forest.threshold[trees, node]
+        value = flat_x.take(row_base + np.maximum(f, 0))
+        right = value >= threshold.take(base + node)
         node = np.where(internal, 2 * node + 1 + right, node)
-        depth = depth + internal
-    return depth + average_path_length(forest.leaf_size[trees, node])
+        depth += internal
+    leaf_rows = forest.leaf_size.ravel().take(base + node)
+    return depth + average_path_length(leaf_rows)
 
 
 def raw_scores(forest: Forest, x: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.columns import clean_symbol
+from marketspark.functions.partitioning import by_series
 from marketspark.schemas import BAR_COLUMNS
 from marketspark.sources.csv_files import scan_bars_csv, ticker_of_path
 
@@ -63,11 +64,16 @@ def lookback_period(bars: DataFrame, period: str | None = DEFAULT_PERIOD,
     """The trailing ``period`` of each series: ``as_of - months < date <= as_of``.
 
     ``as_of`` is each series' latest date unless one date is given for all.
-    Subtracting months keeps the day of month, or the month's last day.
+    Subtracting months keeps the day of month, or the month's last day. The
+    rows are partitioned by series here, so the indicators that usually
+    follow reuse this exchange.
     """
     months = period_months(period)
-    end = F.to_date(F.lit(as_of)) if as_of else F.max(order).over(Window.partitionBy(*keys))
-    cut = bars.withColumn("_as_of", end)
+    if as_of:
+        cut = bars.withColumn("_as_of", F.to_date(F.lit(as_of)))
+    else:
+        cut = by_series(bars, keys).withColumn(
+            "_as_of", F.max(order).over(Window.partitionBy(*keys)))
     return cut.where((F.col(order) > F.add_months("_as_of", -months))
                      & (F.col(order) <= F.col("_as_of"))).drop("_as_of")
 
@@ -75,8 +81,8 @@ def lookback_period(bars: DataFrame, period: str | None = DEFAULT_PERIOD,
 def lookback_by_column(bars: DataFrame, months: Column, keys: Sequence[str],
                        order: str = "date") -> DataFrame:
     """Like ``lookback_period`` with a per-row month count, ending at each series' last bar."""
-    cut = bars.withColumn("_as_of", F.max(order).over(Window.partitionBy(*keys))) \
-        .withColumn("_months", months)
+    cut = by_series(bars, keys).withColumn(
+        "_as_of", F.max(order).over(Window.partitionBy(*keys))).withColumn("_months", months)
     return cut.where((F.col(order) > F.add_months("_as_of", -F.col("_months")))
                      & (F.col(order) <= F.col("_as_of"))).drop("_as_of", "_months")
 
