@@ -26,12 +26,13 @@ from marketspark.operators.indicators import engineer_features
 from marketspark.operators.summaries import chart_window, ticker_summary
 from marketspark.session import shared_dir
 from marketspark.sinks.writers import (
-    read_processed, read_raw, read_summary_json, write_chart_json, write_processed, write_raw, write_summary_json, zone_manifest, zone_paths,
+    read_processed, read_raw, read_summary_json, write_chart_json, write_processed, write_raw,
+    write_summary_json, zone_manifest, zone_paths,
 )
 from marketspark.sources.downloads import normalize_bars
 from marketspark.sources.universe import (
     DEFAULT_PERIOD, cached_bars, ingest_report, lookback_period, resolve_universe,
-    select_universe, source_fallback,
+    source_fallback,
 )
 
 

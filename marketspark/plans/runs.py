@@ -21,7 +21,7 @@ from marketspark.plans.replay import replay_scheduled_runs
 from marketspark.session import scratch_path
 from marketspark.sinks import writers
 from marketspark.sources.csv_files import scan_bars_csv
-from marketspark.sources.downloads import merge_bar_loads, normalize_bars
+from marketspark.sources.downloads import bar_revision_report, merge_bar_loads, normalize_bars
 from marketspark.sources.quarantine import quarantine_bad_bars
 from marketspark.sources.results import read_results
 from marketspark.sources.tables import read_table
@@ -99,6 +99,10 @@ def run_merge_bar_loads(spark: SparkSession, root: str) -> DataFrame:
     return merge_bar_loads(_downloads(spark, root))
 
 
+def run_bar_revision_report(spark: SparkSession, root: str) -> DataFrame:
+    return bar_revision_report(_downloads(spark, root))
+
+
 # --- indicators ------------------------------------------------------------
 
 def _indicator(spark: SparkSession, root: str, fn, columns: list[str]) -> DataFrame:

@@ -195,3 +195,35 @@ def merge_bar_loads(downloads: DataFrame) -> DataFrame:
     once equals merging them one by one in any order.
     """
     return current_bars(merge_loads(None, downloads))
+
+
+def bar_revision_report(downloads: DataFrame) -> DataFrame:
+    """Bars whose delivered prices changed between downloads, one row per (ticker, date).
+
+    Later downloads re-adjust history after a dividend or distribution, so a
+    bar can arrive with several different values. For every bar delivered
+    with more than one distinct open/high/low/close/volume: ``versions``
+    counts the distinct value sets, ``loads`` the loads that delivered it,
+    ``first_close`` is the close of the earliest delivery (then smallest load
+    id), ``current_close`` the close of the winning version (as in
+    ``normalize_bars``) and ``close_change`` their relative difference. One
+    aggregate per key, with map-side partial aggregation.
+    """
+    rows = valid_download_rows(downloads).withColumn("values", _values_text())
+    agg = rows.groupBy("ticker", "date").agg(
+        F.count_distinct("values").alias("versions"),
+        F.count_distinct("load_id").alias("loads"),
+        F.min(F.struct("loaded_at", "load_id", "close")).alias("first"),
+        F.max(_version_key()).alias("current"),
+    )
+    revised = agg.where(F.col("versions") > 1)
+    return revised.select(
+        "ticker", "date",
+        F.col("versions").cast("bigint"), F.col("loads").cast("bigint"),
+        F.col("first.close").alias("first_close"),
+        F.col("current.close").alias("current_close"),
+        (F.try_divide(F.col("current.close"), F.col("first.close")) - F.lit(1.0))
+        .alias("close_change"),
+        F.col("first.loaded_at").alias("first_loaded_at"),
+        F.col("current.loaded_at").alias("current_loaded_at"),
+    )

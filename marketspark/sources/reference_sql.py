@@ -204,3 +204,18 @@ history AS (
 )
 SELECT b.*, h.loads, h.first_loaded_at, h.revised
 FROM bars b JOIN history h USING (ticker, date)"""
+
+BAR_REVISION_REPORT_SQL = f"""WITH {NORMALIZED_BARS_CTE},
+history AS (
+    SELECT ticker, date,
+           count(DISTINCT (open, high, low, close, volume))::BIGINT AS versions,
+           count(DISTINCT load_id)::BIGINT AS loads,
+           arg_min(close, (loaded_at, load_id, close)) AS first_close,
+           min(loaded_at) AS first_loaded_at
+    FROM valid_downloads GROUP BY ticker, date
+)
+SELECT h.ticker, h.date, h.versions, h.loads, h.first_close, b.close AS current_close,
+       b.close / nullif(h.first_close, 0) - 1 AS close_change,
+       h.first_loaded_at, b.loaded_at AS current_loaded_at
+FROM history h JOIN bars b USING (ticker, date)
+WHERE h.versions > 1"""

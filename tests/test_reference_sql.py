@@ -20,6 +20,7 @@ CASES = {
     "source_fallback": (S.SOURCE_FALLBACK_SQL, ["ticker", "date"]),
     "ingest_report": (S.INGEST_REPORT_SQL, ["ticker"]),
     "merge_bar_loads": (S.MERGE_BAR_LOADS_SQL, ["ticker", "date"]),
+    "bar_revision_report": (S.BAR_REVISION_REPORT_SQL, ["ticker", "date"]),
     "returns": (O.RETURNS_SQL, ["ticker", "date"]),
     "rolling_volatility": (O.ROLLING_VOLATILITY_SQL, ["ticker", "date"]),
     "volume_zscore": (O.VOLUME_ZSCORE_SQL, ["ticker", "date"]),
