@@ -23,6 +23,7 @@ from marketspark.functions.columns import round_half_up
 from marketspark.sources.downloads import latest_versions, valid_download_rows
 from marketspark.sources.universe import lookback_by_column, period_months_col, requested_symbols
 from marketspark.schemas import LOADED_BAR_COLUMNS
+from marketspark.session import shared_dir
 
 SERIES = ("request_id", "ticker")
 MIN_BARS = 50
@@ -34,15 +35,24 @@ def bars_per_load(downloads: DataFrame) -> DataFrame:
     return latest_versions(rows, ["load_id", "ticker", "date"])
 
 
-def chosen_loads(requests: DataFrame, loads: DataFrame) -> DataFrame:
+def load_catalog(downloads: DataFrame) -> DataFrame:
+    """Which loads delivered valid rows of which ticker: one row per (ticker, load).
+
+    A three-column distinct with a map-side partial aggregate, much smaller
+    than the rows themselves.
+    """
+    return valid_download_rows(downloads).select("ticker", "load_id", "loaded_at").distinct()
+
+
+def chosen_loads(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per (request_id, ticker): the load the run analyses and its source.
 
     'live' when the run's own load (load_id = request_id) has rows for the
     ticker, else 'cached' with the ticker's newest load finished before the
-    request, else 'failed'.
+    request, else 'failed'. ``catalog`` is ``load_catalog`` of the downloads.
     """
     wanted = requested_symbols(requests)
-    meta = loads.select("ticker", "load_id", "loaded_at").distinct()
+    meta = catalog
     own = wanted.join(meta.select("ticker", F.col("load_id").alias("request_id")),
                       ["ticker", "request_id"], "left_semi")
     own = own.select("request_id", "ticker", F.col("request_id").alias("load_id"),
@@ -81,9 +91,14 @@ def chosen_loads(requests: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def replay_series(requests: DataFrame, downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Chosen loads per (request, ticker) and the bars of each such series, period-cut."""
+    """Chosen loads per (request, ticker) and the bars of each such series, period-cut.
+
+    The chosen-load table (one row per requested symbol) is checkpointed,
+    since both the series and the final digest read it.
+    """
+    shared_dir(requests.sparkSession)
+    chosen = chosen_loads(requests, load_catalog(downloads)).checkpoint()
     loads = bars_per_load(downloads)
-    chosen = chosen_loads(requests, loads)
     bars = loads.join(chosen.where(F.col("load_id").isNotNull())
                       .select("request_id", "ticker", "load_id", "period"),
                       ["load_id", "ticker"])
