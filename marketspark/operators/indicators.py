@@ -157,17 +157,49 @@ def ema(df: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFr
 def add_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
     """All eleven indicators on the untrimmed series.
 
-    The window operators run first and the exponential means' grouped map
-    last, so all of them share the single exchange on ``keys`` below them.
+    The same formulas as the single-indicator functions above, grouped into
+    four layers by what each value depends on, so Spark plans one window
+    operator per layer and order instead of one per indicator. The window
+    layers run first and the exponential means' grouped map last, so all of
+    them share the single exchange on ``keys`` below them.
     """
-    df = returns(bars, keys, order)
-    df = rolling_volatility(df, keys, order)
-    df = volume_zscore(df, keys, order)
-    df = rsi(df, keys, order)
-    df = bollinger_width(df, keys, order)
-    df = price_vs_sma(df, keys, order)
-    df = momentum(df, keys)
-    return macd(df, keys, order, keep=("macd_diff",))
+    w = series_window(keys, order)
+    close, volume = F.col("close"), F.col("volume")
+    layer1 = bars.select(
+        "*",
+        *[F.lag("close", k).over(w).alias(f"_close_{k}") for k in (1, 5, 20)],
+        full(F.avg, "close", 20, keys, order).alias("_sma20"),
+        full(F.stddev_samp, "close", 20, keys, order).alias("_sd20"),
+        full(F.avg, "close", 50, keys, order).alias("_sma50"),
+        full(F.avg, "volume", 20, keys, order).alias("_vmean20"),
+        full(F.stddev_samp, "volume", 20, keys, order).alias("_vsd20"),
+    )
+    move = close - F.col("_close_1")
+    layer2 = layer1.select(
+        "*",
+        *[(safe_div(close, F.col(f"_close_{k}")) - F.lit(1.0)).alias(f"ret_{k}d")
+          for k in (1, 5, 20)],
+        F.when(move > 0, move).when(move.isNotNull(), F.lit(0.0)).alias("_gain"),
+        F.when(move < 0, -move).when(move.isNotNull(), F.lit(0.0)).alias("_loss"),
+    )
+    layer3 = layer2.select(
+        "*",
+        full(F.stddev_samp, "ret_1d", 10, keys, order).alias("vol_10d"),
+        full(F.stddev_samp, "ret_1d", 30, keys, order).alias("vol_30d"),
+        full(F.avg, "_gain", 14, keys, order).alias("_g14"),
+        full(F.avg, "_loss", 14, keys, order).alias("_l14"),
+        safe_div(volume - F.col("_vmean20"), F.col("_vsd20") + F.lit(EPSILON)).alias("vol_zscore"),
+        safe_div(F.lit(2.0) * F.col("_sd20"), F.col("_sma20") + F.lit(EPSILON)).alias("bb_width"),
+        safe_div(close - F.col("_sma50"), F.col("_sma50") + F.lit(EPSILON)).alias("price_vs_sma50"),
+    )
+    rsi_value = F.lit(100.0) - safe_div(
+        F.lit(100.0), F.lit(1.0) + safe_div(F.col("_g14"), F.col("_l14") + F.lit(EPSILON)))
+    momentum_value = (F.lit(0.4) * percentile_rank_of("ret_5d", keys)
+                      + F.lit(0.4) * percentile_rank_of("ret_20d", keys)
+                      + F.lit(0.2) * (F.lit(1.0) - percentile_rank_of("vol_10d", keys)))
+    layer4 = layer3.select("*", rsi_value.alias("rsi"), momentum_value.alias("momentum"))
+    temps = [c for c in layer4.columns if c.startswith("_")]
+    return macd(layer4.drop(*temps), keys, order, keep=("macd_diff",))
 
 
 def engineer_features(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
