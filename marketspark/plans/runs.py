@@ -25,7 +25,7 @@ from marketspark.sources.downloads import bar_revision_report, merge_bar_loads,
 from marketspark.sources.quarantine import quarantine_bad_bars
 from marketspark.sources.results import read_results
 from marketspark.sources.tables import read_table
-from marketspark.sources.trades import resample_bars
+from marketspark.sources.trades import resample_bars, trade_quality_report
 from marketspark.sources import universe as uni
 
 
@@ -83,6 +83,10 @@ def run_resample_bars(spark: SparkSession, root: str) -> DataFrame:
     return resample_bars(read_table(spark, root, "trades"), "1d")
 
 
+def run_trade_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return trade_quality_report(read_table(spark, root, "trades"))
+
+
 def run_source_fallback(spark: SparkSession, root: str) -> DataFrame:
     return _fallback(spark, root)
 

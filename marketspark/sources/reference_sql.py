@@ -219,3 +219,29 @@ SELECT h.ticker, h.date, h.versions, h.loads, h.first_close, b.close AS current_
        h.first_loaded_at, b.loaded_at AS current_loaded_at
 FROM history h JOIN bars b USING (ticker, date)
 WHERE h.versions > 1"""
+
+TRADE_QUALITY_REPORT_SQL = """
+WITH delivered AS (
+    SELECT ticker, CAST(to_timestamp(floor(epoch_us(ts) / 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+           count(*)::BIGINT AS deliveries,
+           count(*) FILTER (WHERE NOT coalesce(price IS NOT NULL AND price > 0 AND size IS NOT NULL, false))::BIGINT
+               AS invalid
+    FROM trades GROUP BY ALL
+),
+firsts AS (
+    SELECT trade_id, arg_min(ticker, (received_at, ts, ticker)) AS ticker,
+           arg_min(ts, (received_at, ts, ticker)) AS ts,
+           min(received_at) AS received_at, count(*) AS copies
+    FROM trades WHERE price IS NOT NULL AND price > 0 AND size IS NOT NULL
+    GROUP BY trade_id
+),
+judged AS (
+    SELECT ticker, CAST(to_timestamp(floor(epoch_us(ts) / 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+           count(*)::BIGINT AS trades, (sum(copies) - count(*))::BIGINT AS replays,
+           count(*) FILTER (WHERE epoch_us(received_at) >
+                 floor(epoch_us(ts) / 3600000000) * 3600000000 + 2 * 3600000000)::BIGINT AS late_trades
+    FROM firsts GROUP BY ALL
+)
+SELECT d.ticker, d.day, d.deliveries, d.invalid, coalesce(j.trades, 0)::BIGINT AS trades,
+       coalesce(j.replays, 0)::BIGINT AS replays, coalesce(j.late_trades, 0)::BIGINT AS late_trades
+FROM delivered d LEFT JOIN judged j USING (ticker, day)"""

@@ -42,6 +42,12 @@ def bucket_start(ts: str | Column, interval: str) -> Column:
     return F.timestamp_micros(us - F.pmod(us, step))
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(us / F.lit(INTERVAL_MICROS["1d"])).cast("int"))
+
+
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Trades with a positive price and a size."""
     return trades.where(F.col("price").isNotNull() & (F.col("price") > 0)
@@ -88,3 +94,42 @@ def resample_bars(trades: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFr
     not matter.
     """
     return bars_from_distinct_trades(distinct_trades(trades, interval))
+
+
+def trade_quality_report(trades: DataFrame, accept_after_end_hours: int = 1) -> DataFrame:
+    """Delivery quality of the trade feed per ticker and UTC day of execution.
+
+    ``deliveries`` counts delivered messages, ``invalid`` those without a
+    positive price or a size, ``trades`` the distinct valid trade ids (a trade
+    id belongs to the ticker and day of its earliest delivery), ``replays``
+    the extra deliveries of those trades, and ``late_trades`` the trades
+    whose earliest delivery arrived more than ``accept_after_end_hours``
+    after the end of their hour bar, which the hourly stream drops. Two
+    aggregates (by trade id, then by ticker and day) joined on the key.
+    """
+    day = utc_day("ts")
+    valid = (F.col("price").isNotNull() & (F.col("price") > 0) & F.col("size").isNotNull())
+    delivered = trades.groupBy("ticker", day.alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("deliveries"),
+        F.count_if(~F.coalesce(valid, F.lit(False))).cast("bigint").alias("invalid"))
+    deadline_us = (F.unix_micros("t.ts") - F.pmod(F.unix_micros("t.ts"),
+                                                  F.lit(INTERVAL_MICROS["1h"]))
+                   + F.lit(INTERVAL_MICROS["1h"] * (1 + accept_after_end_hours)))
+    first = valid_trades(trades).groupBy("trade_id").agg(
+        F.min(F.struct("received_at", "ts", "ticker")).alias("t"),
+        F.count(F.lit(1)).alias("copies"))
+    per_trade = first.select(
+        F.col("t.ticker").alias("ticker"),
+        utc_day("t.ts").alias("day"),
+        "copies",
+        (F.unix_micros("t.received_at") > deadline_us).alias("late"))
+    judged = per_trade.groupBy("ticker", "day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trades"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("replays"),
+        F.count_if("late").cast("bigint").alias("late_trades"))
+    out = delivered.join(judged, ["ticker", "day"], "left")
+    return out.select(
+        "ticker", "day", "deliveries", "invalid",
+        F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
+        F.coalesce("replays", F.lit(0)).cast("bigint").alias("replays"),
+        F.coalesce("late_trades", F.lit(0)).cast("bigint").alias("late_trades"))

@@ -15,6 +15,7 @@ CASES = {
     "select_universe": (S.SELECT_UNIVERSE_SQL, ["ticker", "date"]),
     "lookback_period": (S.LOOKBACK_PERIOD_SQL, ["ticker", "date"]),
     "resample_bars": (S.RESAMPLE_BARS_SQL, ["ticker", "bar_start"]),
+    "trade_quality_report": (S.TRADE_QUALITY_REPORT_SQL, ["ticker", "day"]),
     "scan_bars_csv": (S.SCAN_BARS_CSV_SQL, ["path", "line"]),
     "quarantine_bad_bars": (S.QUARANTINE_BAD_BARS_SQL, ["source", "ref", "line", "raw"]),
     "source_fallback": (S.SOURCE_FALLBACK_SQL, ["ticker", "date"]),
