@@ -117,7 +117,8 @@ def isolation_forest_score(z: DataFrame, forest: DataFrame, keys: Sequence[str]
     """
     keys = list(keys)
     features = list(features)
-    schema = T.StructType(list(z.schema.fields) + [T.StructField("raw_score", T.DoubleType(), True)])
+    schema = T.StructType(list(z.schema.fields)
+                          + [T.StructField("raw_score", T.DoubleType(), True)])
     names = [f.name for f in schema.fields]
 
     def score(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
@@ -152,7 +153,8 @@ def fit_and_score(z: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
     """
     keys = list(keys)
     features = list(features)
-    schema = T.StructType(list(z.schema.fields) + [T.StructField("raw_score", T.DoubleType(), True)])
+    schema = T.StructType(list(z.schema.fields)
+                          + [T.StructField("raw_score", T.DoubleType(), True)])
     names = [f.name for f in schema.fields]
 
     def fit_score(pdf: pd.DataFrame) -> pd.DataFrame:

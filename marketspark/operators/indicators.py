@@ -80,7 +80,7 @@ def sma(df: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
 
 
 def bollinger_width(df: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
-    """``bb_width = 2 * sd20 / (sma20 + 1e-9)``: half the usual four-sigma band, relative to the mean."""
+    """``bb_width = 2 * sd20 / (sma20 + 1e-9)``: half the usual four-sigma band, relative."""
     sma20 = full(F.avg, "close", 20, keys, order)
     sd20 = full(F.stddev_samp, "close", 20, keys, order)
     return df.withColumn("bb_width", safe_div(F.lit(2.0) * sd20, sma20 + F.lit(EPSILON)))
