@@ -172,11 +172,22 @@ def path_lengths(forest: Forest, x: np.ndarray) -> np.ndarray:
     return depth + average_path_length(leaf_rows)
 
 
+# Rows scored at once; bounds the (trees x rows) work arrays of a long series.
+SCORE_CHUNK_ROWS = 8192
+
+
 def raw_scores(forest: Forest, x: np.ndarray) -> np.ndarray:
-    """``2^(-mean(h) / c(psi))`` per row, in (0, 1]; 0.5 for a one-row sample."""
-    if x.shape[0] == 0:
+    """``2^(-mean(h) / c(psi))`` per row, in (0, 1]; 0.5 for a one-row sample.
+
+    Rows are scored in chunks, so memory stays bounded however long the
+    series is.
+    """
+    n = x.shape[0]
+    if n == 0:
         return np.zeros(0)
     if forest.sample_size <= 1:
-        return np.full(x.shape[0], 0.5)
-    mean_h = path_lengths(forest, x).mean(axis=0)
+        return np.full(n, 0.5)
+    mean_h = np.concatenate([
+        path_lengths(forest, x[start:start + SCORE_CHUNK_ROWS]).mean(axis=0)
+        for start in range(0, n, SCORE_CHUNK_ROWS)])
     return np.power(2.0, -mean_h / average_path_length(float(forest.sample_size)))
