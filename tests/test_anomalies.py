@@ -134,3 +134,13 @@ def test_interpolated_quantile():
     v = np.arange(202, dtype=float)
     assert an.interpolated_quantile(v, 0.95) == pytest.approx(190.95)
     assert an.interpolated_quantile(np.array([3.0]), 0.95) == 3.0
+
+
+def test_chunked_scoring_equals_whole(monkeypatch):
+    import marketspark.functions.iforest as kernel
+
+    x = np.random.default_rng(2).normal(size=(3000, 7))
+    forest = grow_forest(x, n_trees=30)
+    whole = raw_scores(forest, x)
+    monkeypatch.setattr(kernel, "SCORE_CHUNK_ROWS", 257)
+    np.testing.assert_array_equal(kernel.raw_scores(forest, x), whole)
