@@ -38,6 +38,20 @@ def ticker_of_path(path: str | Column) -> Column:
     return F.upper(F.regexp_replace(name, _FILE_SUFFIX, ""))
 
 
+def read_cache_folder(spark, folder: str, pattern: str = "*_raw.csv") -> DataFrame:
+    """A folder of cached CSV files as the ``(path, body, modified_at)`` table.
+
+    Each file becomes one row (files are read whole; one file is one
+    ticker's series), with its path and modification time taken from the
+    file metadata.
+    """
+    text = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("modified_at"))
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty data line: ``path``, ``ticker``, ``modified_at``, ``line``, ``text``.
 

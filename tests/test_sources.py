@@ -149,3 +149,14 @@ def test_dirty_input_order_does_not_matter(spark):
     a = normalize_bars(df).orderBy("date").collect()
     b = normalize_bars(df.orderBy(F.rand(1)).repartition(7)).orderBy("date").collect()
     assert a == b
+
+
+def test_cache_folder_reads_like_the_table(spark, tmp_path):
+    from marketspark.sources.csv_files import read_cache_folder
+
+    for name, body in [("abc_raw.csv", STOCK), ("000412.TK_raw.csv", FUND), ("notes.txt", "x")]:
+        (tmp_path / name).write_text(body)
+    folder = read_cache_folder(spark, str(tmp_path))
+    assert folder.count() == 2
+    got = sorted((r["ticker"], r["line"], r["close"]) for r in scan_bars_csv(folder).collect())
+    assert got == [("000412.TK", 1, 3.5), ("ABC", 1, 1.5), ("ABC", 2, None)]
