@@ -1,8 +1,10 @@
 """Reference SQL (DuckDB dialect) for indicators, trends and feature-based reports.
 
-These queries restate the formulas over ``bar_downloads`` in plain SQL and are
-run by the tests in DuckDB to check the Spark operators. Outputs that depend
-on the isolation forest's draws have no reference query.
+These queries restate the formulas over ``bar_downloads`` (and ``trades`` for
+the hourly run) in plain SQL and are run by the tests in DuckDB to check the
+Spark operators. Which days the isolation forest flags follows its draws and
+has no reference query; how many it flags is fixed by the contamination rule
+when raw scores are distinct, so flag counts are stated by that rule.
 """
 
 from marketspark.sources.reference_sql import NORMALIZED_BARS_CTE
@@ -26,7 +28,7 @@ def _pr(x: str) -> str:
             f"/ 2.0 / count({x}) OVER (PARTITION BY ticker) END")
 
 
-INDICATORS_CTE = NORMALIZED_BARS_CTE + f""",
+INDICATOR_LAYERS_CTE = f"""
 emas AS (
     SELECT *, {_EMA_12} AS ema_12, {_EMA_26} AS ema_26
     FROM bars
@@ -92,6 +94,8 @@ features AS (
       AND macd_diff IS NOT NULL AND price_vs_sma50 IS NOT NULL AND momentum IS NOT NULL
 )"""
 
+INDICATORS_CTE = NORMALIZED_BARS_CTE + ",\n" + INDICATOR_LAYERS_CTE
+
 
 def _indicator_sql(columns: str) -> str:
     return f"WITH {INDICATORS_CTE}\nSELECT ticker, date, {columns} FROM untrimmed"
@@ -129,7 +133,7 @@ def _round(x: str, d: int) -> str:
     return f"floor(({x}) * {10 ** d}.0 + 0.5) / {10 ** d}.0"
 
 
-TREND_FACTS_CTE = INDICATORS_CTE + """,
+TREND_LAYERS_CTE = """
 positioned AS (
     SELECT *, (row_number() OVER w - 1)::DOUBLE AS pos, count(*) OVER (PARTITION BY ticker) AS n_rows,
            CASE WHEN count(close) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) = 50
@@ -175,6 +179,8 @@ signals AS (
     FROM facts
 )"""
 
+TREND_FACTS_CTE = INDICATORS_CTE + ",\n" + TREND_LAYERS_CTE
+
 LINEAR_TREND_SQL = f"WITH {TREND_FACTS_CTE}\nSELECT ticker, n::BIGINT AS n, slope, r2 FROM signals"
 LATEST_SNAPSHOT_SQL = f"""WITH {TREND_FACTS_CTE}
 SELECT ticker, date, current_price, ret_20d, rsi, macd_diff, momentum, sma50 FROM signals"""
@@ -187,7 +193,7 @@ SELECT ticker, rsi_below_70, macd_positive, momentum_above_055, trend_positive,
        above_sma50, bullish_factors FROM signals"""
 TRADE_SIGNAL_SQL = f"WITH {TREND_FACTS_CTE}\nSELECT ticker, bullish_factors, signal FROM signals"
 
-TRENDS_CTE = TREND_FACTS_CTE + f""",
+ROUNDED_TRENDS_CTE = f"""
 trends AS (
     SELECT ticker,
            {_round('annual_slope_pct', 2)} AS annual_slope_pct,
@@ -203,6 +209,8 @@ trends AS (
     FROM signals
 )"""
 
+TRENDS_CTE = TREND_FACTS_CTE + ",\n" + ROUNDED_TRENDS_CTE
+
 ANALYZE_TRENDS_SQL = f"WITH {TRENDS_CTE}\nSELECT * FROM trends"
 
 SIGNAL_REGIME_DISTRIBUTION_SQL = f"""WITH {TRENDS_CTE}
@@ -246,3 +254,68 @@ SELECT ticker, date, {_round('macd_diff', 4)} AS macd_diff, {_round('rsi', 1)} A
 FROM lagged WHERE prev_diff < 0 AND macd_diff >= 0
 ORDER BY date DESC, ticker
 LIMIT 200"""
+
+
+# With distinct raw scores a series of n rows has exactly this many flags.
+_FLAGS = "(n - 1 - floor(19 * (n - 1) / 20))::BIGINT"
+
+ANOMALY_RATE_SQL = f"""WITH {INDICATORS_CTE},
+counted AS (SELECT ticker, count(*) AS n FROM features GROUP BY ticker)
+SELECT ticker, n::BIGINT AS rows, {_FLAGS} AS total,
+       {_round(f"{_FLAGS} * 100.0 / n", 1)} AS pct_of_days
+FROM counted"""
+
+VOLATILITY_RANKING_SQL = f"""WITH {INDICATORS_CTE},
+counted AS (
+    SELECT ticker, count(*) AS n, avg(vol_10d) AS avg_vol, max(vol_10d) AS max_vol,
+           avg(rsi) AS avg_rsi
+    FROM features GROUP BY ticker
+)
+SELECT ticker, {_round("avg_vol * 100", 3)} AS avg_vol_10d_pct,
+       {_round("max_vol * 100", 3)} AS max_vol_10d_pct, {_round("avg_rsi", 1)} AS avg_rsi,
+       {_FLAGS} AS anomaly_count, n::BIGINT AS total_days
+FROM counted
+ORDER BY avg_vol_10d_pct DESC NULLS LAST, ticker"""
+
+KPI_SNAPSHOT_SQL = f"""WITH {TRENDS_CTE},
+counted AS (SELECT ticker, count(*) AS n, min(date) AS start_date, max(date) AS end_date
+            FROM features GROUP BY ticker)
+SELECT t.ticker, t.signal, t.bullish_factors, t.current_price, t.regime, t.annual_slope_pct,
+       {_round("t.r2", 3)} AS r2, t.rsi,
+       CASE WHEN t.rsi > 70 THEN 'overbought' WHEN t.rsi < 30 THEN 'oversold'
+            ELSE 'neutral' END AS rsi_zone,
+       t.support, t.resistance, {_FLAGS} AS anomaly_total,
+       {_round(f"{_FLAGS} * 100.0 / n", 1)} AS pct_of_days,
+       n::BIGINT AS rows, c.start_date, c.end_date
+FROM trends t JOIN counted c USING (ticker)"""
+
+RUN_DIGEST_SQL = f"""WITH {TRENDS_CTE},
+counted AS (SELECT ticker, count(*) AS n FROM features GROUP BY ticker)
+SELECT t.ticker, t.signal, t.regime, t.annual_slope_pct, {_FLAGS} AS anomaly_count,
+       (SELECT count(*) FROM trends)::BIGINT AS tickers_processed
+FROM trends t JOIN counted c USING (ticker)"""
+
+# Hourly bars from trades, in the daily bar layout with bar_start as the day column.
+_HOURLY_BARS_CTE = """
+valid_trades AS (
+    SELECT DISTINCT ON (trade_id) ticker, trade_id, ts, price, size
+    FROM trades
+    WHERE price IS NOT NULL AND price > 0 AND size IS NOT NULL
+    ORDER BY trade_id, ts, ticker, price, size
+),
+bars AS (
+    SELECT ticker, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS date,
+           arg_min(price, (ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
+           arg_max(price, (ts, trade_id)) AS close, sum(size)::BIGINT AS volume,
+           NULL::DOUBLE AS dividends, NULL::DOUBLE AS stock_splits, NULL::DOUBLE AS capital_gains
+    FROM valid_trades GROUP BY ALL
+)"""
+
+HOURLY_MARKET_RUN_SQL = f"""WITH {_HOURLY_BARS_CTE}, {INDICATOR_LAYERS_CTE}, {TREND_LAYERS_CTE},
+{ROUNDED_TRENDS_CTE},
+counted AS (SELECT ticker, count(*) AS n, min(date) AS first_bar, max(date) AS last_bar
+            FROM features GROUP BY ticker)
+SELECT t.ticker, n::BIGINT AS rows, c.first_bar, c.last_bar, t.annual_slope_pct, t.r2, t.regime,
+       t.support, t.resistance, t.current_price, t.signal, t.bullish_factors,
+       {_FLAGS} AS anomaly_total
+FROM trends t JOIN counted c USING (ticker)"""

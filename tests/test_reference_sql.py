@@ -50,10 +50,15 @@ CASES = {
     "signal_factor_breakdown": (O.SIGNAL_FACTOR_BREAKDOWN_SQL, ["ticker", "factor"]),
     "momentum_leaders": (O.MOMENTUM_LEADERS_SQL, ["ticker", "date"]),
     "macd_crossovers": (O.MACD_CROSSOVERS_SQL, ["ticker", "date"]),
+    "anomaly_rate": (O.ANOMALY_RATE_SQL, ["ticker"]),
+    "volatility_ranking": (O.VOLATILITY_RANKING_SQL, ["ticker"]),
+    "kpi_snapshot": (O.KPI_SNAPSHOT_SQL, ["ticker"]),
+    "run_digest": (O.RUN_DIGEST_SQL, ["ticker"]),
+    "hourly_market_run": (O.HOURLY_MARKET_RUN_SQL, ["ticker"]),
 }
 
 ORDERED = {"signal_regime_distribution", "support_resistance", "momentum_leaders",
-           "macd_crossovers"}
+           "macd_crossovers", "volatility_ranking"}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
