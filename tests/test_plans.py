@@ -9,6 +9,7 @@ from marketspark.plans import runs
 
 
 def physical(df) -> str:
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
