@@ -106,9 +106,9 @@ def cached_bars(files: DataFrame, tickers: DataFrame | None = None) -> DataFrame
         chosen = chosen.join(tickers.select("ticker"), "ticker", "left_semi")
     used = files.join(chosen.select("path"), "path", "left_semi")
     rows = scan_bars_csv(used).where(F.col("close").isNotNull())
-    w = Window.partitionBy("ticker", "date").orderBy(F.col("line").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1) \
-        .select(*BAR_COLUMNS)
+    later = F.max(F.struct("line", *BAR_COLUMNS[2:])).alias("v")
+    return rows.groupBy("ticker", "date").agg(later) \
+        .select("ticker", "date", *[F.col(f"v.{c}").alias(c) for c in BAR_COLUMNS[2:]])
 
 
 def source_fallback(live: DataFrame, cached: DataFrame, prefer: str = "live") -> DataFrame:
