@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.anomalies import detect_anomalies
 from marketspark.operators.indicators import engineer_features
+from marketspark.operators.summaries import chart_window
 from marketspark.operators.trends import rounded_trend_columns, trend_facts
 from marketspark.schemas import TREND_COLUMNS
 from marketspark.sources.trades import resample_bars
@@ -47,3 +48,14 @@ def hourly_market_run(trades: DataFrame) -> DataFrame:
         by_name["annual_slope_pct"], by_name["r2"], by_name["regime"], by_name["support"],
         by_name["resistance"], by_name["current_price"], by_name["signal"],
         by_name["bullish_factors"], F.col("flags").cast("bigint").alias("anomaly_total"))
+
+
+def hourly_processed(trades: DataFrame) -> DataFrame:
+    """Hourly bars with indicators and anomaly labels, ordered by ``bar_start``."""
+    return detect_anomalies(engineer_features(hourly_bars(trades), order=ORDER), order=ORDER)
+
+
+def hourly_chart_window(trades: DataFrame, n: int = 60) -> DataFrame:
+    """Each ticker's last ``n`` analysed hours, rounded for charting, as ``chart_window``."""
+    chart = chart_window(hourly_processed(trades), order=ORDER, n=n)
+    return chart.withColumnRenamed("date", "bar_start")

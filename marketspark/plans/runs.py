@@ -16,7 +16,7 @@ from marketspark.operators import reports as rep
 from marketspark.operators import summaries as summ
 from marketspark.operators import trends as tr
 from marketspark.plans.daily import daily_market_run, offline_csv_run, publish_zones
-from marketspark.plans.hourly import hourly_market_run
+from marketspark.plans.hourly import hourly_chart_window, hourly_market_run
 from marketspark.plans.replay import replay_scheduled_runs
 from marketspark.session import scratch_path
 from marketspark.sinks import writers
@@ -381,3 +381,7 @@ def run_replay_scheduled_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def run_hourly_market_run(spark: SparkSession, root: str) -> DataFrame:
     return hourly_market_run(read_table(spark, root, "trades"))
+
+
+def run_hourly_chart_window(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_chart_window(read_table(spark, root, "trades"))

@@ -160,3 +160,14 @@ def test_plan_has_no_row_udf_and_pushes_filters(spark):
     assert "received_at" not in read_schema and "price" in read_schema
     pushed = scan.split("PushedFilters: ")[1].split("]")[0]
     assert "IsNotNull(price)" in pushed and "GreaterThan(price,0.0)" in pushed
+
+
+def test_hourly_chart_window(spark):
+    root = data_dir("sf0.01")
+    chart = runs.run_hourly_chart_window(spark, root).cache()
+    per = {r["ticker"]: r["n"] for r in chart.groupBy("ticker").agg(F.count("*").alias("n")).collect()}
+    hourly = {r["ticker"]: r["rows"] for r in runs.run_hourly_market_run(spark, root).collect()}
+    assert set(per) == set(hourly)
+    assert all(per[t] == min(60, hourly[t]) for t in per)
+    assert chart.columns == ["ticker", "bar_start", "close", "ret1d", "rsi", "vol10d", "anomaly",
+                             "type"]
