@@ -34,8 +34,7 @@ def hourly_bars(trades: DataFrame) -> DataFrame:
 def hourly_market_run(trades: DataFrame) -> DataFrame:
     """Per ticker with at least 50 hourly bars: trimmed bar count and span, trend record
     fields and the number of flagged hours."""
-    features = engineer_features(hourly_bars(trades), order=ORDER)
-    processed = detect_anomalies(features, order=ORDER)
+    processed = hourly_processed(trades)
     flagged = F.coalesce(F.col("is_anomaly"), F.lit(False))
     facts = trend_facts(processed, order=ORDER, extra_aggs=[
         F.count_if(flagged).alias("flags"),
