@@ -61,6 +61,4 @@ def read_results(spark: SparkSession, processed_path: str, summary_path: str) ->
     summary = _load("summary", summary_path, lambda: read_summary_any(spark, summary_path))
     processed.createOrReplaceTempView("processed")
     summary.createOrReplaceTempView("summary")
-    view = flat_summary(summary)
-    view.createOrReplaceTempView("pipeline_summary")
-    return view
+    return flat_summary(summary)
