@@ -171,3 +171,12 @@ def test_hourly_chart_window(spark):
     assert all(per[t] == min(60, hourly[t]) for t in per)
     assert chart.columns == ["ticker", "bar_start", "close", "ret1d", "rsi", "vol10d", "anomaly",
                              "type"]
+
+
+def test_processed_round_trip_as_csv(spark, processed, tmp_root):
+    path = os.path.join(tmp_root, "processed_csv")
+    writers.write_processed(processed, path, fmt="csv")
+    back = writers.read_processed(spark, path, fmt="csv")
+    assert back.schema == writers.PROCESSED_SCHEMA
+    cols = ["ticker", "date", "close", "volume", "capital_gains", "is_anomaly", "anomaly_type"]
+    assert sorted(back.select(*cols).collect()) == sorted(processed.select(*cols).collect())
