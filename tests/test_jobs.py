@@ -180,3 +180,24 @@ def test_processed_round_trip_as_csv(spark, processed, tmp_root):
     assert back.schema == writers.PROCESSED_SCHEMA
     cols = ["ticker", "date", "close", "volume", "capital_gains", "is_anomaly", "anomaly_type"]
     assert sorted(back.select(*cols).collect()) == sorted(processed.select(*cols).collect())
+
+
+def test_summary_reader_accepts_multi_line_json_lines(spark, tmp_root):
+    from marketspark.sources.results import read_summary_any
+
+    # Made-up summary records for three tickers, one numeric-looking.
+    trend = {"annual_slope_pct": 1.0, "r2": 0.5, "regime": "BULL", "support": 1.0,
+             "resistance": 2.0, "current_price": 1.5, "rsi": 50.0, "macd_diff": 0.1,
+             "momentum_score": 0.6, "signal": "BUY", "bullish_factors": 4}
+    rows = [{"ticker": t, "trend": trend,
+             "anomalies": {"total": 1, "pct_of_days": 5.0, "by_type": {"price_spike": 1},
+                           "recent_anomaly_dates": ["2025-01-02"]},
+             "rows": 20, "date_range": {"start": "2025-01-01", "end": "2025-02-01"}}
+            for t in ["A", "B", "0700"]]
+    folder = os.path.join(tmp_root, "lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.json"), "w") as fh:
+        fh.write("\n".join(json.dumps(r) for r in rows) + "\n")
+    got = read_summary_any(spark, folder).collect()
+    assert sorted(r["ticker"] for r in got) == ["0700", "A", "B"]
+    assert all(r["anomalies"]["by_type"] == {"price_spike": 1} for r in got)
