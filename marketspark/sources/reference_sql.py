@@ -80,14 +80,15 @@ split_files AS (
                AS all_lines
     FROM bar_files
 ),
-numbered AS (
+data_lines AS (
     SELECT path, modified_at, ticker, string_split(all_lines[1], ',') AS header,
-           unnest(list_filter(all_lines[2:], lambda x: x <> '')) AS text
+           list_filter(all_lines[2:], lambda x: x <> '') AS data
     FROM split_files
 ),
 file_lines AS (
-    SELECT *, row_number() OVER (PARTITION BY path ORDER BY ord) AS line
-    FROM (SELECT *, row_number() OVER () AS ord FROM numbered)
+    SELECT path, modified_at, ticker, header, unnest(data) AS text,
+           unnest(generate_series(1, len(data))) AS line
+    FROM data_lines
 ),
 fields AS (
     SELECT *, string_split(text, ',') AS f,
