@@ -191,10 +191,21 @@ def current_bars(state: DataFrame) -> DataFrame:
 def merge_bar_loads(downloads: DataFrame) -> DataFrame:
     """Current bars after upserting every load of ``downloads``.
 
-    Because the upsert is commutative and idempotent, merging all loads at
-    once equals merging them one by one in any order.
+    Because the upsert (``merge_loads``) is commutative and idempotent,
+    merging all loads at once equals merging them one by one in any order;
+    with every load at hand the set of load ids is not needed, so one
+    aggregate with distinct counts gives the same table.
     """
-    return current_bars(merge_loads(None, downloads))
+    rows = valid_download_rows(downloads).withColumn("values", _values_text())
+    agg = rows.groupBy("ticker", "date").agg(
+        F.max(_version_key()).alias("v"),
+        F.count_distinct("load_id").cast("bigint").alias("loads"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        (F.count_distinct("values") > 1).alias("revised"),
+    )
+    return agg.select(
+        "ticker", "date", *[F.col(f"v.{c}").alias(c) for c in LOADED_BAR_COLUMNS[2:]],
+        "loads", "first_loaded_at", "revised")
 
 
 def bar_revision_report(downloads: DataFrame) -> DataFrame:
