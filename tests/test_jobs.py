@@ -126,12 +126,19 @@ def test_daily_run_fails_without_bars(spark, tmp_root):
                          read_table(spark, root, "bar_files"), tmp_root)
 
 
-def test_publish_manifest_and_rerun(spark):
+def test_publish_manifest_and_rerun(spark, tmp_root):
+    from marketspark.plans.daily import publish_zones
+
     root = data_dir("sf0.01")
-    first = runs.run_publish_zones(spark, root)
-    rows = {(r["zone"], r["item"]): r["rows"] for r in first.collect()}
-    assert rows[("json", "summary")] >= 1 and rows[("json", "chart")] <= 60 * rows[("json", "summary")]
-    assert {z for z, _ in rows} == {"raw", "processed", "json"}
+    inputs = [read_table(spark, root, t) for t in ("run_requests", "bar_downloads", "bar_files")]
+    first = {(r["zone"], r["item"]): r["rows"]
+             for r in publish_zones(spark, *inputs, tmp_root).collect()}
+    summaries = first[("json", "summary")]
+    assert summaries >= 1 and first[("json", "chart")] <= 60 * summaries
+    assert {z for z, _ in first} == {"raw", "processed", "json"}
+    again = {(r["zone"], r["item"]): r["rows"]
+             for r in publish_zones(spark, *inputs, tmp_root).collect()}
+    assert again == first
 
 
 def test_replay_sources_and_counts(spark):
