@@ -86,9 +86,14 @@ def read_trade_stream(spark: SparkSession, landing: str, files_per_batch: int =
 
 
 def _write_batch(out: str):
+    """Write one micro-batch's changed bars under its ``batch_id`` partition.
+
+    Rows are spread by ticker; adaptive execution merges the partitions of a
+    small batch into few files, and a large batch is written by many tasks.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .repartition(1)
+         .repartition("ticker")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id")
