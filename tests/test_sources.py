@@ -160,3 +160,27 @@ def test_cache_folder_reads_like_the_table(spark, tmp_path):
     assert folder.count() == 2
     got = sorted((r["ticker"], r["line"], r["close"]) for r in scan_bars_csv(folder).collect())
     assert got == [("000412.TK", 1, 3.5), ("ABC", 1, 1.5), ("ABC", 2, None)]
+
+
+def test_download_rejects_reasons(spark):
+    from marketspark.sources.downloads import download_rejects
+
+    # Made-up download rows: missing stamp, unreadable stamp, missing close, a zero close.
+    rows = [(7, T0, "abc", None, 1.0, 1.0, 1.0, 1.0, 1, 0.0, 0.0, None),
+            (7, T0, "abc", "2025-02-30 00:00:00-05:00", 1.0, 1.0, 1.0, None, 1, 0.0, 0.0, None),
+            (7, T0, "abc", "2025-01-02 00:00:00-05:00", 1.0, 1.0, 1.0, None, 1, 0.0, 0.0, None),
+            (7, T0, "abc", "2025-01-03 00:00:00-05:00", 1.0, 1.0, 1.0, 0.0, 1, 0.0, 0.0, None)]
+    got = sorted((r["raw"] or "", r["reason"], r["ref"], r["ticker"], r["line"])
+                 for r in download_rejects(downloads(spark, rows)).collect())
+    assert got == [("", "no_date", "7", "abc", None),
+                   ("2025-01-02 00:00:00-05:00", "no_close", "7", "abc", None),
+                   ("2025-02-30 00:00:00-05:00", "no_date", "7", "abc", None)]
+
+
+def test_lookback_with_a_given_end(spark):
+    df = spark.createDataFrame(
+        [("A", dt.date(2024, 1, 15)), ("A", dt.date(2024, 6, 15)), ("B", dt.date(2024, 6, 1))],
+        "ticker string, date date")
+    got = sorted((r["ticker"], r["date"]) for r in
+                 uni.lookback_period(df, "3mo", as_of="2024-06-10").collect())
+    assert got == [("B", dt.date(2024, 6, 1))]
