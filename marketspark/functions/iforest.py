@@ -86,9 +86,13 @@ def grow_forest(x: np.ndarray, n_trees: int = 200, max_samples: int = 256,
     if n == 0:
         return Forest(psi, depth_limit, feature, threshold, leaf_size)
 
-    # Sampling without replacement: the psi smallest of n random keys per tree.
+    # Sampling without replacement: the psi smallest of n random keys per tree
+    # (a partial selection; the order of rows within a tree does not matter).
     keys = rng.random((n_trees, n))
-    sample = np.argsort(keys, axis=1, kind="stable")[:, :psi]
+    if psi == n:
+        sample = np.broadcast_to(np.arange(n), (n_trees, n))
+    else:
+        sample = np.argpartition(keys, psi - 1, axis=1)[:, :psi]
     tree_of = np.repeat(np.arange(n_trees), psi)
     row_of = sample.ravel()
     node_of = np.zeros(tree_of.size, dtype=np.int64)
