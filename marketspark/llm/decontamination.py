@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm.text import whole_text
+from marketspark.llm.text import stored, whole_text
 from marketspark.sources.tables import read_table
 
 #: Word positions each mask looks at; the others may hold any word. Both skip
@@ -22,11 +22,10 @@ def word_hashes(text: Column) -> Column:
 
 def with_seeds(rows: DataFrame) -> DataFrame:
     """One row per mask and place where it fits into ``words``: ``at`` and ``seed``."""
-    places = F.sequence(F.lit(0), F.size("words") - SPAN)
+    places = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
     seeds = F.array(*(F.xxhash64(F.lit(i), *(F.get("words", F.col("at") + offset) for offset in mask))
                       for i, mask in enumerate(MASKS)))
-    return (rows.where(F.size("words") >= SPAN).withColumn("at", F.explode(places))
-            .withColumn("seed", F.explode(seeds)))
+    return rows.withColumn("at", F.explode(places)).withColumn("seed", F.explode(seeds))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, least_share: float = 0.8,
@@ -47,18 +46,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, lea
     shuffle.
     """
     items = with_seeds(benchmark.select("item_id", word_hashes(whole_text()).alias("words")))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - (window - SPAN) // 2, F.size("words") - window))
+    start = F.greatest(F.lit(0), F.least(F.expr("at div 5 * 5").cast("int"), F.size("words") - window))
     items = items.select("seed", "item_id", (F.col("at") - start).alias("lead"),
                          F.slice("words", start + 1, window).alias("passage")).distinct()
     if items.count() <= broadcast_rows:
         items = F.broadcast(items)
-    found = with_seeds(docs.select("doc_id", word_hashes(whole_text()).alias("words"))).join(items, "seed")
     begin = F.col("at") - F.col("lead")
-    same = F.aggregate(F.zip_with(F.slice("words", F.greatest(begin, F.lit(0)) + 1, F.size("passage")), "passage",
-                                  lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
-    share = F.when(begin >= 0, same / F.size("passage")).otherwise(0.0)
-    return (found.select("doc_id", "item_id", begin.alias("first_word"), share.alias("share"))
-            .where(F.col("share") >= least_share)
+    # Stored, so that the comparison below runs on hits alone and never in the join over all places.
+    hits = stored(with_seeds(docs.select("doc_id", word_hashes(whole_text()).alias("words"))).join(items, "seed")
+                  .where(begin >= 0)
+                  .select("doc_id", "item_id", begin.alias("first_word"), "passage",
+                          F.slice("words", begin + 1, F.size("passage")).alias("found")).distinct())
+    same = F.size(F.filter(F.zip_with("found", "passage", lambda a, b: a == b), lambda equal: equal))
+    return (hits.withColumn("share", same / F.size("passage")).where(F.col("share") >= least_share)
             .groupBy("doc_id", "item_id")
             .agg(F.min("first_word").alias("first_word"), F.max("share").alias("best_share")))
 
