@@ -1,14 +1,14 @@
 """A hierarchical Pitman-Yor language model that scores documents.
 
-Words are drawn from one restaurant over all training words, whose parent
-spells them: a hierarchy of restaurants over symbols, one per context of up to
+Each language has a restaurant of words. They share a parent over all training
+words, which is mixed with one that spells words: a hierarchy of restaurants over symbols, one per context of up to
 four preceding symbols, in which a context's parent is the context without its
 oldest symbol. New words thus cost what their spelling costs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +31,9 @@ END, END_BYTE = b"", b"\0"
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 FREQUENT = 300_000
 DISCOUNT, STRENGTH = 0.6, 1.0
-#: Part of the word restaurant's predictions in the mixture with the spelling.
+#: Languages with a restaurant of their own; the others use the shared parent.
+LANGUAGES = 64
+#: Part of the shared word restaurant's predictions in the mixture with the spelling.
 WORD_SHARE = 0.7
 
 SYMBOL = np.full(256, 27, np.int64)  # punctuation and control characters
@@ -146,28 +148,31 @@ def training(doc_id: Column) -> Column:
 
 
 def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``word, count`` and ``gram, count`` over whole training texts."""
+    """``word, lang, count`` and ``gram, count`` over whole training texts with ``lang`` as a number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: Counter[bytes] = Counter()
+            words: dict[int, Counter[bytes]] = defaultdict(Counter)
             grams = []
-            for text in batch.column("text"):
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 found = words_of(text.as_py())
-                words.update(found)
-                grams.append(spelled(found))
-            words[END] += len(grams)
-            pairs = [codes(data) for data in grams]
-            for offset, part in ((0, [a for a, _ in pairs]), (SPELLINGS, [b for _, b in pairs])):
+                words[lang].update(found)
+                words[lang][END] += 1
+                grams.append(codes(spelled(found)))
+            for offset, part in enumerate(zip(*grams)):
                 gram, n = np.unique(np.concatenate(part).astype(np.int32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(gram), pa.binary()), pa.array(gram.astype(np.int64) + offset),
-                                                  pa.array(n)], ["word", "gram", "count"])
-            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.nulls(len(words), pa.int64()),
-                                              pa.array(words.values(), pa.int64())], ["word", "gram", "count"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(gram), pa.binary()), pa.nulls(len(gram), pa.int32()),
+                     pa.array(gram.astype(np.int64) + offset * SPELLINGS), pa.array(n)], names)
+            for lang, counts in words.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(counts.keys(), pa.binary()), pa.array(np.full(len(counts), lang), pa.int32()),
+                     pa.nulls(len(counts), pa.int64()), pa.array(counts.values(), pa.int64())], names)
 
-    counts = stored(docs.where(training(F.col("doc_id"))).select(whole_text().cast("binary").alias("text"))
-                    .mapInArrow(count, "word binary, gram bigint, count bigint")
-                    .groupBy("word", "gram").agg(F.sum("count").alias("count")))
-    return (counts.where("word is not null").select("word", "count"), counts.where("gram is not null").select("gram", "count"))
+    names = ["word", "lang", "gram", "count"]
+    counts = stored(docs.where(training(F.col("doc_id"))).select("lang", whole_text().cast("binary").alias("text"))
+                    .mapInArrow(count, "word binary, lang int, gram bigint, count bigint")
+                    .groupBy("word", "lang", "gram").agg(F.sum("count").alias("count")))
+    return counts.where("word is not null").drop("gram"), counts.where("gram is not null").select("gram", "count")
 
 
 def learn_spelling(grams: DataFrame, burn_in: int = 5, samples: int = 5) -> Spelling:
@@ -225,54 +230,81 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT, word_share: float
     training, ``train_tokens`` all of training's. Whole texts are learned
     and scored; a null text is empty and has only its end.
 
-    The ``frequent`` commonest words go to every task. Tokens of other words
+    ``lang``, where the table has it, names the restaurant that a document's
+    words are drawn from. The ``frequent`` commonest words go to every task. Tokens of other words
     meet their counts in a join, so no task holds the vocabulary.
     """
     spark = docs.sparkSession
-    words, grams = count_corpus(docs)
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    names = [] if "lang" not in docs.columns else [row["lang"] for row in docs.where("lang is not null").groupBy("lang").count()
+                                                   .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
+    number = F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col("lang")), F.lit(0)) if names else F.lit(0)
+    docs = docs.select(F.col("doc_id").cast("bigint"), number.cast("int").alias("lang"), "text")
+    by_lang, grams = count_corpus(docs)
     spelling = spark.sparkContext.broadcast(vars(learn_spelling(grams)))
-    common = spark.sparkContext.broadcast({bytes(row["word"]): row["count"] for row in
-                                           words.orderBy(F.desc("count"), "word").limit(frequent).collect()})
+    words = stored(by_lang.groupBy("word").agg(
+        F.sum("count").alias("count"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by_lang")))
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    common = words.orderBy(F.desc("count"), "word").limit(frequent).collect()
+    counts = np.zeros((len(common) + 1, len(names) + 2), "f4")  # the last row is for all other words
+    for i, row in enumerate(common):
+        counts[i, 0] = row["count"]
+        for lang, count in row["by_lang"].items():
+            counts[i, lang + 1] = count
+    known_words = spark.sparkContext.broadcast(({bytes(row["word"]): i for i, row in enumerate(common)}, counts))
     floor, spare = total + 0.5 * (distinct + 1), 1.0 - word_share
+    # How each language's restaurant weighs its own customers and its parent; number 0 has only the parent.
+    customer, parent = [0.0] * (len(names) + 1), [1.0] * (len(names) + 1)
+    for row in by_lang.where("lang > 0").groupBy("lang").agg(F.sum("count").alias("n"), F.count("*").alias("tables")).collect():
+        customer[row["lang"]] = 1 / (STRENGTH + row["n"])
+        parent[row["lang"]] = (STRENGTH + DISCOUNT * row["tables"]) / (STRENGTH + row["n"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = common.value, Spelling(**spelling.value)
+        (numbers, counts), model = known_words.value, Spelling(**spelling.value)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows, words, spellings, sums = [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            rows, langs, words, spellings, sums = [], [], [], [], []
+            for doc_id, lang, text in zip(batch.column("doc_id").to_pylist(), batch.column("lang").to_pylist(), batch.column("text")):
                 found = words_of(text.as_py())
                 spelled_as = model.word_scores(found)
                 found.append(END)
-                count = np.fromiter((known.get(word, 0) for word in found), float, len(found))
-                here, away = count > 0, np.flatnonzero(count == 0)
+                place = np.fromiter((numbers.get(word, -1) for word in found), np.int64, len(found))
+                away = np.flatnonzero(place < 0)
+                here = place >= 0
+                count, own = counts[place[here], 0].astype(float), counts[place[here], lang + 1]
+                shared = word_share * count / total + spare * 10.0 ** spelled_as[here]
+                chance = np.maximum(own - DISCOUNT, 0) * customer[lang] + parent[lang] * shared
                 row += 1
                 # A key with a space is no word, so this row meets none in the join.
-                sums.append((row, b" %d" % row, doc_id, len(found), int(here.sum()), np.log10((count[here] + 0.5) / floor).sum(),
-                             np.log10(word_share * count[here] / total + spare * 10.0 ** spelled_as[here]).sum()))
+                sums.append((row, b" %d" % row, doc_id, len(found), int(here.sum()),
+                             np.log10((count + 0.5) / floor).sum(), np.log10(chance).sum()))
                 rows.append(np.full(len(away), row))
+                langs.append(np.full(len(away), lang))
                 words.extend(found[i] for i in away)
                 spellings.append(spelled_as[away])
             columns = list(zip(*sums)) or [()] * 7
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns[:2], types[:2]), pa.nulls(len(sums), types[2]),
-                                              *map(pa.array, columns[2:], types[3:])], schema.names)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows), types[0]), pa.array(words, types[1]),
-                                              pa.array(np.concatenate(spellings), types[2]),
-                                              *(pa.nulls(len(words), kind) for kind in types[3:])], schema.names)
-
-    schema = pa.schema([("row", pa.int64()), ("word", pa.binary()), ("spelled_as", pa.float64()), ("doc_id", pa.int64()),
-                        ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("model", pa.float64())])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns[:2], types[:2]), *(pa.nulls(len(sums), kind) for kind in types[2:4]),
+                                              *map(pa.array, columns[2:], types[4:])], schema.names)
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (np.concatenate(rows), words, np.concatenate(langs), np.concatenate(spellings)), types[:4]),
+                 *(pa.nulls(len(words), kind) for kind in types[4:])], schema.names)
+
+    schema = pa.schema([("row", pa.int64()), ("word", pa.binary()), ("lang", pa.int32()), ("spelled_as", pa.float64()),
+                        ("doc_id", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
+                        ("model", pa.float64())])
     types = schema.types
-    scored = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text")).mapInArrow(
-        score, "row bigint, word binary, spelled_as double, doc_id bigint, tokens bigint, known bigint, base double, model double")
+    scored = docs.select("doc_id", "lang", whole_text().cast("binary").alias("text")).mapInArrow(
+        score, "row bigint, word binary, lang int, spelled_as double, doc_id bigint, tokens bigint, known bigint, base double, model double")
     count, rare = F.coalesce("count", F.lit(0)), F.col("spelled_as").isNotNull()
+    own = F.coalesce(F.try_element_at("by_lang", F.col("lang")), F.lit(0))
+    shared = word_share * count / max(total, 1) + spare * F.pow(F.lit(10.0), "spelled_as")
+    chance = (F.greatest(own - DISCOUNT, F.lit(0.0)) * F.get(F.array(*map(F.lit, customer)), F.col("lang"))
+              + F.get(F.array(*map(F.lit, parent)), F.col("lang")) * shared)
     base = F.when(rare, F.log10((count + 0.5) / floor)).otherwise(F.col("base"))
-    mixed = F.when(rare, F.log10(word_share * count / max(total, 1) + spare * F.pow(F.lit(10.0), "spelled_as"))).otherwise(F.col("model"))
+    model = F.when(rare, F.log10(chance)).otherwise(F.col("model"))
     known = F.when(rare, (count > 0).cast("bigint")).otherwise(F.col("known"))
     return (scored.join(words, "word", "left")
             .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"), F.sum(known).alias("n_known"),
-                                F.sum(base).alias("base_score"), F.sum(mixed).alias("score"))
+                                F.sum(base).alias("base_score"), F.sum(model).alias("score"))
             .select("doc_id", (~training(F.col("doc_id"))).alias("held_out"), "n_tokens", "n_known",
                     F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score"))
 
