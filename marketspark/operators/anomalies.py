@@ -179,7 +179,7 @@ def interpolated_quantile(values: np.ndarray, p: float) -> float:
         return float("nan")
     pos = (v.size - 1) * p
     lo, hi = int(np.floor(pos)), int(np.ceil(pos))
-    if lo == hi:
+    if v[lo] == v[hi]:  # exactly that value, which the weighted sum may miss
         return float(v[lo])
     return float((hi - pos) * v[lo] + (pos - lo) * v[hi])
 

@@ -5,13 +5,14 @@ Plan shape of one run, every step a Spark job over all tickers at once:
 1. resolve the universe from the run requests;
 2. take each ticker's series from downloads or its cache file, and write it to
    the raw zone (partitioned by ticker);
-3. read the raw zone back, cut the one-year lookback, derive the indicators
+3. cut the lookback of the checkpointed series, derive the indicators
    (one exchange by ticker, shared by the windows and the grouped maps) and
    flag unusual days; write the processed zone;
 4. read the processed zone back and build the summary and chart documents.
 
-Each stage reads what the previous stage wrote, so a lost executor only
-re-runs the current stage, and no stage recomputes the forest of another.
+Each stage reads what the previous stage stored, so a lost executor only
+re-runs the current stage, and no stage recomputes the forest of another. A run
+replaces its zones as a whole: tickers of earlier runs do not stay behind.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from marketspark.operators.anomalies import detect_anomalies
 from marketspark.operators.indicators import engineer_features
 from marketspark.operators.summaries import chart_window, ticker_summary
+from marketspark.schemas import BAR_COLUMNS
 from marketspark.session import shared_dir
 from marketspark.sinks.writers import (
-    read_processed, read_raw, read_summary_json, write_chart_json, write_processed, write_raw,
+    read_processed, read_summary_json, write_chart_json, write_processed, write_raw,
     write_summary_json, zone_manifest, zone_paths,
 )
 from marketspark.sources.downloads import normalize_bars
@@ -82,13 +84,12 @@ def market_run(spark: SparkSession, inputs: RunInputs, root: str, prefer: str =
     ingest_report(universe, series).write.mode("overwrite").parquet(paths["ingest"])
     if series.isEmpty():
         raise NoTickerLoaded("no requested ticker has bars in any source")
-    write_raw(series, paths["raw"])
+    write_raw(series, paths["raw"], replace_all=True)
 
-    processed = analyse(read_raw(spark, paths["raw"]).join(universe, "ticker", "left_semi"),
-                        period)
-    write_processed(processed, paths["processed"])
+    write_processed(analyse(series.select(*BAR_COLUMNS), period), paths["processed"],
+                    replace_all=True)
 
-    stored = read_processed(spark, paths["processed"]).join(universe, "ticker", "left_semi")
+    stored = read_processed(spark, paths["processed"])
     write_summary_json(ticker_summary(stored), paths["summary"])
     if write_chart:
         write_chart_json(chart_window(stored), paths["chart"])
@@ -96,16 +97,17 @@ def market_run(spark: SparkSession, inputs: RunInputs, root: str, prefer: str =
 
 
 def daily_market_run(spark: SparkSession, requests: DataFrame, downloads: DataFrame,
-                     files: DataFrame, root: str) -> DataFrame:
+                     files: DataFrame, root: str, period: str | None = DEFAULT_PERIOD) -> DataFrame:
     """The daily job: live downloads first, cached files as fallback, all four zones."""
-    return market_run(spark, RunInputs(requests, downloads, files), root, prefer="live")
+    return market_run(spark, RunInputs(requests, downloads, files), root, prefer="live",
+                      period=period)
 
 
 def offline_csv_run(spark: SparkSession, requests: DataFrame, downloads: DataFrame,
-                    files: DataFrame, root: str) -> DataFrame:
+                    files: DataFrame, root: str, period: str | None = DEFAULT_PERIOD) -> DataFrame:
     """The offline job: cached files first, downloads as fallback, no chart output."""
     return market_run(spark, RunInputs(requests, downloads, files), root, prefer="cached",
-                      write_chart=False)
+                      write_chart=False, period=period)
 
 
 def ingest_of_run(spark: SparkSession, root: str) -> DataFrame:

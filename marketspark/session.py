@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,8 +37,9 @@ def build_session(app_name: str = "marketspark", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test session, a fresh local
-    folder is created and set as the checkpoint folder.
+    When a local session names none, as in tests, a fresh local folder is
+    created and set as the checkpoint folder. On a cluster that is an error,
+    as executors do not see each other's local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="marketspark-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

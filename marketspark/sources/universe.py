@@ -53,9 +53,11 @@ def period_months(period: str | None) -> int:
 
 
 def period_months_col(period: Column) -> Column:
-    """Months of a period column; NULL means the default; unknown tokens give NULL."""
+    """Months of a period column; NULL means the default; an unknown token is an error."""
     mapping = F.create_map(*[x for k, v in PERIOD_MONTHS.items() for x in (F.lit(k), F.lit(v))])
-    return F.element_at(mapping, F.coalesce(period, F.lit(DEFAULT_PERIOD)))
+    months = F.element_at(mapping, F.coalesce(period, F.lit(DEFAULT_PERIOD)))
+    unknown = F.raise_error(F.concat(F.lit("unknown period "), period))
+    return F.coalesce(months, unknown.cast("int"))
 
 
 def lookback_period(bars: DataFrame, period: str | None = DEFAULT_PERIOD,

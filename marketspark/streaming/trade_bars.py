@@ -1,27 +1,10 @@
-"""Hourly OHLCV bars from a stream of trades, with a lateness rule.
-
-A trade is judged by its earliest delivery: it counts, once, when that
-delivery arrives no later than one hour after its hour bar ends (bar start
-plus two hours, its *deadline*); otherwise it is dropped. A streaming
-de-duplication on ``trade_id`` keeps the first delivery seen, the lateness
-test runs on that delivery, and bars are a streaming aggregate per
-(ticker, bar_start).
-
-Both stateful operators use the deadline as event time, with one watermark
-trailing the largest deadline seen by ``WATERMARK_DELAY`` (four days, longer
-than deliveries are late). Late deliveries therefore still reach the
-de-duplication, so a late first delivery rules out every later delivery of
-its trade id, and a trade id is remembered until the watermark passes its
-deadline plus the delay. With trades arriving in ``received_at`` order and
-executed no later than they arrive, no counted trade is older than the
-watermark when it arrives. State stays bounded by the last few days of trade
-ids and bars.
-
-Results are written in update mode through ``foreachBatch``: each micro-batch
-writes the bars it changed into its own ``batch_id`` partition (replacing it
-when a batch is replayed after a restart), and the current bars are, per key,
-the version of the latest batch. The stream's checkpoint makes a restart
-resume where it stopped, so no trade is lost or counted twice.
+"""Hourly bars from a stream of trade deliveries.
+
+A trade counts when its first delivery arrives within an hour of its bar's
+end. Every micro-batch adds the first deliveries it saw to a log; the bars are
+computed from the log. The first of the first deliveries is the same however
+the stream was cut into batches, no trade id is ever forgotten, and a trade
+with a time far in the future changes nothing but its own bar.
 """
 
 from __future__ import annotations
@@ -32,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.schemas import TRADE_SCHEMA
-from marketspark.sources.trades import bucket_start, valid_trades
+from marketspark.sources.trades import bucket_start, resample_bars, valid_trades
 
 INTERVAL = "1h"
 ACCEPT_AFTER_END = "1 hour"
-WATERMARK_DELAY = "4 days"
 _BAR_SECONDS = 3600
 
 
@@ -47,34 +29,22 @@ def with_deadline(trades: DataFrame) -> DataFrame:
         f"INTERVAL {_BAR_SECONDS} SECONDS") + F.expr(f"INTERVAL {ACCEPT_AFTER_END}"))
 
 
-def counted_trades(trades: DataFrame) -> DataFrame:
-    """The trades the stream counts, computed on a static table.
-
-    Per trade id the earliest valid delivery (ties: smallest ts, ticker,
-    price, size) is kept, and counted when it meets its deadline.
-    """
+def first_deliveries(trades: DataFrame) -> DataFrame:
+    """Per trade id the earliest valid delivery (ties: smallest ts, ticker, price, size)."""
     first = with_deadline(trades).groupBy("trade_id").agg(F.min(F.struct(
         "received_at", "ts", "ticker", "price", "size", "bar_start", "deadline")).alias("t"))
-    return first.select("trade_id", "t.*").where(F.col("received_at") <= F.col("deadline"))
-
-
-def streaming_bar_updates(trades: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Stateful bar aggregation of a trade stream."""
-    keyed = with_deadline(trades).withWatermark("deadline", delay)
-    first = keyed.dropDuplicatesWithinWatermark(["trade_id"])
-    on_time = first.where(F.col("received_at") <= F.col("deadline"))
-    agg = on_time.groupBy("ticker", "bar_start", "deadline").agg(
-        F.min(F.struct("ts", "trade_id", "price")).alias("first"),
-        F.max(F.struct("ts", "trade_id", "price")).alias("last"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum("size").cast("bigint").alias("volume"),
-        F.count(F.lit(1)).cast("bigint").alias("trades"),
-    )
-    return agg.select(
-        "ticker", "bar_start",
-        F.col("first.price").alias("open"), "high", "low",
-        F.col("last.price").alias("close"), "volume", "trades")
+    return first.select("trade_id", "t.*")
+
+
+def counted_trades(trades: DataFrame) -> DataFrame:
+    """The trades that count: those whose first delivery meets its deadline."""
+    return first_deliveries(trades).where(F.col("received_at") <= F.col("deadline"))
+
+
+def hourly_bars(trades: DataFrame) -> DataFrame:
+    """Hourly bars of the trades that count."""
+    return resample_bars(counted_trades(trades).select(
+        *[c for c in trades.columns if c not in ("received_at", "batch_id")]), INTERVAL)
 
 
 def read_trade_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -85,51 +55,47 @@ def read_trade_stream(spark: SparkSession, landing: str, files_per_batch: int =
             .parquet(landing))
 
 
-def _write_batch(out: str):
-    """Write one micro-batch's changed bars under its ``batch_id`` partition.
+def _log_deliveries(log: str):
+    """Add one micro-batch's first delivery of each valid trade to the log.
 
-    Rows are spread by ticker; adaptive execution merges the partitions of a
-    small batch into few files, and a large batch is written by many tasks.
+    Rows are spread by trade, so a large batch is written by many tasks; a
+    batch that is run again replaces its own rows.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .repartition("ticker")
+        (first_deliveries(batch).select(*[f.name for f in TRADE_SCHEMA.fields])
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id")
-         .parquet(out))
+         .parquet(log))
     return write
 
 
-def start_trade_bars(spark: SparkSession, landing: str, out: str, checkpoint: str,
+def start_trade_bars(spark: SparkSession, landing: str, log: str, checkpoint: str,
                      files_per_batch: int = 1, available_now: bool = True):
-    """Start the stream from ``landing`` into the bar log ``out``; returns the query handle."""
-    updates = streaming_bar_updates(read_trade_stream(spark, landing, files_per_batch))
-    writer = (updates.writeStream.outputMode("update")
+    """Start the stream from ``landing`` into the delivery log; returns the query handle."""
+    writer = (read_trade_stream(spark, landing, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_batch(out)))
+              .foreachBatch(_log_deliveries(log)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_bars(spark: SparkSession, out: str) -> DataFrame:
-    """The latest version of every bar in the log written by the stream."""
-    log = spark.read.parquet(out)
-    latest = log.groupBy("ticker", "bar_start").agg(
-        F.max_by(F.struct("open", "high", "low", "close", "volume", "trades"),
-                 F.col("batch_id")).alias("v"))
-    return latest.select("ticker", "bar_start", "v.*")
+def current_bars(spark: SparkSession, log: str) -> DataFrame:
+    """The hourly bars of everything delivered so far."""
+    return hourly_bars(spark.read.parquet(log))
 
 
-def streaming_trade_bars(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """Run the stream over everything in ``landing`` and return the final hourly bars.
+def streaming_trade_bars(spark: SparkSession, landing: str, root: str,
+                         files_per_batch: int = 1) -> DataFrame:
+    """Run the stream over everything in ``landing`` and return the current hourly bars.
 
-    ``root`` holds the bar log (``bars/``) and the stream checkpoint
+    ``root`` holds the delivery log (``deliveries/``) and the stream checkpoint
     (``checkpoint/``); running again resumes from the checkpoint.
     """
-    out = os.path.join(root, "bars")
-    query = start_trade_bars(spark, landing, out, os.path.join(root, "checkpoint"))
+    log = os.path.join(root, "deliveries")
+    query = start_trade_bars(spark, landing, log, os.path.join(root, "checkpoint"), files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current_bars(spark, out)
+    return current_bars(spark, log)
