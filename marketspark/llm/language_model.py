@@ -29,8 +29,10 @@ SPELLINGS = SYMBOLS ** (CONTEXT + 1)
 #: The end of a text among the words, where no word is empty, and its byte in the spelling.
 END, END_BYTE = b"", b"\0"
 #: Words whose counts every task holds; rarer ones are looked up by a join.
-FREQUENT = 300_000
+FREQUENT = 200_000
 DISCOUNT, STRENGTH = 0.6, 1.0
+#: Bytes of text whose n-grams are counted at once; bounds a task's memory.
+COUNTED_BYTES = 1 << 22
 #: Languages with a restaurant of their own; the others use the shared parent.
 LANGUAGES = 64
 #: Part of the shared word restaurant's predictions in the mixture with the spelling.
@@ -149,20 +151,27 @@ def training(doc_id: Column) -> Column:
 
 def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``word, lang, count`` and ``gram, count`` over whole training texts with ``lang`` as a number."""
+    def gram_counts(grams: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for offset, part in enumerate(zip(*grams)):
+            gram, n = np.unique(np.concatenate(part), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(gram), pa.binary()), pa.nulls(len(gram), pa.int32()),
+                 pa.array(gram.astype(np.int64) + offset * SPELLINGS), pa.array(n)], names)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words: dict[int, Counter[bytes]] = defaultdict(Counter)
-            grams = []
+            grams, size = [], 0
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 found = words_of(text.as_py())
                 words[lang].update(found)
                 words[lang][END] += 1
-                grams.append(codes(spelled(found)))
-            for offset, part in enumerate(zip(*grams)):
-                gram, n = np.unique(np.concatenate(part).astype(np.int32), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(gram), pa.binary()), pa.nulls(len(gram), pa.int32()),
-                     pa.array(gram.astype(np.int64) + offset * SPELLINGS), pa.array(n)], names)
+                grams.append(tuple(part.astype(np.int32) for part in codes(spelled(found))))
+                size += len(grams[-1][0])
+                if size > COUNTED_BYTES:
+                    yield from gram_counts(grams)
+                    grams, size = [], 0
+            yield from gram_counts(grams)
             for lang, counts in words.items():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(counts.keys(), pa.binary()), pa.array(np.full(len(counts), lang), pa.int32()),
@@ -198,7 +207,7 @@ def learn_spelling(grams: DataFrame, burn_in: int = 5, samples: int = 5) -> Spel
                              "short": [np.log10(short).astype("<f4").tobytes()]})
 
     last = (F.expr(f"gram div {SYMBOLS}") % SYMBOLS).alias("last")
-    parts = (below.select(last, "gram", "count").groupBy("last")
+    parts = (below.select(last, "gram", "count").repartition(SYMBOLS, "last").groupBy("last")
              .applyInPandas(sample, "last bigint, seen binary, chances binary, short binary").collect())
     contexts = SYMBOLS ** CONTEXT
     row = np.full(contexts, SYMBOLS ** 3, np.int32)
@@ -213,8 +222,8 @@ def learn_spelling(grams: DataFrame, burn_in: int = 5, samples: int = 5) -> Spel
         chances.append(np.frombuffer(part["chances"], "<f4").reshape(-1, SYMBOLS))
         size += len(seen)
     count = np.zeros((SYMBOLS ** 2, SYMBOLS, 256), "f4")
-    for found in grams.where(F.col("gram") >= SPELLINGS).collect():
-        count.reshape(-1)[found["gram"] - SPELLINGS] = found["count"]
+    spelled_bytes = grams.where(F.col("gram") >= SPELLINGS).toArrow()
+    count.reshape(-1)[spelled_bytes["gram"].to_numpy() - SPELLINGS] = spelled_bytes["count"].to_numpy()
     count += 0.5 * (SYMBOL[None, None, :] == np.arange(SYMBOLS)[None, :, None])
     with np.errstate(divide="ignore", invalid="ignore"):
         spelling = np.log10(count / count.sum(-1, keepdims=True))
@@ -244,13 +253,10 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT, word_share: float
     words = stored(by_lang.groupBy("word").agg(
         F.sum("count").alias("count"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by_lang")))
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("count"), "word").limit(frequent).collect()
-    counts = np.zeros((len(common) + 1, len(names) + 2), "f4")  # the last row is for all other words
-    for i, row in enumerate(common):
-        counts[i, 0] = row["count"]
-        for lang, count in row["by_lang"].items():
-            counts[i, lang + 1] = count
-    known_words = spark.sparkContext.broadcast(({bytes(row["word"]): i for i, row in enumerate(common)}, counts))
+    langs = [F.coalesce(F.try_element_at("by_lang", F.lit(lang)), F.lit(0)) for lang in range(len(names) + 1)]
+    common = words.orderBy(F.desc("count"), "word").limit(frequent).select("word", F.array("count", *langs).alias("counts")).toArrow()
+    counts = common["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(names) + 2).astype("f4")
+    known_words = spark.sparkContext.broadcast(({word: i for i, word in enumerate(common["word"].to_pylist())}, counts))
     floor, spare = total + 0.5 * (distinct + 1), 1.0 - word_share
     # How each language's restaurant weighs its own customers and its parent; number 0 has only the parent.
     customer, parent = [0.0] * (len(names) + 1), [1.0] * (len(names) + 1)
