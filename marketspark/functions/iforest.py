@@ -61,6 +61,13 @@ class Forest:
         }
 
 
+def empty_forest(n_trees: int, sample_size: int, depth_limit: int) -> Forest:
+    """Trees without any node yet, with room down to ``depth_limit``."""
+    shape = n_trees, 2 ** (depth_limit + 1) - 1
+    return Forest(sample_size, depth_limit, np.full(shape, -1, dtype=np.int16), np.zeros(shape),
+                  np.zeros(shape, dtype=np.int32))
+
+
 def grow_forest(x: np.ndarray, n_trees: int = 200, max_samples: int = 256,
                 seed: int = 42) -> Forest:
     """Grow ``n_trees`` isolation trees on the rows of ``x`` (n rows, k features).
@@ -80,11 +87,10 @@ def grow_forest(x: np.ndarray, n_trees: int = 200, max_samples: int = 256,
     n_nodes = 2 ** (depth_limit + 1) - 1
     rng = np.random.default_rng(seed)
 
-    feature = np.full((n_trees, n_nodes), -1, dtype=np.int16)
-    threshold = np.zeros((n_trees, n_nodes), dtype=np.float64)
-    leaf_size = np.zeros((n_trees, n_nodes), dtype=np.int32)
+    forest = empty_forest(n_trees, psi, depth_limit)
+    feature, threshold, leaf_size = forest.feature, forest.threshold, forest.leaf_size
     if n == 0:
-        return Forest(psi, depth_limit, feature, threshold, leaf_size)
+        return forest
 
     # Sampling without replacement: the psi smallest of n random keys per tree
     # (a partial selection; the order of rows within a tree does not matter).
@@ -144,7 +150,7 @@ def grow_forest(x: np.ndarray, n_trees: int = 200, max_samples: int = 256,
         node_of = 2 * node_of + 1 + go_right
         tree_of, row_of, node_of = tree_of[node_split], row_of[node_split], node_of[node_split]
 
-    return Forest(psi, depth_limit, feature, threshold, leaf_size)
+    return forest
 
 
 def path_lengths(forest: Forest, x: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketspark.functions.iforest import Forest, grow_forest, raw_scores
+from marketspark.functions.iforest import empty_forest, grow_forest, raw_scores
 from marketspark.functions.partitioning import by_series
 from marketspark.schemas import ANOMALY_FEATURES
 
@@ -64,6 +64,11 @@ FOREST_SCHEMA = T.StructType([
     T.StructField("leaves", T.LongType(), False),
     T.StructField("max_depth", T.IntegerType(), False),
     T.StructField("leaf_rows", T.LongType(), False),
+])
+
+# A tree's nodes by heap index; places no row reached are left out.
+NODE_SCHEMA = T.StructType([
+    T.StructField("node", T.ArrayType(T.IntegerType(), False), False),
     T.StructField("feature", T.ArrayType(T.ShortType(), False), False),
     T.StructField("threshold", T.ArrayType(T.DoubleType(), False), False),
     T.StructField("leaf_size", T.ArrayType(T.IntegerType(), False), False),
@@ -76,15 +81,15 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
 
 def isolation_forest_fit(z: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
                          features: Sequence[str] = tuple(Z_COLUMNS), n_trees: int = N_TREES,
-                         max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
-    """The forest table: one row per series and tree with its node arrays and sizes.
+                         max_samples: int = MAX_SAMPLES, seed: int = SEED, nodes: bool = True) -> DataFrame:
+    """The forest table: one row per series and tree with its sizes and, unless ``nodes`` is off, its nodes.
 
     ``sample_size`` is psi, ``leaves`` counts leaves, ``max_depth`` is the
     deepest leaf and ``leaf_rows`` the rows held by leaves (equal to psi).
     """
     keys = list(keys)
     features = list(features)
-    schema = T.StructType(_key_fields(z, keys) + list(FOREST_SCHEMA.fields))
+    schema = T.StructType(_key_fields(z, keys) + FOREST_SCHEMA.fields + (NODE_SCHEMA.fields if nodes else []))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
@@ -97,10 +102,12 @@ def isolation_forest_fit(z: DataFrame, keys: Sequence[str] = KEYS, order: str =
             "leaves": stats["leaves"],
             "max_depth": stats["max_depth"],
             "leaf_rows": stats["leaf_rows"],
-            "feature": list(forest.feature),
-            "threshold": list(forest.threshold),
-            "leaf_size": list(forest.leaf_size),
         })
+        if nodes:
+            used = [np.flatnonzero(reached) for reached in (forest.feature >= 0) | (forest.leaf_size > 0)]
+            out["node"] = [at.astype(np.int32) for at in used]
+            for name in ("feature", "threshold", "leaf_size"):
+                out[name] = [tree[at] for tree, at in zip(getattr(forest, name), used)]
         for k in keys:
             out.insert(0, k, pdf[k].iloc[0])
         return out[[f.name for f in schema.fields]]
@@ -129,13 +136,11 @@ def isolation_forest_score(z: DataFrame, forest: DataFrame, keys: Sequence[str]
             rows["raw_score"] = np.nan
             return rows[names]
         trees = trees.sort_values("tree")
-        forest = Forest(
-            sample_size=int(trees["sample_size"].iloc[0]),
-            depth_limit=int(trees["depth_limit"].iloc[0]),
-            feature=np.stack(trees["feature"].to_numpy()).astype(np.int16),
-            threshold=np.stack(trees["threshold"].to_numpy()).astype(np.float64),
-            leaf_size=np.stack(trees["leaf_size"].to_numpy()).astype(np.int32),
-        )
+        forest = empty_forest(len(trees), int(trees["sample_size"].iloc[0]), int(trees["depth_limit"].iloc[0]))
+        tree = np.repeat(np.arange(len(trees)), trees["node"].map(len))
+        at = tree, np.concatenate(trees["node"].to_numpy())
+        for name in ("feature", "threshold", "leaf_size"):
+            getattr(forest, name)[at] = np.concatenate(trees[name].to_numpy())
         rows = rows.copy()
         rows["raw_score"] = raw_scores(forest, _matrix(rows, features))
         return rows[names]

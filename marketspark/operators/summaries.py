@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.columns import round_half_up
 from marketspark.operators.trends import FACTOR_NAMES, rounded_trend_columns, trend_facts
 from marketspark.schemas import ANOMALY_TYPES
+from marketspark.session import shared_dir
 
 KEYS = ("ticker",)
 ORDER = "date"
@@ -201,8 +202,11 @@ def signal_factor_breakdown(facts: DataFrame, keys: Sequence[str] = KEYS) -> Dat
 def run_digest(summary: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Signal, regime, annual trend and flag count per series, with the series total.
 
-    The total is a scalar subquery, evaluated once, not a window over all rows.
+    The summary (one row per series) is checkpointed, so that counting it for
+    the total does not analyse every series again.
     """
+    shared_dir(summary.sparkSession)
+    summary = summary.checkpoint()
     total = summary.select(F.count(F.lit(1)).cast("bigint")).scalar()
     return summary.select(
         *keys,

@@ -100,7 +100,7 @@ def run_ingest_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_merge_bar_loads(spark: SparkSession, root: str) -> DataFrame:
-    return merge_bar_loads(_downloads(spark, root))
+    return merge_bar_loads(spark, _downloads(spark, root), scratch_path(spark, "current-bars"))
 
 
 def run_bar_revision_report(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +178,7 @@ def run_standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 def run_isolation_forest_fit(spark: SparkSession, root: str) -> DataFrame:
     z = an.standardize_features(_features(spark, root))
-    return an.isolation_forest_fit(z).select(
+    return an.isolation_forest_fit(z, nodes=False).select(
         "ticker", "tree", "sample_size", "depth_limit", "leaves", "max_depth", "leaf_rows")
 
 

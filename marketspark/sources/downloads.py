@@ -9,12 +9,13 @@ winner is picked by a partial (map-side) ``max`` aggregate before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketspark.functions.columns import day_of_stamp
 from marketspark.schemas import BAR_COLUMNS, BAR_TYPES, LOADED_BAR_COLUMNS
+from marketspark.sinks.buckets import read_buckets, upsert_buckets
 
 _OPTIONAL = ["dividends", "stock_splits", "capital_gains"]
 _VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -96,86 +97,51 @@ def download_rejects(downloads: DataFrame) -> DataFrame:
 # Merging loads into a current-bars table
 # ---------------------------------------------------------------------------
 
-MERGE_STATE_COLUMNS = LOADED_BAR_COLUMNS + [
-    "load_ids", "first_loaded_at", "first_values", "revised",
-]
+BAR_STATE_SCHEMA = T.StructType(
+    [T.StructField(c, BAR_TYPES[c], True) for c in BAR_COLUMNS]
+    + [T.StructField("load_id", T.LongType(), True), T.StructField("loaded_at", T.TimestampType(), True)])
 
-_STATE_TYPES = dict(BAR_TYPES)
-_STATE_TYPES.update({
-    "load_id": T.LongType(),
-    "loaded_at": T.TimestampType(),
-    "load_ids": T.ArrayType(T.LongType(), True),
-    "first_loaded_at": T.TimestampType(),
-    "first_values": T.StringType(),
-    "revised": T.BooleanType(),
-})
-MERGE_STATE_SCHEMA = T.StructType(
-    [T.StructField(c, _STATE_TYPES[c], True) for c in MERGE_STATE_COLUMNS])
+MERGE_STATE_SCHEMA = T.StructType(BAR_STATE_SCHEMA.fields + [
+    T.StructField("load_ids", T.ArrayType(T.LongType(), True), True),
+    T.StructField("first_loaded_at", T.TimestampType(), True),
+    T.StructField("delivered", T.StructType([BAR_STATE_SCHEMA[c] for c in _VALUE_COLUMNS]), True),
+    T.StructField("revised", T.BooleanType(), True),
+])
 
-def _no_loads() -> Column:
-    return F.array().cast("array<bigint>")
 
-
-def _values_text() -> Column:
-    """open/high/low/close/volume as one JSON text; equal texts mean equal values, NULL included."""
-    return F.to_json(F.struct(*_VALUE_COLUMNS))
-
-
-def load_deltas(rows: DataFrame) -> DataFrame:
-    """Collapse valid download rows (any number of loads) to one merge row per key.
-
-    ``load_ids`` is the set of loads that delivered the key, bounded by how
-    often a bar is re-downloaded. ``first_values`` is one representative of
-    the delivered values and ``revised`` is true when they differ.
-    """
-    rows = rows.withColumn("values", _values_text())
-    agg = rows.groupBy("ticker", "date").agg(
-        F.max(_version_key()).alias("v"),
-        F.array_sort(F.collect_set("load_id")).alias("load_ids"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.min("values").alias("first_values"),
-        (F.count_distinct("values") > 1).alias("revised"),
-    )
-    return agg.select(
-        "ticker", "date",
-        *[F.col(f"v.{c}").alias(c) for c in LOADED_BAR_COLUMNS[2:]],
-        "load_ids", "first_loaded_at", "first_values", "revised",
-    )
+def merge_versions(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """The winning version of each bar among a stored table and download rows."""
+    rows = valid_download_rows(new_rows).select(*LOADED_BAR_COLUMNS)
+    if current is not None:
+        rows = current.select(*LOADED_BAR_COLUMNS).unionByName(rows)
+    return latest_versions(rows, ["ticker", "date"]).select(*LOADED_BAR_COLUMNS)
 
 
 def merge_loads(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Upsert download rows into a current-bars table keyed by (ticker, date).
+    """Like ``merge_versions``, also remembering how each bar was delivered.
 
-    ``current`` is a previous result of this function (or None). The merge is
-    a full outer join on the key and is commutative and idempotent: merging
+    ``current`` is a previous result of this function (or None). Merging
     loads in any order, or merging one load again, gives the same table.
+    ``load_ids`` is the set of loads that delivered the bar, ``delivered`` the
+    least of the delivered values, and ``revised`` tells whether they differ.
     """
-    delta = load_deltas(valid_download_rows(new_rows))
-    if current is None:
-        return delta.select(*MERGE_STATE_COLUMNS)
-    a = current.withColumn("v_key", _version_key()).alias("a")
-    b = delta.withColumn("v_key", _version_key()).alias("b")
-    joined = a.join(b, ["ticker", "date"], "full_outer")
-
-    def pick(c: str) -> Column:
-        return (F.when(F.col("b.v_key").isNull(), F.col(f"a.{c}"))
-                .when(F.col("a.v_key").isNull(), F.col(f"b.{c}"))
-                .when(F.col("b.v_key") > F.col("a.v_key"), F.col(f"b.{c}"))
-                .otherwise(F.col(f"a.{c}")))
-
-    fa, fb = F.col("a.first_values"), F.col("b.first_values")
-    revised = (F.coalesce(F.col("a.revised"), F.lit(False))
-               | F.coalesce(F.col("b.revised"), F.lit(False))
-               | F.coalesce(fa != fb, F.lit(False)))
-    return joined.select(
-        "ticker", "date",
-        *[pick(c).alias(c) for c in LOADED_BAR_COLUMNS[2:]],
-        F.array_sort(F.array_union(F.coalesce(F.col("a.load_ids"), _no_loads()),
-                                   F.coalesce(F.col("b.load_ids"), _no_loads()))).alias("load_ids"),
-        F.least(F.col("a.first_loaded_at"), F.col("b.first_loaded_at")).alias("first_loaded_at"),
-        F.least(fa, fb).alias("first_values"),
-        revised.alias("revised"),
-    )
+    rows = valid_download_rows(new_rows).select(
+        *LOADED_BAR_COLUMNS, F.lit(None).cast("array<bigint>").alias("load_ids"),
+        F.col("loaded_at").alias("first_loaded_at"), F.struct(*_VALUE_COLUMNS).alias("delivered"),
+        F.lit(False).alias("revised"))
+    if current is not None:
+        rows = current.unionByName(rows)
+    # A stored bar is one row, so at most one row of a key has earlier load ids.
+    earlier = F.coalesce(F.any_value("load_ids", F.lit(True)), F.array().cast("array<bigint>"))
+    merged = rows.groupBy("ticker", "date").agg(
+        F.max(_version_key()).alias("v"),
+        F.array_sort(F.array_union(earlier, F.collect_set("load_id"))).alias("load_ids"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.min("delivered").alias("delivered"),
+        (F.bool_or("revised") | (F.min("delivered") != F.max("delivered"))).alias("revised"))
+    return merged.select(
+        "ticker", "date", *[F.col(f"v.{c}").alias(c) for c in LOADED_BAR_COLUMNS[2:]],
+        "load_ids", "first_loaded_at", "delivered", "revised")
 
 
 def current_bars(state: DataFrame) -> DataFrame:
@@ -188,24 +154,15 @@ def current_bars(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_bar_loads(downloads: DataFrame) -> DataFrame:
-    """Current bars after upserting every load of ``downloads``.
+def merge_bar_loads(spark: SparkSession, downloads: DataFrame, path: str) -> DataFrame:
+    """Upsert the loads of ``downloads`` into the current-bars table at ``path``; returns its bars.
 
-    Because the upsert (``merge_loads``) is commutative and idempotent,
-    merging all loads at once equals merging them one by one in any order;
-    with every load at hand the set of load ids is not needed, so one
-    aggregate with distinct counts gives the same table.
+    The table is created when missing. Only the buckets of delivered tickers
+    are read and rewritten.
     """
-    rows = valid_download_rows(downloads).withColumn("values", _values_text())
-    agg = rows.groupBy("ticker", "date").agg(
-        F.max(_version_key()).alias("v"),
-        F.count_distinct("load_id").cast("bigint").alias("loads"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        (F.count_distinct("values") > 1).alias("revised"),
-    )
-    return agg.select(
-        "ticker", "date", *[F.col(f"v.{c}").alias(c) for c in LOADED_BAR_COLUMNS[2:]],
-        "loads", "first_loaded_at", "revised")
+    upsert_buckets(spark, valid_download_rows(downloads), path, MERGE_STATE_SCHEMA,
+                   lambda current: merge_loads(current, downloads))
+    return current_bars(read_buckets(spark, path, MERGE_STATE_SCHEMA))
 
 
 def bar_revision_report(downloads: DataFrame) -> DataFrame:
@@ -218,12 +175,14 @@ def bar_revision_report(downloads: DataFrame) -> DataFrame:
     ``first_close`` is the close of the earliest delivery (then smallest load
     id), ``current_close`` the close of the winning version (as in
     ``normalize_bars``) and ``close_change`` their relative difference. One
-    aggregate per key, with map-side partial aggregation.
+    aggregate per key, with map-side partial aggregation; the sets it gathers
+    are bounded by how often a bar is downloaded.
     """
-    rows = valid_download_rows(downloads).withColumn("values", _values_text())
+    # As text, equal values are equal set members, NULL included.
+    rows = valid_download_rows(downloads).withColumn("values", F.to_json(F.struct(*_VALUE_COLUMNS)))
     agg = rows.groupBy("ticker", "date").agg(
-        F.count_distinct("values").alias("versions"),
-        F.count_distinct("load_id").alias("loads"),
+        F.size(F.collect_set("values")).alias("versions"),
+        F.size(F.collect_set("load_id")).alias("loads"),
         F.min(F.struct("loaded_at", "load_id", "close")).alias("first"),
         F.max(_version_key()).alias("current"),
     )

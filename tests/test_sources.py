@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from builders import download_rows, downloads
 from marketspark.sources import universe as uni
 from marketspark.sources.csv_files import file_rejects, scan_bars_csv
-from marketspark.sources.downloads import merge_bar_loads, merge_loads, current_bars, normalize_bars
+from marketspark.sources.downloads import merge_bar_loads, normalize_bars
 from marketspark.sources.trades import resample_bars
 
 T0 = dt.datetime(2025, 1, 6, 8, 0, 0)
@@ -76,17 +77,19 @@ def test_newest_load_wins_and_repeats_count_once(spark):
     assert [(r["ticker"], r["close"], r["load_id"]) for r in out] == [("AAA", 9.0, 2)]
 
 
-def test_merge_is_idempotent_and_order_free(spark):
+def test_merge_is_idempotent_and_order_free(spark, tmp_root):
     d1, d2 = dt.date(2025, 1, 2), dt.date(2025, 1, 3)
     a = download_rows(1, T0, "AAA", [(d1, 10.0), (d2, 11.0)])
     b = download_rows(2, T0 + dt.timedelta(days=1), "AAA", [(d1, 9.5)])
-    whole = merge_bar_loads(downloads(spark, a + b))
-    step = merge_loads(None, downloads(spark, b))
-    step = merge_loads(step, downloads(spark, a))
-    step = merge_loads(step, downloads(spark, a))
+    other = download_rows(3, T0, "OTHR", [(d1, 1.0)])
+    whole = merge_bar_loads(spark, downloads(spark, a + b), os.path.join(tmp_root, "whole"))
+    table = os.path.join(tmp_root, "steps")
+    for load in (b, a, other, a):
+        step = merge_bar_loads(spark, downloads(spark, load), table)
     cols = ["ticker", "date", "close", "load_id", "loads", "first_loaded_at", "revised"]
-    assert sorted(current_bars(step).select(*cols).collect()) == \
+    assert sorted(step.where("ticker = 'AAA'").select(*cols).collect()) == \
         sorted(whole.select(*cols).collect())
+    assert step.where("ticker = 'OTHR'").count() == 1
     got = {r["date"]: (r["loads"], r["revised"], r["close"]) for r in whole.collect()}
     assert got == {d1: (2, True, 9.5), d2: (1, False, 11.0)}
 
