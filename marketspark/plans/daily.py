@@ -17,6 +17,7 @@ replaces its zones as a whole: tickers of earlier runs do not stay behind.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,18 +97,30 @@ def market_run(spark: SparkSession, inputs: RunInputs, root: str, prefer: str =
     return read_summary_json(spark, paths["summary"])
 
 
+def named(requests: DataFrame, tickers: Sequence[str] | None) -> DataFrame:
+    """``requests``, or a single one for ``tickers`` when they are given."""
+    if tickers is None:
+        return requests
+    return requests.sparkSession.createDataFrame([(list(tickers),)], "symbols array<string>")
+
+
 def daily_market_run(spark: SparkSession, requests: DataFrame, downloads: DataFrame,
-                     files: DataFrame, root: str, period: str | None = DEFAULT_PERIOD) -> DataFrame:
-    """The daily job: live downloads first, cached files as fallback, all four zones."""
-    return market_run(spark, RunInputs(requests, downloads, files), root, prefer="live",
-                      period=period)
+                     files: DataFrame, root: str, period: str | None = DEFAULT_PERIOD,
+                     tickers: Sequence[str] | None = None) -> DataFrame:
+    """The daily job: live downloads first, cached files as fallback, all four zones.
+
+    ``tickers`` names the symbols to analyse instead of those in ``requests``.
+    """
+    return market_run(spark, RunInputs(named(requests, tickers), downloads, files), root,
+                      prefer="live", period=period)
 
 
 def offline_csv_run(spark: SparkSession, requests: DataFrame, downloads: DataFrame,
-                    files: DataFrame, root: str, period: str | None = DEFAULT_PERIOD) -> DataFrame:
+                    files: DataFrame, root: str, period: str | None = DEFAULT_PERIOD,
+                    tickers: Sequence[str] | None = None) -> DataFrame:
     """The offline job: cached files first, downloads as fallback, no chart output."""
-    return market_run(spark, RunInputs(requests, downloads, files), root, prefer="cached",
-                      write_chart=False, period=period)
+    return market_run(spark, RunInputs(named(requests, tickers), downloads, files), root,
+                      prefer="cached", write_chart=False, period=period)
 
 
 def ingest_of_run(spark: SparkSession, root: str) -> DataFrame:

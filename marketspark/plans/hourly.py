@@ -1,6 +1,6 @@
-"""The market analysis on hourly bars built from trades.
+"""The market analysis on intraday bars built from trades, hourly unless another interval is given.
 
-Trades are resampled to hourly OHLCV bars (see ``sources.trades``), and the
+Trades are resampled to OHLCV bars (see ``sources.trades``), and the
 daily operators run unchanged with ``bar_start`` as the order column: windows
 count bars, the warm-up is 50 bars, the annualisation factor stays 252 and
 the range covers the last 252 rows. There is no lookback cut.
@@ -21,9 +21,9 @@ from marketspark.sources.trades import resample_bars
 ORDER = "bar_start"
 
 
-def hourly_bars(trades: DataFrame) -> DataFrame:
-    """Hourly bars in the daily bar layout; dividends and splits are NULL."""
-    bars = resample_bars(trades, "1h")
+def intraday_bars(trades: DataFrame, interval: str = "1h") -> DataFrame:
+    """Bars of ``interval`` in the daily bar layout; dividends and splits are NULL."""
+    bars = resample_bars(trades, interval)
     return bars.select(
         "ticker", "bar_start", "open", "high", "low", "close", "volume",
         F.lit(None).cast("double").alias("dividends"),
@@ -31,10 +31,10 @@ def hourly_bars(trades: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("capital_gains"))
 
 
-def hourly_market_run(trades: DataFrame) -> DataFrame:
-    """Per ticker with at least 50 hourly bars: trimmed bar count and span, trend record
-    fields and the number of flagged hours."""
-    processed = hourly_processed(trades)
+def hourly_market_run(trades: DataFrame, interval: str = "1h") -> DataFrame:
+    """Per ticker with at least 50 bars of ``interval``: trimmed bar count and span, trend
+    record fields and the number of flagged bars."""
+    processed = intraday_processed(trades, interval)
     flagged = F.coalesce(F.col("is_anomaly"), F.lit(False))
     facts = trend_facts(processed, order=ORDER, extra_aggs=[
         F.count_if(flagged).alias("flags"),
@@ -49,12 +49,12 @@ def hourly_market_run(trades: DataFrame) -> DataFrame:
         by_name["bullish_factors"], F.col("flags").cast("bigint").alias("anomaly_total"))
 
 
-def hourly_processed(trades: DataFrame) -> DataFrame:
-    """Hourly bars with indicators and anomaly labels, ordered by ``bar_start``."""
-    return detect_anomalies(engineer_features(hourly_bars(trades), order=ORDER), order=ORDER)
+def intraday_processed(trades: DataFrame, interval: str = "1h") -> DataFrame:
+    """Bars of ``interval`` with indicators and anomaly labels, ordered by ``bar_start``."""
+    return detect_anomalies(engineer_features(intraday_bars(trades, interval), order=ORDER), order=ORDER)
 
 
-def hourly_chart_window(trades: DataFrame, n: int = 60) -> DataFrame:
-    """Each ticker's last ``n`` analysed hours, rounded for charting, as ``chart_window``."""
-    chart = chart_window(hourly_processed(trades), order=ORDER, n=n)
+def hourly_chart_window(trades: DataFrame, n: int = 60, interval: str = "1h") -> DataFrame:
+    """Each ticker's last ``n`` analysed bars, rounded for charting, as ``chart_window``."""
+    chart = chart_window(intraday_processed(trades, interval), order=ORDER, n=n)
     return chart.withColumnRenamed("date", "bar_start")

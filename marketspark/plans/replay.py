@@ -4,8 +4,8 @@ Each (request, symbol) is its own series, keyed by ``(request_id, ticker)``:
 the rows of the load the run itself downloaded, else those of the newest
 earlier load of that ticker (its cache), else nothing. The newest earlier
 load is found with an as-of window over the ticker's requests and loads in
-time order, not by pairing every request with every load, so the benchmark
-fund named in every request costs one sorted pass, not a product.
+time order, month by month, not by pairing every request with every load, so
+the benchmark fund named in every request costs sorted passes, not a product.
 
 All series are then analysed together by the same operators as the daily
 job, with the series key ``(request_id, ticker)``.
@@ -44,6 +44,32 @@ def load_catalog(downloads: DataFrame) -> DataFrame:
     return valid_download_rows(downloads).select("ticker", "load_id", "loaded_at").distinct()
 
 
+def newest_earlier_load(wanted: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per wanted ``(request_id, ticker)``: the ticker's newest load finished before ``requested_at``.
+
+    Loads and requests of a ticker are sorted together within each month, and
+    a month without an earlier load of its own takes the newest of the months
+    before. So a ticker in every request is spread over as many tasks as it
+    has months.
+    """
+    load = F.struct(F.col("loaded_at").alias("at"), "load_id")
+    events = wanted.select("ticker", F.col("requested_at").alias("at"), "request_id", F.lit(None).alias("load")) \
+        .unionByName(catalog.where("loaded_at is not null").select(
+            "ticker", F.col("loaded_at").alias("at"), F.lit(None).cast("bigint").alias("request_id"),
+            load.alias("load"))) \
+        .withColumn("month", F.date_trunc("month", "at"))
+    # At the same instant requests come first: a load counts only when strictly earlier.
+    so_far = Window.partitionBy("ticker", "month").orderBy("at", F.col("load").isNotNull(), "load.load_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    months_before = Window.partitionBy("ticker").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("ticker", "month").agg(F.max("load").alias("newest")) \
+        .select("ticker", "month", F.max("newest").over(months_before).alias("carried"))
+    found = events.withColumn("load", F.when(F.col("request_id").isNotNull(), F.max("load").over(so_far))) \
+        .where("request_id is not null")
+    return found.join(carried, ["ticker", "month"], "left").select(
+        "request_id", "ticker", F.coalesce("load.load_id", "carried.load_id").alias("load_id"))
+
+
 def chosen_loads(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per (request_id, ticker): the load the run analyses and its source.
 
@@ -58,25 +84,7 @@ def chosen_loads(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     own = own.select("request_id", "ticker", F.col("request_id").alias("load_id"),
                      F.lit("live").alias("source"))
 
-    # As-of pick: loads and requests of a ticker in time order; each request
-    # takes the last load seen before it. Loads sort before a request at the
-    # same instant only when strictly earlier, hence the tie-break flag.
-    events = wanted.select(
-        "ticker", F.col("requested_at").alias("at"), F.lit(1).alias("is_request"),
-        "request_id", F.lit(None).cast("bigint").alias("load_id")
-    ).unionByName(meta.select(
-        "ticker", F.col("loaded_at").alias("at"), F.lit(0).alias("is_request"),
-        F.lit(None).cast("bigint").alias("request_id"), "load_id"))
-    w = Window.partitionBy("ticker").orderBy(
-        "at", F.col("is_request").desc(), "load_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    load_event = F.when(F.col("is_request") == 0,
-                        F.struct(F.col("at").alias("loaded_at"), "load_id"))
-    last_load = F.last(load_event, ignorenulls=True)
-    asof = events.withColumn("_prev", last_load.over(w)).where(F.col("is_request") == 1)
-    cached = asof.select(
-        "request_id", "ticker",
-        F.when(F.col("_prev.loaded_at") < F.col("at"), F.col("_prev.load_id")).alias("load_id"))
+    cached = newest_earlier_load(wanted.join(own, ["request_id", "ticker"], "left_anti"), meta)
 
     result = wanted.select("request_id", "ticker", "period").join(
         own.withColumnRenamed("load_id", "own_load").drop("source"),
@@ -121,12 +129,14 @@ def replay_scheduled_runs(requests: DataFrame, downloads: DataFrame) -> DataFram
     digest = facts.select(
         *SERIES, "signal", "regime",
         round_half_up("annual_slope_pct", 2).alias("annual_slope_pct"),
-        F.col("flags").cast("bigint").alias("anomaly_count"))
+        F.col("flags").cast("bigint").alias("anomaly_count")).checkpoint()  # read twice below
     out = chosen.select(*SERIES, "source").join(counts, list(SERIES), "left") \
         .join(digest, list(SERIES), "left")
-    per_request = Window.partitionBy("request_id")
-    return out.select(
+    # Counted before joining, as one request may name any number of tickers.
+    processed_tickers = digest.where("signal is not null").groupBy("request_id") \
+        .agg(F.count(F.lit(1)).alias("tickers_processed"))
+    return out.join(processed_tickers, "request_id", "left").select(
         *SERIES, "source",
         F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"),
         "signal", "regime", "annual_slope_pct", "anomaly_count",
-        F.count("signal").over(per_request).cast("bigint").alias("tickers_processed"))
+        F.coalesce("tickers_processed", F.lit(0)).cast("bigint").alias("tickers_processed"))

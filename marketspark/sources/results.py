@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketspark.operators.summaries import flat_summary
-from marketspark.schemas import SUMMARY_SCHEMA
-from marketspark.sinks.writers import read_processed
+from marketspark.schemas import CHART_DOCUMENT_SCHEMA, SUMMARY_SCHEMA
+from marketspark.sinks.writers import read_chart_json, read_processed, read_summary_json
 
 # The value of one ticker in the keyed layout: the summary without its ticker.
 _KEYED_VALUE = T.StructType([f for f in SUMMARY_SCHEMA.fields if f.name != "ticker"])
@@ -24,23 +24,31 @@ class MissingOutput(FileNotFoundError):
     """A run output that should exist does not."""
 
 
+def is_keyed(spark: SparkSession, path: str) -> bool:
+    """Whether an output is one JSON object keyed by ticker, not JSON lines with a ``ticker`` each."""
+    first = spark.read.text(path).where(F.trim("value") != "") \
+        .select(F.get_json_object("value", "$.ticker").isNull().alias("keyed")).first()
+    return first is not None and first["keyed"]
+
+
+def read_keyed(spark: SparkSession, path: str, value: T.DataType) -> DataFrame:
+    """``ticker`` and its ``value`` of an object keyed by ticker, which can only be read whole."""
+    return spark.read.text(path, wholetext=True).select(F.explode(F.from_json(
+        "value", T.MapType(T.StringType(), value), {"dateFormat": "yyyy-MM-dd"})).alias("ticker", "value"))
+
+
 def read_summary_any(spark: SparkSession, path: str) -> DataFrame:
-    """Summary rows from JSON lines or from one object keyed by ticker, per file.
+    """Summary rows from JSON lines or from objects keyed by ticker."""
+    if not is_keyed(spark, path):
+        return read_summary_json(spark, path)
+    return read_keyed(spark, path, _KEYED_VALUE).select("ticker", "value.*").select(*SUMMARY_SCHEMA.names)
 
-    A file whose top-level object has no ``ticker`` field is the keyed layout.
-    """
-    text = spark.read.text(path, wholetext=True)
-    keyed = F.get_json_object("value", "$.ticker").isNull()
-    by_key = text.where(keyed).select(
-        F.explode(F.from_json("value", T.MapType(T.StringType(), _KEYED_VALUE),
-                              {"dateFormat": "yyyy-MM-dd"})).alias("ticker", "v"))
-    by_key = by_key.select("ticker", "v.*")
-    lines = text.where(~keyed).select(F.explode(F.split("value", "\n")).alias("line")) \
-        .where(F.trim("line") != "")
-    by_line = lines.select(F.from_json("line", SUMMARY_SCHEMA, {"dateFormat": "yyyy-MM-dd"})
-                           .alias("s")).select("s.*")
-    names = [f.name for f in SUMMARY_SCHEMA.fields]
-    return by_line.select(*names).unionByName(by_key.select(*names))
+
+def read_chart_any(spark: SparkSession, path: str) -> DataFrame:
+    """Chart documents from JSON lines or from objects that map a ticker to its rows."""
+    if not is_keyed(spark, path):
+        return read_chart_json(spark, path)
+    return read_keyed(spark, path, CHART_DOCUMENT_SCHEMA["rows"].dataType).withColumnRenamed("value", "rows")
 
 
 def _load(what: str, path: str, reader):
