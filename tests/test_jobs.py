@@ -113,7 +113,7 @@ def test_daily_run_zones_reload_and_reports(spark, tmp_root):
     with pytest.raises(ValueError, match="top_anomalies"):
         rep.named_report("no_such_report", spark.table("processed"), view)
     for key in rep.REPORTS:
-        assert rep.named_report(key, spark.table("processed"), view).count() >= 0
+        assert rep.named_report(key, spark.table("processed"), view).count() > 0, key
 
 
 def test_daily_run_fails_without_bars(spark, tmp_root):
