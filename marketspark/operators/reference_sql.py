@@ -298,15 +298,14 @@ FROM trends t JOIN counted c USING (ticker)"""
 # Hourly bars from trades, in the daily bar layout with bar_start as the day column.
 _HOURLY_BARS_CTE = """
 valid_trades AS (
-    SELECT DISTINCT ON (trade_id) ticker, trade_id, ts, price, size
+    SELECT DISTINCT ticker, trade_id, ts, price, size
     FROM trades
     WHERE price IS NOT NULL AND price > 0 AND size IS NOT NULL
-    ORDER BY trade_id, ts, ticker, price, size
 ),
 bars AS (
     SELECT ticker, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS date,
-           arg_min(price, (ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
-           arg_max(price, (ts, trade_id)) AS close, sum(size)::BIGINT AS volume,
+           arg_min(price, (ts, trade_id, price)) AS open, max(price) AS high, min(price) AS low,
+           arg_max(price, (ts, trade_id, price)) AS close, sum(size)::BIGINT AS volume,
            NULL::DOUBLE AS dividends, NULL::DOUBLE AS stock_splits, NULL::DOUBLE AS capital_gains
     FROM valid_trades GROUP BY ALL
 )"""

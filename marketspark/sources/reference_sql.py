@@ -56,17 +56,16 @@ WHERE date > (as_of - INTERVAL 12 MONTH)::DATE AND date <= as_of"""
 
 RESAMPLE_BARS_SQL = """
 WITH valid AS (
-    SELECT DISTINCT ON (trade_id) ticker, trade_id, ts, price, size
+    SELECT DISTINCT ticker, trade_id, ts, price, size
     FROM trades
     WHERE price IS NOT NULL AND price > 0 AND size IS NOT NULL
-    ORDER BY trade_id, ts, ticker, price, size
 ),
 keyed AS (
     SELECT *, to_timestamp(floor(epoch_us(ts) / 86400000000) * 86400) AS bar_start FROM valid
 )
 SELECT ticker, bar_start,
-       arg_min(price, (ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
-       arg_max(price, (ts, trade_id)) AS close, sum(size)::BIGINT AS volume,
+       arg_min(price, (ts, trade_id, price)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, trade_id, price)) AS close, sum(size)::BIGINT AS volume,
        count(*)::BIGINT AS trades
 FROM keyed
 GROUP BY ticker, bar_start"""
@@ -230,11 +229,9 @@ WITH delivered AS (
     FROM trades GROUP BY ALL
 ),
 firsts AS (
-    SELECT trade_id, arg_min(ticker, (received_at, ts, ticker)) AS ticker,
-           arg_min(ts, (received_at, ts, ticker)) AS ts,
-           min(received_at) AS received_at, count(*) AS copies
+    SELECT ticker, ts, min(received_at) AS received_at, count(*) AS copies
     FROM trades WHERE price IS NOT NULL AND price > 0 AND size IS NOT NULL
-    GROUP BY trade_id
+    GROUP BY trade_id, ticker, ts, price, size
 ),
 judged AS (
     SELECT ticker, CAST(to_timestamp(floor(epoch_us(ts) / 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,

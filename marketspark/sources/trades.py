@@ -2,8 +2,8 @@
 
 Trades are the largest table, and one benchmark fund holds about a tenth of
 them. Bars are therefore built in two aggregation levels: first one row per
-trade id, which removes replayed deliveries and spreads the hot fund evenly
-over partitions by trade id; then per (ticker, bucket), where a partial
+trade, which removes replayed deliveries and spreads the hot fund evenly
+over partitions; then per (ticker, bucket), where a partial
 aggregate on the map side shrinks each partition to at most one row per bar
 before the second, small exchange.
 
@@ -27,6 +27,9 @@ INTERVAL_MICROS = {
 }
 DEFAULT_INTERVAL = "1d"
 
+# What makes a trade: deliveries equal in all of these are one trade, others are not.
+TRADE_KEY = ["trade_id", "ticker", "ts", "price", "size"]
+
 
 def interval_micros(interval: str) -> int:
     if interval not in INTERVAL_MICROS:
@@ -55,23 +58,19 @@ def valid_trades(trades: DataFrame) -> DataFrame:
 
 
 def distinct_trades(trades: DataFrame, interval: str) -> DataFrame:
-    """One row per trade id among valid trades, with its ``bar_start``.
+    """Every valid trade once, however often it was delivered, with its ``bar_start``.
 
-    Rows sharing a trade id count once. When their fields disagree, the row
-    with the smallest (ts, ticker, price, size) stands for the trade, so the
-    choice never depends on arrival time or input order.
+    Rows that share a trade id but differ in ticker, time, price or size are different trades.
     """
-    one = valid_trades(trades).groupBy("trade_id").agg(
-        F.min(F.struct("ts", "ticker", "price", "size")).alias("t"))
-    return one.select("t.ticker", "trade_id", "t.ts", "t.price", "t.size") \
+    return valid_trades(trades).select(*TRADE_KEY).distinct() \
         .withColumn("bar_start", bucket_start("ts", interval))
 
 
 def bars_from_distinct_trades(trades: DataFrame) -> DataFrame:
     """OHLCV per (ticker, bar_start) from already de-duplicated trades.
 
-    Open is the earliest trade (ties: smallest id), close the latest (ties:
-    largest id).
+    Open is the earliest trade (ties: smallest id, then price), close the latest (ties:
+    largest id, then price).
     """
     agg = trades.groupBy("ticker", "bar_start").agg(
         F.min(F.struct("ts", "trade_id", "price")).alias("first"),
@@ -90,7 +89,7 @@ def bars_from_distinct_trades(trades: DataFrame) -> DataFrame:
 def resample_bars(trades: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
     """OHLCV bars at ``interval`` (1m, 5m, 15m, 30m, 1h or 1d) from trades.
 
-    ``trades`` counts distinct trade ids; ``received_at`` and input order do
+    ``trades`` counts distinct trades; ``received_at`` and input order do
     not matter.
     """
     return bars_from_distinct_trades(distinct_trades(trades, interval))
@@ -100,29 +99,24 @@ def trade_quality_report(trades: DataFrame, accept_after_end_hours: int = 1) ->
     """Delivery quality of the trade feed per ticker and UTC day of execution.
 
     ``deliveries`` counts delivered messages, ``invalid`` those without a
-    positive price or a size, ``trades`` the distinct valid trade ids (a trade
-    id belongs to the ticker and day of its earliest delivery), ``replays``
+    positive price or a size, ``trades`` the distinct valid trades, ``replays``
     the extra deliveries of those trades, and ``late_trades`` the trades
     whose earliest delivery arrived more than ``accept_after_end_hours``
     after the end of their hour bar, which the hourly stream drops. Two
-    aggregates (by trade id, then by ticker and day) joined on the key.
+    aggregates (by trade, then by ticker and day) joined on the key.
     """
     day = utc_day("ts")
     valid = (F.col("price").isNotNull() & (F.col("price") > 0) & F.col("size").isNotNull())
     delivered = trades.groupBy("ticker", day.alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("deliveries"),
         F.count_if(~F.coalesce(valid, F.lit(False))).cast("bigint").alias("invalid"))
-    deadline_us = (F.unix_micros("t.ts") - F.pmod(F.unix_micros("t.ts"),
-                                                  F.lit(INTERVAL_MICROS["1h"]))
+    deadline_us = (F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(INTERVAL_MICROS["1h"]))
                    + F.lit(INTERVAL_MICROS["1h"] * (1 + accept_after_end_hours)))
-    first = valid_trades(trades).groupBy("trade_id").agg(
-        F.min(F.struct("received_at", "ts", "ticker")).alias("t"),
-        F.count(F.lit(1)).alias("copies"))
+    first = valid_trades(trades).groupBy(*TRADE_KEY).agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
     per_trade = first.select(
-        F.col("t.ticker").alias("ticker"),
-        utc_day("t.ts").alias("day"),
-        "copies",
-        (F.unix_micros("t.received_at") > deadline_us).alias("late"))
+        "ticker", utc_day("ts").alias("day"), "copies",
+        (F.unix_micros("received_at") > deadline_us).alias("late"))
     judged = per_trade.groupBy("ticker", "day").agg(
         F.count(F.lit(1)).cast("bigint").alias("trades"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("replays"),

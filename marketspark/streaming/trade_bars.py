@@ -3,7 +3,7 @@
 A trade counts when its first delivery arrives within an hour of its bar's
 end. Every micro-batch adds the first deliveries it saw to a log; the bars are
 computed from the log. The first of the first deliveries is the same however
-the stream was cut into batches, no trade id is ever forgotten, and a trade
+the stream was cut into batches, no trade is ever forgotten, and a trade
 with a time far in the future changes nothing but its own bar.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.schemas import TRADE_SCHEMA
-from marketspark.sources.trades import bucket_start, resample_bars, valid_trades
+from marketspark.sources.trades import TRADE_KEY, bucket_start, resample_bars, valid_trades
 
 INTERVAL = "1h"
 ACCEPT_AFTER_END = "1 hour"
@@ -23,22 +23,20 @@ _BAR_SECONDS = 3600
 
 
 def with_deadline(trades: DataFrame) -> DataFrame:
-    """Valid trades with their hour ``bar_start`` and ``deadline``."""
-    keyed = valid_trades(trades).withColumn("bar_start", bucket_start("ts", INTERVAL))
+    """Trades with their hour ``bar_start`` and ``deadline``."""
+    keyed = trades.withColumn("bar_start", bucket_start("ts", INTERVAL))
     return keyed.withColumn("deadline", F.col("bar_start") + F.expr(
         f"INTERVAL {_BAR_SECONDS} SECONDS") + F.expr(f"INTERVAL {ACCEPT_AFTER_END}"))
 
 
 def first_deliveries(trades: DataFrame) -> DataFrame:
-    """Per trade id the earliest valid delivery (ties: smallest ts, ticker, price, size)."""
-    first = with_deadline(trades).groupBy("trade_id").agg(F.min(F.struct(
-        "received_at", "ts", "ticker", "price", "size", "bar_start", "deadline")).alias("t"))
-    return first.select("trade_id", "t.*")
+    """Each valid trade once, with the time of its earliest delivery."""
+    return valid_trades(trades).groupBy(*TRADE_KEY).agg(F.min("received_at").alias("received_at"))
 
 
 def counted_trades(trades: DataFrame) -> DataFrame:
     """The trades that count: those whose first delivery meets its deadline."""
-    return first_deliveries(trades).where(F.col("received_at") <= F.col("deadline"))
+    return with_deadline(first_deliveries(trades)).where(F.col("received_at") <= F.col("deadline"))
 
 
 def hourly_bars(trades: DataFrame) -> DataFrame:

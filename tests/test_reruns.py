@@ -69,14 +69,14 @@ def test_bars_do_not_depend_on_batches(spark, tmp_root, files_per_batch):
     deliveries = [(i, "AAAA", day + i * dt.timedelta(hours=7), 10.0 + i, 5, day + i * dt.timedelta(hours=7, seconds=1)) for i in range(20)]
     deliveries += [(3, "AAAA", day + 21 * hour, 13.0, 5, day + 90 * hour),         # late replay of a counted trade
                    (50, "AAAA", day + 400 * hour, 99.0, 5, day),                   # far in the future
-                   (4, "BBBB", day + 300 * hour, 7.0, 1, day + 300 * hour)]        # reused id
+                   (4, "BBBB", day + 300 * hour, 7.0, 1, day + 300 * hour)]        # another trade under a used id
     trades = spark.createDataFrame(deliveries, TRADE_SCHEMA)
     landing = os.path.join(tmp_root, "landing")
     for part in (deliveries[20:], deliveries[:7], deliveries[7:20]):
         spark.createDataFrame(part, TRADE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
     got = streaming_trade_bars(spark, landing, os.path.join(tmp_root, "out"), files_per_batch)
     assert sorted(got.collect()) == sorted(hourly_bars(trades).collect())
-    assert got.agg(F.sum("trades")).first()[0] == 21
+    assert got.agg(F.sum("trades")).first()[0] == 22
 
 
 @pytest.mark.parametrize("rows", [25, 47, 253])

@@ -141,6 +141,11 @@ def test_resample_intervals(spark):
     assert (h["open"], h["close"], h["high"], h["low"], h["volume"], h["trades"]) == \
         (10.0, 9.0, 11.0, 9.0, 8, 3)
     assert len(resample_bars(trades, "15m").collect()) == 2
+    # The same id at another price and size is another trade.
+    reused = trades.where("trade_id = 1").selectExpr(
+        "trade_id", "ticker", "ts", "price + 2 as price", "size + 1 as size", "received_at")
+    h = resample_bars(trades.unionByName(reused), "1h").collect()[0]
+    assert (h["open"], h["high"], h["volume"], h["trades"]) == (10.0, 12.0, 14, 4)
     with pytest.raises(ValueError):
         resample_bars(trades, "2h")
 
