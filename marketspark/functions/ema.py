@@ -29,6 +29,28 @@ def ema(values: Sequence[float], span: int) -> np.ndarray:
     return out
 
 
+def restarted_macd_diff(close: np.ndarray, starts: np.ndarray, fast: int = 12, slow: int = 26,
+                        signal: int = 9) -> np.ndarray:
+    """``macd_diff`` of every row when the means are seeded at that row's own ``starts`` row.
+
+    All rows advance together, one row per step, through the recurrence of ``ema``.
+    """
+    def step(mean: np.ndarray, x: np.ndarray, span: int) -> np.ndarray:
+        alpha = 2.0 / (span + 1.0)
+        return (1.0 - alpha) * mean + alpha * x
+
+    rows = np.arange(close.size)
+    quick = close[starts].astype(np.float64)
+    calm, smooth = quick.copy(), np.zeros(close.size)
+    for ahead in range(1, int((rows - starts).max(initial=0)) + 1):
+        live = np.flatnonzero(starts + ahead <= rows)
+        x = close[starts[live] + ahead]
+        quick[live] = step(quick[live], x, fast)
+        calm[live] = step(calm[live], x, slow)
+        smooth[live] = step(smooth[live], quick[live] - calm[live], signal)
+    return quick - calm - smooth
+
+
 def macd_columns(close: Sequence[float], fast: int = 12, slow: int = 26,
                  signal: int = 9) -> dict[str, np.ndarray]:
     """EMAs of close, the MACD line, its signal line and their difference."""

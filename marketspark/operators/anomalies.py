@@ -264,3 +264,51 @@ def detect_anomalies(features: DataFrame, keys: Sequence[str] = KEYS, order: str
                              contamination)
     return classify_anomalies(flagged).select(
         *out_cols, "anomaly_score", "is_anomaly", "anomaly_type")
+
+
+def _walk_forward(rows: pd.DataFrame, months: int, contamination: float, n_trees: int, max_samples: int,
+                  seed: int) -> pd.DataFrame:
+    """One ticker's rows, in date order, scored month by month by forests of the months before."""
+    month = rows["date"].to_numpy(dtype="datetime64[M]")
+    x = _matrix(rows, ANOMALY_FEATURES)
+    scored = []
+    for current in np.unique(month):
+        past = x[(month >= current - months) & (month < current)]
+        if not len(past):
+            continue
+        centred = past - past[0]  # a constant feature has a deviation of exactly 0
+        sd = centred.std(axis=0)
+        sd[sd == 0] = 1.0
+        mean = past[0] + centred.mean(axis=0)
+        train = (past - mean) / sd
+        forest = grow_forest(train, n_trees, max_samples, seed)
+        threshold = interpolated_quantile(raw_scores(forest, train), 1.0 - contamination)
+        out = rows[month == current].copy()
+        out["train_rows"] = len(past)
+        out["anomaly_score"] = raw_scores(forest, (x[month == current] - mean) / sd) - threshold
+        scored.append(out)
+    return pd.concat(scored) if scored else rows.iloc[:0].assign(train_rows=0, anomaly_score=0.0)
+
+
+def walk_forward_anomalies(features: DataFrame, months: int = 12, contamination: float = CONTAMINATION,
+                           n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
+                           seed: int = SEED) -> DataFrame:
+    """Labels each month's days by a forest grown on the ticker's ``months`` calendar months before it.
+
+    Scaling and the flag threshold also come from those months alone, so no
+    day is judged with knowledge of later ones and any share of a month may be
+    flagged. Months without an earlier row are left out. One grouped-map task
+    per ticker holds its series once instead of a copy per month it trains.
+    """
+    rows = by_series(features.select("ticker", "date", *ANOMALY_FEATURES), KEYS)
+    schema = T.StructType(rows.schema.fields + [
+        T.StructField("train_rows", T.LongType()), T.StructField("anomaly_score", T.DoubleType())])
+
+    def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _walk_forward(pdf.sort_values("date", ignore_index=True), months, contamination, n_trees,
+                             max_samples, seed)[schema.names]
+
+    scored = rows.groupBy("ticker").applyInPandas(per_ticker, schema) \
+        .withColumn("is_anomaly", F.col("anomaly_score") > 0)
+    return classify_anomalies(scored).select(
+        "ticker", "date", "train_rows", "anomaly_score", "is_anomaly", "anomaly_type")

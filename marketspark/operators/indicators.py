@@ -13,9 +13,11 @@ a year), so no single window partition grows with the data volume.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,14 +156,12 @@ def ema(df: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFr
     return macd(df, keys, order, keep=("ema_12", "ema_26"))
 
 
-def add_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
-    """All eleven indicators on the untrimmed series.
+def fixed_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
+    """The nine indicators that look back over a fixed number of rows (at most 50).
 
     The same formulas as the single-indicator functions above, grouped into
-    four layers by what each value depends on, so Spark plans one window
-    operator per layer and order instead of one per indicator. The window
-    layers run first and the exponential means' grouped map last, so all of
-    them share the single exchange on ``keys`` below them.
+    layers by what each value depends on, so Spark plans one window operator
+    per layer instead of one per indicator.
     """
     w = series_window(keys, order)
     close, volume = F.col("close"), F.col("volume")
@@ -194,12 +194,22 @@ def add_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORD
     )
     rsi_value = F.lit(100.0) - safe_div(
         F.lit(100.0), F.lit(1.0) + safe_div(F.col("_g14"), F.col("_l14") + F.lit(EPSILON)))
-    momentum_value = (F.lit(0.4) * percentile_rank_of("ret_5d", keys)
-                      + F.lit(0.4) * percentile_rank_of("ret_20d", keys)
-                      + F.lit(0.2) * (F.lit(1.0) - percentile_rank_of("vol_10d", keys)))
-    layer4 = layer3.select("*", rsi_value.alias("rsi"), momentum_value.alias("momentum"))
-    temps = [c for c in layer4.columns if c.startswith("_")]
-    return macd(layer4.drop(*temps), keys, order, keep=("macd_diff",))
+    layer4 = layer3.select("*", rsi_value.alias("rsi"))
+    return layer4.drop(*[c for c in layer4.columns if c.startswith("_")])
+
+
+def add_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
+    """All eleven indicators on the untrimmed series.
+
+    The windows run first and the exponential means' grouped map last, so all
+    of them share the single exchange on ``keys`` below them.
+    """
+    return macd(momentum(fixed_indicators(bars, keys, order), keys), keys, order, keep=("macd_diff",))
+
+
+def complete_row(indicators: Sequence[str] = tuple(INDICATOR_COLUMNS)) -> Column:
+    """Whether prices, volume and ``indicators`` are all known; other columns do not matter."""
+    return reduce(and_, [F.col(c).isNotNull() for c in ("open", "high", "low", "close", "volume", *indicators)])
 
 
 def engineer_features(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
@@ -215,8 +225,4 @@ def engineer_features(bars: DataFrame, keys: Sequence[str] = KEYS, order: str =
     extra = [c for c in passthrough if c not in keys and c != order and c not in bar_cols]
     base = by_series(bars.select(*keys, order, *bar_cols, *extra), keys)
     df = add_indicators(base, keys, order)
-    required = ["open", "high", "low", "close", "volume"] + INDICATOR_COLUMNS
-    complete = F.lit(True)
-    for c in required:
-        complete = complete & F.col(c).isNotNull()
-    return df.where(complete).select(*keys, order, *bar_cols, *extra, *INDICATOR_COLUMNS)
+    return df.where(complete_row()).select(*keys, order, *bar_cols, *extra, *INDICATOR_COLUMNS)

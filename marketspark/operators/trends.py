@@ -108,8 +108,12 @@ def signal_expr() -> Column:
 def trend_facts(features: DataFrame, keys: Sequence[str] = KEYS,
                 order: str = ORDER, extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Unrounded trend record per series, with each bullish test as a column."""
-    agg = trend_aggregates(features, keys, order, extra_aggs)
-    df = agg.withColumn("annual_slope_pct", annualized_slope_expr()) \
+    return judged_trends(trend_aggregates(features, keys, order, extra_aggs))
+
+
+def judged_trends(measured: DataFrame) -> DataFrame:
+    """Adds annual slope, regime, the bullish tests, their count and the signal to measured trends."""
+    df = measured.withColumn("annual_slope_pct", annualized_slope_expr()) \
         .withColumn("regime", regime_expr())
     df = df.withColumns(factor_exprs())
     count = sum((F.col(c).cast("bigint") for c in FACTOR_NAMES[1:]),

@@ -8,6 +8,8 @@ the range covers the last 252 rows. There is no lookback cut.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,16 @@ from marketspark.operators.indicators import engineer_features
 from marketspark.operators.summaries import chart_window
 from marketspark.operators.trends import rounded_trend_columns, trend_facts
 from marketspark.schemas import TREND_COLUMNS
-from marketspark.sources.trades import resample_bars
+from marketspark.sources.trades import INTERVAL_MICROS, bars_at_intervals, resample_bars
 
 ORDER = "bar_start"
+KEYS = ("ticker",)
 
 
-def intraday_bars(trades: DataFrame, interval: str = "1h") -> DataFrame:
-    """Bars of ``interval`` in the daily bar layout; dividends and splits are NULL."""
-    bars = resample_bars(trades, interval)
+def as_series(bars: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Trade bars in the daily bar layout; dividends and splits are NULL."""
     return bars.select(
-        "ticker", "bar_start", "open", "high", "low", "close", "volume",
+        *keys, "bar_start", "open", "high", "low", "close", "volume",
         F.lit(None).cast("double").alias("dividends"),
         F.lit(None).cast("double").alias("stock_splits"),
         F.lit(None).cast("double").alias("capital_gains"))
@@ -34,16 +36,30 @@ def intraday_bars(trades: DataFrame, interval: str = "1h") -> DataFrame:
 def hourly_market_run(trades: DataFrame, interval: str = "1h") -> DataFrame:
     """Per ticker with at least 50 bars of ``interval``: trimmed bar count and span, trend
     record fields and the number of flagged bars."""
-    processed = intraday_processed(trades, interval)
+    return intraday_digest(intraday_processed(trades, interval))
+
+
+def intraday_market_run(trades: DataFrame, intervals: Sequence[str] = tuple(INTERVAL_MICROS)) -> DataFrame:
+    """The digest of ``hourly_market_run`` per ticker and interval, for any of the bar intervals.
+
+    All series are analysed together; an unknown interval is an error that names it.
+    """
+    keys = ("ticker", "interval")
+    bars = as_series(bars_at_intervals(trades, list(dict.fromkeys(intervals))), keys)
+    return intraday_digest(detect_anomalies(engineer_features(bars, keys, ORDER), keys, ORDER), keys)
+
+
+def intraday_digest(processed: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Per series: number and span of its analysed bars, trend record fields and flagged bars."""
     flagged = F.coalesce(F.col("is_anomaly"), F.lit(False))
-    facts = trend_facts(processed, order=ORDER, extra_aggs=[
+    facts = trend_facts(processed, keys, ORDER, extra_aggs=[
         F.count_if(flagged).alias("flags"),
         F.min(ORDER).alias("first_bar"),
         F.max(ORDER).alias("last_bar"),
     ])
     by_name = dict(zip(TREND_COLUMNS, rounded_trend_columns()))
     return facts.select(
-        "ticker", F.col("n").cast("bigint").alias("rows"), "first_bar", "last_bar",
+        *keys, F.col("n").cast("bigint").alias("rows"), "first_bar", "last_bar",
         by_name["annual_slope_pct"], by_name["r2"], by_name["regime"], by_name["support"],
         by_name["resistance"], by_name["current_price"], by_name["signal"],
         by_name["bullish_factors"], F.col("flags").cast("bigint").alias("anomaly_total"))
@@ -51,7 +67,8 @@ def hourly_market_run(trades: DataFrame, interval: str = "1h") -> DataFrame:
 
 def intraday_processed(trades: DataFrame, interval: str = "1h") -> DataFrame:
     """Bars of ``interval`` with indicators and anomaly labels, ordered by ``bar_start``."""
-    return detect_anomalies(engineer_features(intraday_bars(trades, interval), order=ORDER), order=ORDER)
+    bars = as_series(resample_bars(trades, interval))
+    return detect_anomalies(engineer_features(bars, order=ORDER), order=ORDER)
 
 
 def hourly_chart_window(trades: DataFrame, n: int = 60, interval: str = "1h") -> DataFrame:

@@ -11,23 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.operators import anomalies as an
+from marketspark.operators import history
 from marketspark.operators import indicators as ind
+from marketspark.operators import market
 from marketspark.operators import reports as rep
 from marketspark.operators import summaries as summ
 from marketspark.operators import trends as tr
 from marketspark.plans.daily import daily_market_run, offline_csv_run, publish_zones
-from marketspark.plans.hourly import hourly_chart_window, hourly_market_run
+from marketspark.plans.hourly import hourly_chart_window, hourly_market_run, intraday_market_run
+from marketspark.plans.periods import multi_period_run
 from marketspark.plans.replay import replay_scheduled_runs
 from marketspark.session import scratch_path
 from marketspark.sinks import writers
 from marketspark.sources.csv_files import scan_bars_csv
 from marketspark.sources.downloads import bar_revision_report, merge_bar_loads, normalize_bars
+from marketspark.sources.gaps import bar_gaps
 from marketspark.sources.quarantine import quarantine_bad_bars
-from marketspark.sources.results import read_results
+from marketspark.sources.results import dashboard_rebuild, read_results
 from marketspark.sources.tables import read_table
 from marketspark.sources.trades import resample_bars, trade_quality_report
 from marketspark.sources import universe as uni
 
+# The fund that every scheduled request names, which tickers are compared with.
+BENCHMARK = "XQZVF"
+
 
 def _downloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bar_downloads")
@@ -107,6 +114,10 @@ def run_bar_revision_report(spark: SparkSession, root: str) -> DataFrame:
     return bar_revision_report(_downloads(spark, root))
 
 
+def run_bar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return bar_gaps(_bars(spark, root))
+
+
 # --- indicators ------------------------------------------------------------
 
 def _indicator(spark: SparkSession, root: str, fn, columns: list[str]) -> DataFrame:
@@ -202,6 +213,10 @@ def run_detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return _processed(spark, root)
 
 
+def run_walk_forward_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return an.walk_forward_anomalies(_features(spark, root))
+
+
 # --- trends ----------------------------------------------------------------
 
 def run_linear_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -236,6 +251,24 @@ def run_analyze_trends(spark: SparkSession, root: str) -> DataFrame:
     return tr.analyze_trends(_features(spark, root))
 
 
+def run_signal_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.signal_history(_bars(spark, root))
+
+
+def run_signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return history.signal_backtest(_bars(spark, root))
+
+
+# --- the whole market ------------------------------------------------------
+
+def run_benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return market.benchmark_comparison(_bars(spark, root), BENCHMARK)
+
+
+def run_market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    return market.market_breadth(_processed(spark, root))
+
+
 # --- summaries and dashboard tables ----------------------------------------
 
 def run_anomaly_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -375,6 +408,17 @@ def run_named_report(spark: SparkSession, root: str, key: str = "top_anomalies")
     return rep.named_report(key, spark.table("processed"), view)
 
 
+def run_dashboard_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "daily")
+    daily_market_run(spark, *_inputs(spark, root), out)
+    paths = writers.zone_paths(out)
+    return dashboard_rebuild(spark, paths["summary"], paths["chart"])
+
+
+def run_multi_period_run(spark: SparkSession, root: str) -> DataFrame:
+    return multi_period_run(*_inputs(spark, root))
+
+
 def run_replay_scheduled_runs(spark: SparkSession, root: str) -> DataFrame:
     return replay_scheduled_runs(read_table(spark, root, "run_requests"), _downloads(spark, root))
 
@@ -383,5 +427,9 @@ def run_hourly_market_run(spark: SparkSession, root: str) -> DataFrame:
     return hourly_market_run(read_table(spark, root, "trades"))
 
 
+def run_intraday_market_run(spark: SparkSession, root: str) -> DataFrame:
+    return intraday_market_run(read_table(spark, root, "trades"))
+
+
 def run_hourly_chart_window(spark: SparkSession, root: str) -> DataFrame:
     return hourly_chart_window(read_table(spark, root, "trades"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketspark.operators.summaries import flat_summary
+from marketspark.functions.columns import round_half_up
+from marketspark.operators.summaries import flat_summary, kpi_snapshot
 from marketspark.schemas import CHART_DOCUMENT_SCHEMA, SUMMARY_SCHEMA
 from marketspark.sinks.writers import read_chart_json, read_processed, read_summary_json
 
@@ -70,3 +71,36 @@ def read_results(spark: SparkSession, processed_path: str, summary_path: str) ->
     processed.createOrReplaceTempView("processed")
     summary.createOrReplaceTempView("summary")
     return flat_summary(summary)
+
+
+def dashboard_rebuild(spark: SparkSession, summary_path: str, chart_path: str) -> DataFrame:
+    """Every ticker's dashboard data from a run's saved summary and chart alone.
+
+    Headline figures, one array per chart line (``anomaly_closes`` only on
+    flagged days) and the recent flagged days, newest first, with their type;
+    a day older than the chart is 'multivariate'. A missing output raises
+    ``MissingOutput`` naming it.
+    """
+    summary = _load("summary", summary_path, lambda: read_summary_any(spark, summary_path))
+    chart = _load("chart", chart_path, lambda: read_chart_any(spark, chart_path))
+    headline = kpi_snapshot(summary).select(
+        "ticker", "signal", "bullish_factors", "current_price", "regime", "annual_slope_pct", "rsi", "rsi_zone")
+    flagged = summary.select("ticker", F.reverse(F.array_sort(
+        F.coalesce("anomalies.recent_anomaly_dates", F.array().cast("array<date>")))).alias("flagged"))
+    # Rows are structs that start with their date, so they sort by it.
+    rows = chart.select("ticker", F.array_sort("rows").alias("rows"))
+    joined = headline.join(flagged, "ticker").join(rows, "ticker", "left").withColumn(
+        "rows", F.coalesce("rows", F.array().cast(CHART_DOCUMENT_SCHEMA["rows"].dataType)))
+
+    def event(day):
+        own = F.filter("rows", lambda r: r["date"] == day)
+        return F.struct(day.alias("date"), F.coalesce(
+            F.get(own, F.lit(0))["type"], F.lit("multivariate")).alias("type"))
+
+    return joined.select(
+        *headline.columns,
+        F.col("rows.date").alias("dates"), F.col("rows.close").alias("closes"),
+        F.transform("rows", lambda r: F.when(r["anomaly"], r["close"])).alias("anomaly_closes"),
+        F.col("rows.rsi").alias("rsis"),
+        F.transform("rows", lambda r: round_half_up(r["vol10d"] * F.lit(100.0), 3)).alias("vol_pcts"),
+        F.transform("flagged", event).alias("events"))

@@ -13,6 +13,8 @@ buckets whatever the session time zone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +97,21 @@ def resample_bars(trades: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFr
     return bars_from_distinct_trades(distinct_trades(trades, interval))
 
 
+def bars_at_intervals(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
+    """The bars of ``resample_bars`` at each interval, told apart by an ``interval`` column.
+
+    Trades are read once, for the shortest interval. Every interval divides
+    the longer ones, so the other bars are merged from those.
+    """
+    shortest = resample_bars(trades, min(intervals, key=interval_micros))
+    starts = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("interval"), bucket_start("bar_start", i).alias("start")) for i in intervals]))
+    return shortest.select("*", starts.alias("to")).groupBy("ticker", "to.interval", "to.start").agg(
+        F.min_by("open", "bar_start").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "bar_start").alias("close"), F.sum("volume").alias("volume"),
+        F.sum("trades").alias("trades")).withColumnRenamed("start", "bar_start")
+
+
 def trade_quality_report(trades: DataFrame, accept_after_end_hours: int = 1) -> DataFrame:
     """Delivery quality of the trade feed per ticker and UTC day of execution.
 
