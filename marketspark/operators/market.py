@@ -32,11 +32,11 @@ def benchmark_comparison(bars: DataFrame, benchmark: str, period: str | None = D
     def growth(close: str) -> Column:
         return safe_div(F.max_by(close, "date"), F.min_by(close, "date")) - F.lit(1.0)
 
-    varies = (F.var_pop("ret_1d") > 0) & (F.var_pop("market_ret") > 0)
+    shared = F.covar_pop("ret_1d", "market_ret")
     return both.groupBy("ticker").agg(
         F.count(F.lit(1)).cast("bigint").alias("days"),
-        safe_div(F.covar_pop("ret_1d", "market_ret"), F.var_pop("market_ret")).alias("beta"),
-        F.when(varies, F.corr("ret_1d", "market_ret")).alias("correlation"),
+        safe_div(shared, F.var_pop("market_ret")).alias("beta"),
+        safe_div(shared, F.stddev_pop("ret_1d") * F.stddev_pop("market_ret")).alias("correlation"),
         (growth("close") - growth("market_close")).alias("excess_return"))
 
 

@@ -318,3 +318,20 @@ SELECT t.ticker, n::BIGINT AS rows, c.first_bar, c.last_bar, t.annual_slope_pct,
        t.support, t.resistance, t.current_price, t.signal, t.bullish_factors,
        {_FLAGS} AS anomaly_total
 FROM trends t JOIN counted c USING (ticker)"""
+
+
+# Tickers against the benchmark fund over its last year.
+BENCHMARK_COMPARISON_SQL = f"""WITH {NORMALIZED_BARS_CTE},
+moves AS (SELECT ticker, date, close, close / nullif(lag(close) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS ret
+          FROM bars),
+fund AS (SELECT * FROM moves WHERE ticker = 'XQZVF'),
+kept AS (
+    SELECT m.ticker, m.date, m.close, m.ret, f.close AS fund_close, f.ret AS fund_ret
+    FROM moves m JOIN fund f USING (date)
+    WHERE m.ticker <> 'XQZVF' AND m.ret IS NOT NULL AND f.ret IS NOT NULL
+      AND date > ((SELECT max(date) FROM fund) - INTERVAL 12 MONTH)::DATE
+)
+SELECT ticker, count(*)::BIGINT AS days, regr_slope(ret, fund_ret) AS beta, corr(ret, fund_ret) AS correlation,
+       arg_max(close, date) / nullif(arg_min(close, date), 0)
+       - arg_max(fund_close, date) / nullif(arg_min(fund_close, date), 0) AS excess_return
+FROM kept GROUP BY ticker"""

@@ -243,3 +243,20 @@ judged AS (
 SELECT d.ticker, d.day, d.deliveries, d.invalid, coalesce(j.trades, 0)::BIGINT AS trades,
        coalesce(j.replays, 0)::BIGINT AS replays, coalesce(j.late_trades, 0)::BIGINT AS late_trades
 FROM delivered d LEFT JOIN judged j USING (ticker, day)"""
+
+
+BAR_GAPS_SQL = f"""WITH {NORMALIZED_BARS_CTE},
+listed AS (SELECT ticker, date, regexp_extract(ticker, '[.][^.]*$') AS exchange FROM bars),
+days AS (SELECT exchange, date, row_number() OVER (PARTITION BY exchange ORDER BY date) AS day
+         FROM (SELECT DISTINCT exchange, date FROM listed)),
+spans AS (SELECT ticker, exchange, min(date) AS first, max(date) AS last FROM listed GROUP BY ALL),
+missed AS (
+    SELECT s.ticker, d.date, d.day - row_number() OVER (PARTITION BY s.ticker ORDER BY d.date) AS stretch
+    FROM spans s JOIN days d ON d.exchange = s.exchange AND d.date BETWEEN s.first AND s.last
+    WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.ticker = s.ticker AND b.date = d.date)
+),
+stretches AS (SELECT ticker, min(date) AS missing_from, max(date) AS missing_to, count(*)::BIGINT AS days
+              FROM missed GROUP BY ticker, stretch)
+SELECT *, (SELECT max(date) FROM bars b WHERE b.ticker = s.ticker AND b.date < missing_from) AS bar_before,
+       (SELECT min(date) FROM bars b WHERE b.ticker = s.ticker AND b.date > missing_to) AS bar_after
+FROM stretches s"""

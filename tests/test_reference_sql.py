@@ -22,6 +22,8 @@ CASES = {
     "ingest_report": (S.INGEST_REPORT_SQL, ["ticker"]),
     "merge_bar_loads": (S.MERGE_BAR_LOADS_SQL, ["ticker", "date"]),
     "bar_revision_report": (S.BAR_REVISION_REPORT_SQL, ["ticker", "date"]),
+    "bar_gaps": (S.BAR_GAPS_SQL, ["ticker", "missing_from"]),
+    "benchmark_comparison": (O.BENCHMARK_COMPARISON_SQL, ["ticker"]),
     "returns": (O.RETURNS_SQL, ["ticker", "date"]),
     "rolling_volatility": (O.ROLLING_VOLATILITY_SQL, ["ticker", "date"]),
     "volume_zscore": (O.VOLUME_ZSCORE_SQL, ["ticker", "date"]),
