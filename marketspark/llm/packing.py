@@ -48,7 +48,8 @@ class WordEncoder:
         """Ids of one word; closing commas and full stops after a letter are tokens of their own."""
         if word not in self.known:
             plain = word.lower() if word.isascii() else word
-            if plain[-1:] in (",", ".") and plain[-2:-1].isalpha():
+            # Lower-casing may end a letter in a combining mark, which joins the punctuation.
+            if plain[-1:] in (",", ".") and plain.lower()[-2:-1].isalpha():
                 ids = self.word(plain[:-1]) + self.word(plain[-1])
             elif plain.isascii() and plain.isalpha():
                 ids = np.array([token.id for token in self.tokenizer.model.tokenize(plain)], self.kind).tobytes()

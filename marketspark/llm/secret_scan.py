@@ -29,10 +29,15 @@ SENSITIVE = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "secret": 3, "credential": 3, "credentials": 3,
     "token": 2, "auth": 1, "bearer": 2, "private": 1, "signing": 1, "encryption": 1, "access": 1, "api": 1, "key": 1,
 }
+# Names start where a run of their characters does, and repeats are possessive:
+# a long run without an assignment is then read once.
 ASSIGNMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]*)["']?[ \t]*(?:=>|:=|[=:])[ \t]*"""
+    r"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)["']?[ \t]*(?:=>|:=|[=:])[ \t]*"""
     r"""(?P<value>(?:"[^"\n]*"|'[^'\n]*'|[^\s"',;()+]+)(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[A-Za-z_][A-Za-z0-9_.]*))*)""")
 OPERAND = re.compile(r""""([^"\n]*)"|'([^'\n]*)'|([^\s"'+]+)""")
+#: Names stand for what was assigned to them up to this length, far beyond any key;
+#: text that appends to itself over and over would grow without end.
+LONGEST_LITERAL = 20_000
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 Span = tuple[int, int]
@@ -51,7 +56,7 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[Span]]]:
         for part in OPERAND.finditer(found["value"]):
             group = part.lastindex or 3
             value = part[group]
-            if group == 3 and value in known:
+            if group == 3 and value in known and len(literal) + len(known[value][0]) <= LONGEST_LITERAL:
                 literal, spans = literal + known[value][0], spans + known[value][1]
             else:
                 begin = found.start("value") + part.start(group)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from marketspark.llm.license_scan import license_statements
-from marketspark.llm.packing import pack_documents, tokenizer_path
+from marketspark.llm.packing import WordEncoder, pack_documents, tokenizer_path
 from marketspark.llm.personal_data import personal_data
 from marketspark.llm.secret_scan import assignments, scan_secrets, secrets
 from marketspark.llm.warc_archive import capture_index, merge_runs, write_archives
@@ -64,6 +67,8 @@ def test_secrets(spark, docs, no_docs):
     assert {text[a:b] for kind, a, b in spans if kind == "named"} == {"k3yPart8", "tail9zz"}
     assert next(literal for name, literal, _ in assignments(text) if name == "db_password") == "k3yPart8tail9zz"
     assert [s[0] for s in scan_secrets("AKIA" + "A" * 11 + " AKIA" + "B" * 12 + " " + "0f" * 16 + " " + "0f" * 15)] == ["access", "hex"]
+    for long in ("a" * 200_000, "a1" * 100_000, "a." * 100_000, "x = 'yy'\n" + "x = x + x\n" * 200):  # read once, not again from every place
+        assert scan_secrets(long + " : 2token = 'k3yPart8'")[-1][0] == "assign"
     assert secrets(docs).count() == docs.count() and secrets(no_docs).count() == 0
 
 
@@ -105,6 +110,18 @@ def test_loser_tree_merges(runs):
     assert list(merge_runs(parts)) == sorted((e for part in parts for e in part), key=key)
 
 
+def test_word_ids_are_the_tokenizer_s(odd_texts):
+    path = tokenizer_path()
+    tokenizer = Tokenizer.from_file(path)
+    encoder = WordEncoder(tokenizer.to_str(), 1, {})
+    rng = random.Random(4)
+    parts = [*"abAB .,;'-_12\t\n\r\x0b\x00", " ", "é", "e\u0301", "İ", "ß", "Σ", "漢", "😀", "\xa0", "\u200b", "½", "don't", "U.S."]
+    mixed = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000)]
+    for text in [t or "" for t in odd_texts] + mixed:
+        ids = np.frombuffer(encoder.encode(text), encoder.kind).tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], text[:80]
+
+
 def test_packing_is_whole_and_gapless(docs, no_docs):
     rows = pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), tokenizer_path(),
                           sequence_tokens=64, block_tokens=4096).collect()
