@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from marketspark.llm.text import stored, whole_text
 from marketspark.sources.tables import read_table
 
-#: Word positions each mask looks at; the others may hold any word. Both skip
-#: two residues modulo five, so one replaced word in five can't hide a passage.
-MASKS = ((0, 1, 3, 5, 6, 8), (0, 2, 3, 5, 7, 8))
-SPAN = 9
+#: Word positions each mask looks at; the others may hold any word. Wherever one
+#: word of 9, two of 10, three of 15 or four of 20 are replaced, one mask fits
+#: somewhere between them, so no passage with four fifths of its words is missed.
+MASKS = ((0, 1, 3, 4, 5), (0, 1, 3, 6, 7), (0, 1, 4, 6, 8))
+SHORTEST_ITEM = 9
 
 
 def word_hashes(text: Column) -> Column:
@@ -21,9 +22,11 @@ def word_hashes(text: Column) -> Column:
 
 
 def with_seeds(rows: DataFrame) -> DataFrame:
-    """One row per mask and place where it fits into ``words``: ``at`` and ``seed``."""
-    places = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
-    seeds = F.array(*(F.xxhash64(F.lit(i), *(F.get("words", F.col("at") + offset) for offset in mask))
+    """One row per place in ``words`` and mask: ``at`` and ``seed``, null where the mask reaches past the end."""
+    shortest = min(mask[-1] for mask in MASKS) + 1
+    places = F.when(F.size("words") >= shortest, F.sequence(F.lit(0), F.size("words") - shortest))
+    seeds = F.array(*(F.when(F.col("at") + mask[-1] < F.size("words"),
+                             F.xxhash64(F.lit(i), *(F.get("words", F.col("at") + offset) for offset in mask)))
                       for i, mask in enumerate(MASKS)))
     return rows.withColumn("at", F.explode(places)).withColumn("seed", F.explode(seeds))
 
@@ -31,36 +34,52 @@ def with_seeds(rows: DataFrame) -> DataFrame:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, least_share: float = 0.8,
                     broadcast_rows: int = 1_000_000) -> DataFrame:
     """Pairs ``doc_id, item_id`` of a document and a benchmark item it leaks, with
-    ``first_word`` (where the first matching passage starts, words from 0) and
-    ``best_share`` (the largest share of words that agree).
+    ``first_word`` (the first word that agrees in the first matching passage, words
+    from 0) and ``best_share`` (the largest share of words that agree).
 
     An item leaks when ``window`` consecutive words of it, or all words of a
     shorter item, stand in the document with at least ``least_share`` of them
-    unchanged and in place. Items under nine words are too short to tell from
-    chance and never match; null texts are empty.
-
-    Spaced seeds find the places: each mask hashes six of nine consecutive
-    words, and equal hashes of a document and an item lead to a comparison of
-    the words around them. The item side is broadcast while it has at most
-    ``broadcast_rows`` seeds (under 300 MB); a larger one is joined by a
-    shuffle.
+    unchanged and in place. Words cut off where the document starts or ends
+    count as replaced. Items under nine words are too short to tell from chance
+    and never match; null texts are empty.
+
+    Spaced seeds find the places: each mask hashes five of up to nine
+    consecutive words, and equal hashes of a document and an item lead to a
+    comparison of every window around them. The masks miss nothing with the
+    default ``window`` and ``least_share``; a lower share may need more of them.
+    The item side is broadcast while it has at most ``broadcast_rows`` seeds
+    (under 300 MB); a larger one is joined by a shuffle.
     """
-    items = with_seeds(benchmark.select("item_id", word_hashes(whole_text()).alias("words")))
-    start = F.greatest(F.lit(0), F.least(F.expr("at div 5 * 5").cast("int"), F.size("words") - window))
-    items = items.select("seed", "item_id", (F.col("at") - start).alias("lead"),
-                         F.slice("words", start + 1, window).alias("passage")).distinct()
-    if items.count() <= broadcast_rows:
-        items = F.broadcast(items)
+    items = with_seeds(benchmark.select("item_id", word_hashes(whole_text()).alias("words"))
+                       .where(F.size("words") >= SHORTEST_ITEM)).where("seed is not null")
+    # Passages overlap, so that each holds all windows around the seeds in its middle.
+    start = F.greatest(F.lit(0), (F.floor(F.col("at") / window).cast("int") - 1) * window)
+    items = items.select("seed", "item_id", start.alias("start"), (F.col("at") - start).alias("lead"),
+                         F.slice("words", start + 1, 3 * window).alias("passage"))
+    items = items.withColumn("passage_id", F.xxhash64("item_id", "start", "passage"))
+    seeds = items.select("seed", "passage_id", "lead").distinct()
+    passages = items.select("passage_id", "item_id", "passage").distinct()
+    if seeds.count() <= broadcast_rows:
+        seeds, passages = F.broadcast(seeds), F.broadcast(passages)
     begin = F.col("at") - F.col("lead")
     # Stored, so that the comparison below runs on hits alone and never in the join over all places.
-    hits = stored(with_seeds(docs.select("doc_id", word_hashes(whole_text()).alias("words"))).join(items, "seed")
-                  .where(begin >= 0)
-                  .select("doc_id", "item_id", begin.alias("first_word"), "passage",
-                          F.slice("words", begin + 1, F.size("passage")).alias("found")).distinct())
-    same = F.size(F.filter(F.zip_with("found", "passage", lambda a, b: a == b), lambda equal: equal))
-    return (hits.withColumn("share", same / F.size("passage")).where(F.col("share") >= least_share)
+    hits = stored(with_seeds(docs.select("doc_id", word_hashes(whole_text()).alias("words"))).join(seeds, "seed")
+                  .select("doc_id", "passage_id", begin.alias("begin"),
+                          F.slice("words", F.greatest(begin, F.lit(0)) + 1, 3 * window).alias("found")).distinct())
+    cut = F.greatest(-F.col("begin"), F.lit(0))
+    same = F.transform("passage", lambda word, i: F.coalesce(F.get("found", i - cut) == word, F.lit(False)))
+    length = F.least(F.size("same"), F.lit(window))
+
+    def compared(at: Column) -> Column:
+        part = F.slice("same", at + 1, length)
+        return F.struct((F.size(F.filter(part, lambda equal: equal)) / length).alias("share"),
+                        (F.col("begin") + at + F.array_position(part, True) - 1).cast("int").alias("first_word"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size("same") - length), compared)
+    return (hits.join(passages, "passage_id").select("doc_id", "item_id", "begin", same.alias("same"))
+            .select("doc_id", "item_id", F.explode(F.filter(windows, lambda w: w["share"] >= least_share)).alias("window"))
             .groupBy("doc_id", "item_id")
-            .agg(F.min("first_word").alias("first_word"), F.max("share").alias("best_share")))
+            .agg(F.min("window.first_word").alias("first_word"), F.max("window.share").alias("best_share")))
 
 
 def run_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

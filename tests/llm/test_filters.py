@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketspark.llm.decontamination import benchmark_leaks
+from marketspark.llm.decontamination import MASKS, benchmark_leaks
 from marketspark.llm.language_model import score_documents
 from marketspark.llm.toxicity import score_toxicity, train_toxicity
 
@@ -34,6 +35,31 @@ def test_leaks_are_found_with_words_replaced(spark):
     assert benchmark_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_no_allowed_replacement_hides_a_leak(spark):
+    for length in range(9, 21):
+        fits = [{at + offset for offset in mask} for mask in MASKS for at in range(length - mask[-1])]
+        for replaced in itertools.combinations(range(length), length // 5):
+            assert any(fit.isdisjoint(replaced) for fit in fits), (length, replaced)
+
+    rng = random.Random(7)
+    items = [prose(rng, n) for n in [60] * 60 + [15] * 60]
+    texts = []
+    for item in items:
+        words = item.split()
+        start = rng.randint(0, len(words) - 20) if len(words) > 20 else 0
+        words = words[start:start + 20]
+        for at in rng.sample(range(len(words)), len(words) // 5):
+            words[at] = "other"
+        texts.append(f"{prose(rng, 30)} {' '.join(words)} {prose(rng, 30)}")
+    texts += [" ".join(items[0].split()[-17:]), " ".join(items[1].split()[:17]), " ".join(items[2].split()[:15])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]): (r["first_word"], r["best_share"]) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert set(got) == {(i, i) for i in range(120)} | {(120, 0), (121, 1)}
+    assert all(30 <= first <= 34 and share == 0.8 for (doc, _), (first, share) in got.items() if doc < 120)
+    assert got[120, 0] == got[121, 1] == (0, 0.85)
+
+
 def test_toxicity_of_held_out_documents(spark):
     rng = random.Random(6)
     rows = []
