@@ -69,8 +69,10 @@ def trusted_contexts(graph: DataFrame, rounds: int, support: int, least: float)
     """``context, value`` edges of ``graph(context, value, seed)`` that lead to new identifiers.
 
     Seeds are trusted. A context is trusted as far as the different values in
-    it are, once it has ``support`` of them; a value as far as its contexts
-    speak for it together. This is repeated ``rounds`` times.
+    it are, once it has ``support`` of them. Contexts trusted by ``least`` speak
+    together for a value, unless they are under a quarter of its contexts: small
+    numbers stand everywhere and would carry trust to chapters and years. This
+    is repeated ``rounds`` times.
     """
     edges = stored(graph.groupBy("context", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")))
     trust = edges.select("context", "value", "seed", F.col("seed").alias("trust"))
@@ -78,10 +80,12 @@ def trusted_contexts(graph: DataFrame, rounds: int, support: int, least: float)
         contexts = (trust.groupBy("context").agg(F.avg("trust").alias("context_trust"), F.count("*").alias("values"))
                     .where(F.col("values") >= support).drop("values"))
         linked = edges.join(contexts, "context")
-        doubt = F.exp(F.sum(F.log(1.0 - F.least("context_trust", F.lit(0.999)))))
-        values = linked.groupBy("value").agg(F.greatest(F.max("seed"), 1.0 - doubt).alias("trust"))
+        speaks = F.col("context_trust") >= least
+        doubt = F.exp(F.sum(F.when(speaks, F.log(1.0 - F.least("context_trust", F.lit(0.999)))).otherwise(0.0)))
+        together = F.when(4 * F.count_if(speaks) >= F.count("*"), 1.0 - doubt).otherwise(0.0)
+        values = linked.groupBy("value").agg(F.greatest(F.max("seed"), together).alias("trust"))
         trust = stored(linked.join(values, "value").select("context", "value", "seed", "trust", "context_trust"))
-    return trust.where((F.col("context_trust") >= least) & (F.col("trust") >= least)).select("context", "value")
+    return trust.where(F.col("context_trust") >= least).select("context", "value")
 
 
 def personal_data(docs: DataFrame, rounds: int = 2, support: int = 5, least: float = 0.8) -> DataFrame:
@@ -91,9 +95,9 @@ def personal_data(docs: DataFrame, rounds: int = 2, support: int = 5, least: flo
     ``base_sha256`` is the checksum of that list without spans of kind
     ``context``. Whole texts are read; a null text is empty.
 
-    Known formats are the seeds. The two words before an identifier and its
-    shape (letters and digits in runs) are its context; contexts in which
-    mostly known identifiers stand point to unknown ones.
+    Known formats are the seeds. The two words before an identifier are its
+    context, whatever the identifier looks like; contexts in which mostly known
+    identifiers stand point to unknown ones of any form.
     """
     some = F.col("text").rlike("[0-9@]")
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
@@ -107,18 +111,17 @@ def personal_data(docs: DataFrame, rounds: int = 2, support: int = 5, least: flo
 
     words = F.when(some, F.transform(found_spans(F.col("text"), IDENTIFIER), lambda s: F.struct(
         s["start"].alias("start"), F.regexp_replace(s["value"], r"""[.,;:!?)"']+$""", "").alias("value"),
-        F.lower(F.regexp_extract(before(s), r"(\S+\s+\S+)\s*$", 1)).alias("before"))))
+        F.lower(F.regexp_extract(before(s), r"((?:\S+\s+)?\S+)\s*$", 1)).alias("before"))))
     rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
                   .select("doc_id", "row", *map(of_kind, FORMATS), words.alias("words")))
 
     known = F.concat(*FORMATS)
     end = F.col("word.start") + F.char_length("word.value")
-    shape = F.regexp_replace(F.regexp_replace("word.value", "[0-9]+", "9"), r"\p{L}+", "a")
     words = rows.select("row", known.alias("known"), F.explode("words").alias("word")).select(
         "row", F.col("word.start").alias("start"), end.alias("end"), F.col("word.value").alias("value"),
-        F.concat_ws(" ", "word.before", shape).alias("context"),
+        F.regexp_replace("word.before", r"\s+", " ").alias("context"),
         F.exists("known", lambda s: (s["start"] < end) & (F.col("word.start") < s["end"])).alias("seed"))
-    words = stored(words.where("start < end"))
+    words = stored(words.where("start < end and context <> ''"))
     new = words.where("not seed").join(trusted_contexts(words, rounds, support, least), ["context", "value"])
     new = new.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("new"))
 

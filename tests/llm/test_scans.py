@@ -56,10 +56,24 @@ def test_contexts_lead_to_unknown_identifiers(spark):
     texts += ["please write member id77@intranet today", "some other thing id78@intranet today"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r["doc_id"]: r["spans"] for r in personal_data(docs).collect()}
-    assert found[20] == "" or found[20].startswith("context:20:")
+    assert found[20] == "context:20:33"
     assert found[21] == ""
 
 
+def test_contexts_vouch_for_identifiers_of_any_form(spark):
+    members = [f"AB-{i}00" for i in range(12)]
+    texts = [f"please write member id{i}@mail.example today" for i in range(200)]
+    texts += [f"please write member {value} today" for value in [*members, *range(1, 10)]]
+    texts += [f"the passport of {value} expired" for value in [*members, "X7734"]]
+    places = ("see chapter", "on page", "in room", "at table")
+    texts += [f"look {place} {i} again" for place in places for i in range(1, 10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {texts[r["doc_id"]]: r["spans"] for r in personal_data(docs).collect()}
+    assert found["please write member AB-300 today"] == "context:20:26"
+    assert found["the passport of X7734 expired"] == "context:16:21"
+    assert not any(spans for text, spans in found.items() if text.startswith("look"))
+
+
 def test_secrets(spark, docs, no_docs):
     text = 'token=token=abcdefgh; a = "k3yPart8"; db_password = a + "tail9zz"; name = "harmless text"; secret: short'
     spans = scan_secrets(text)
