@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from marketspark.llm.license_scan import license_statements
+from marketspark.llm.license_scan import TEXTS as LICENSE_TEXTS
+from marketspark.llm.license_scan import license_paragraphs, license_statements
 from marketspark.llm.packing import WordEncoder, pack_documents, tokenizer_path
 from marketspark.llm.personal_data import personal_data
 from marketspark.llm.secret_scan import assignments, scan_secrets, secrets
@@ -100,6 +101,24 @@ def test_license_statements(spark, docs, no_docs):
     assert license_statements(docs).count() >= docs.count() and license_statements(no_docs).count() == 0
 
 
+def test_licenses_are_told_apart(spark):
+    notices = {
+        "Released under the BSD license.": "bsd", "Released under the MIT license.": "mit", "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc", "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "Licensed under the Mozilla Public License, version 2.0": "mpl-2",
+        "Subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
+        "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    }
+    paragraphs = license_paragraphs()
+    assert {label for label, _ in paragraphs} == set(LICENSE_TEXTS.values())
+    cases = [*notices.items(), *((f"Some words before. {text} And after.", label) for label, text in paragraphs)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["labels"] for r in license_statements(docs).collect()}
+    assert {text: got[i] for i, (text, label) in enumerate(cases) if got[i] != label} == {}
+
+
 def test_archives_round_trip(spark):
     page = "<p>ü\r\n\r\nWARC/1.1\r\n" + "x" * 1000
     pages = [(1, "http://a.example/x y\n", page), (2, "http://b.a.example/", page), (3, None, page), (4, "http://[bad", None),
