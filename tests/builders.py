@@ -1,8 +1,9 @@
-"""Small hand-built inputs for unit tests (all values are made up for the tests)."""
+"""The test data folders, and small hand-built inputs (all values are made up for the tests)."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,11 @@ from marketspark.schemas import BAR_SCHEMA, DOWNLOAD_SCHEMA
 START = dt.date(2024, 1, 1)
 
 
+def data_dir(scale: str) -> str:
+    """A folder of input tables under ``TEST_DATA_DIR`` (sf0.001, sf0.01, sf0.1 or odd)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def bar_rows(ticker: str, closes, volumes=None, start: dt.date = START):
     volumes = volumes or [1000 + (i % 7) * 10 for i in range(len(closes))]
     rows = []

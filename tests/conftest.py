@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test data folders."""
+"""Shared fixtures: one local Spark session and folders for outputs."""
 
 from __future__ import annotations
 
@@ -13,11 +13,6 @@ sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir(scale: str) -> str:
-    """A folder of input tables under ``TEST_DATA_DIR`` (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[4]")

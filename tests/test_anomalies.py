@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from builders import bar_rows, bars
+from builders import bar_rows, bars, data_dir
 from marketspark.functions.iforest import average_path_length, grow_forest, raw_scores
 from marketspark.operators import anomalies as an
 from marketspark.operators import indicators as ind
@@ -119,7 +119,6 @@ def test_fit_table_and_cogrouped_score_agree_with_fused(spark):
 
 
 def test_in_task_flags_equal_window_flags(spark):
-    from conftest import data_dir
     from marketspark.plans import runs
 
     feats = runs.run_engineer_features(spark, data_dir("sf0.01"))

@@ -9,8 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import bar_rows, bars
-from conftest import data_dir
+from builders import bar_rows, bars, data_dir
 from marketspark.operators import reports as rep
 from marketspark.operators.summaries import chart_window, ticker_summary
 from marketspark.plans import runs

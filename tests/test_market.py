@@ -8,8 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import bar_rows, bars
-from conftest import data_dir
+from builders import bar_rows, bars, data_dir
 from marketspark.operators.market import benchmark_comparison, market_breadth
 from marketspark.plans.daily import daily_market_run
 from marketspark.plans.hourly import hourly_market_run, intraday_market_run

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import data_dir
+from builders import data_dir
 from marketspark.plans import runs
 
 

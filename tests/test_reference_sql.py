@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import compare, duckdb_connection
-from conftest import data_dir
+from builders import data_dir
 from marketspark.operators import reference_sql as O
 from marketspark.plans import runs
 from marketspark.sources import reference_sql as S

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from marketspark.operators import reports as rep
 from marketspark.operators import summaries as summ
 from marketspark.plans.daily import daily_market_run, offline_csv_run

@@ -9,8 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from builders import download_rows, downloads
-from conftest import data_dir
+from builders import data_dir, download_rows, downloads
 from marketspark.operators.anomalies import interpolated_quantile
 from marketspark.plans.daily import offline_csv_run, publish_zones
 from marketspark.schemas import TRADE_SCHEMA
