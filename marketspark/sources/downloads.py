@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from marketspark.functions.columns import day_of_stamp
 from marketspark.schemas import BAR_COLUMNS, BAR_TYPES, LOADED_BAR_COLUMNS
-from marketspark.sinks.buckets import read_buckets, upsert_buckets
+from marketspark.sinks.buckets import Snapshot
 
 _OPTIONAL = ["dividends", "stock_splits", "capital_gains"]
 _VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -158,11 +158,14 @@ def merge_bar_loads(spark: SparkSession, downloads: DataFrame, path: str) -> Dat
     """Upsert the loads of ``downloads`` into the current-bars table at ``path``; returns its bars.
 
     The table is created when missing. Only the buckets of delivered tickers
-    are read and rewritten.
+    are read and written, and readers see all of a merge or nothing of it.
     """
-    upsert_buckets(spark, valid_download_rows(downloads), path, MERGE_STATE_SCHEMA,
-                   lambda current: merge_loads(current, downloads))
-    return current_bars(read_buckets(spark, path, MERGE_STATE_SCHEMA))
+    table = Snapshot.latest(spark, path)
+    buckets = table.touched(valid_download_rows(downloads))
+    if buckets:
+        merged = merge_loads(table.read("bars", MERGE_STATE_SCHEMA, buckets), downloads)
+        table = table.replaced("bars", merged, buckets).commit()
+    return current_bars(table.read("bars", MERGE_STATE_SCHEMA))
 
 
 def bar_revision_report(downloads: DataFrame) -> DataFrame:
