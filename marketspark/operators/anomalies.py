@@ -1,13 +1,13 @@
 """Unusual-day detection: one seeded isolation forest per series.
 
 Standardisation, the contamination quantile and the labels are Spark window
-and column expressions. Only growing and walking the trees runs in Python, as
-one grouped-map task per series; a series is bounded by the calendar, and the
-forest samples at most 256 of its rows per tree.
+and column expressions. Only growing and walking the trees runs in Python. A
+series of daily bars is bounded by the calendar, so one task does all of it.
 
 The forest is also available as a table (``isolation_forest_fit``), one row
-per series and tree with heap-indexed node arrays, so a fitted forest can
-score other rows through a cogrouped map (``isolation_forest_score``).
+per series and tree with heap-indexed node arrays. With it, the rows of one
+long series are scored by several tasks (``isolation_forest_score``), and
+``flag_anomalies`` finds the threshold without sorting a whole series.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 
 from marketspark.functions.iforest import empty_forest, grow_forest, raw_scores
 from marketspark.functions.partitioning import by_series
+from marketspark.operators.long_series import quantiles
 from marketspark.schemas import ANOMALY_FEATURES
+from marketspark.session import stored
 
 KEYS = ("ticker",)
 ORDER = "date"
@@ -53,6 +55,30 @@ def standardize_features(df: DataFrame, keys: Sequence[str] = KEYS,
     return df.withColumns(cols)
 
 
+def standardize_long_series(df: DataFrame, keys: Sequence[str] = KEYS,
+                            features: Sequence[str] = tuple(ANOMALY_FEATURES)) -> DataFrame:
+    """As ``standardize_features``, from means and deviations that every task adds its part to."""
+    keys = list(keys)
+    facts = df.groupBy(*keys).agg(*(agg(c).alias(f"_{name}_{c}") for c in features
+                                    for name, agg in (("mean", F.avg), ("sd", F.stddev_pop))))
+    rows = df.join(facts, keys)
+    return rows.select(*df.columns, *(
+        ((F.col(c) - F.col(f"_mean_{c}")) / F.when(F.col(f"_sd_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_sd_{c}")))
+        .alias(f"z_{c}") for c in features))
+
+
+def drawn_rows(z: DataFrame, keys: Sequence[str], order: str, rows: int, seed: int) -> DataFrame:
+    """About ``rows`` rows of each longer series, drawn by a hash of their place; shorter series whole.
+
+    Trees that draw their samples from a random part many times their size
+    draw each row of the series with equal chance.
+    """
+    keys = list(keys)
+    sizes = z.groupBy(*keys).agg(F.count("*").alias("_n"))
+    chance = F.pmod(F.xxhash64(F.lit(seed), *keys, order), F.lit(2 ** 40)) / F.lit(float(2 ** 40))
+    return z.join(sizes, keys).where(chance * F.col("_n") < rows).drop("_n")
+
+
 def _matrix(pdf: pd.DataFrame, columns: Sequence[str]) -> np.ndarray:
     return pdf[list(columns)].to_numpy(dtype=np.float64, na_value=np.nan)
 
@@ -86,6 +112,8 @@ def isolation_forest_fit(z: DataFrame, keys: Sequence[str] = KEYS, order: str =
 
     ``sample_size`` is psi, ``leaves`` counts leaves, ``max_depth`` is the
     deepest leaf and ``leaf_rows`` the rows held by leaves (equal to psi).
+    The task that grows a series' forest gets no more rows than its trees
+    can hold together, about ``n_trees * max_samples``.
     """
     keys = list(keys)
     features = list(features)
@@ -112,15 +140,17 @@ def isolation_forest_fit(z: DataFrame, keys: Sequence[str] = KEYS, order: str =
             out.insert(0, k, pdf[k].iloc[0])
         return out[[f.name for f in schema.fields]]
 
-    return z.select(*keys, order, *features).groupBy(*keys).applyInPandas(fit, schema)
+    rows = drawn_rows(z.select(*keys, order, *features), keys, order, n_trees * max_samples, seed)
+    return rows.groupBy(*keys).applyInPandas(fit, schema)
 
 
 def isolation_forest_score(z: DataFrame, forest: DataFrame, keys: Sequence[str] = KEYS,
-                           features: Sequence[str] = tuple(Z_COLUMNS)) -> DataFrame:
+                           features: Sequence[str] = tuple(Z_COLUMNS), rows_a_task: int = 50_000) -> DataFrame:
     """Adds ``raw_score`` to each row of ``z`` from its series' forest in ``forest``.
 
     ``raw_score = 2^(-mean path length / c(psi))`` lies in (0, 1]; higher means
-    easier to isolate. Rows and trees meet in a cogrouped map by series.
+    easier to isolate. A series of more than ``rows_a_task`` rows is dealt out
+    by hash to several tasks, each of which gets a copy of its forest.
     """
     keys = list(keys)
     features = list(features)
@@ -145,7 +175,11 @@ def isolation_forest_score(z: DataFrame, forest: DataFrame, keys: Sequence[str]
         rows["raw_score"] = raw_scores(forest, _matrix(rows, features))
         return rows[names]
 
-    return z.groupBy(*keys).cogroup(forest.groupBy(*keys)).applyInPandas(score, schema)
+    parts = z.groupBy(*keys).agg(F.ceil(F.count("*") / F.lit(rows_a_task)).alias("_parts"))
+    dealt = z.join(parts, keys).withColumn("_part", F.pmod(F.xxhash64(*z.columns), "_parts")).drop("_parts")
+    copies = (forest.join(parts, keys)
+              .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1))).drop("_parts"))
+    return dealt.groupBy(*keys, "_part").cogroup(copies.groupBy(*keys, "_part")).applyInPandas(score, schema)
 
 
 def fit_and_score(z: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
@@ -225,12 +259,12 @@ def flag_anomalies(scored: DataFrame, keys: Sequence[str] = KEYS,
 
     ``q`` is the exact, linearly interpolated ``1 - contamination`` quantile
     of the series' raw scores, so with distinct scores a series of n rows has
-    ``n - 1 - floor((1 - c)(n - 1))`` flags.
+    ``n - 1 - floor((1 - c)(n - 1))`` flags. ``scored`` is read twice.
     """
-    q = F.percentile("raw_score", F.lit(1.0 - contamination)).over(Window.partitionBy(*keys))
-    score = F.col("raw_score") - q
-    return scored.withColumn("anomaly_score", score) \
-        .withColumn("is_anomaly", F.col("anomaly_score") > 0)
+    keys = list(keys)
+    flagged = scored.join(quantiles(scored, keys, "raw_score", 1.0 - contamination), keys, "left")
+    return flagged.withColumn("anomaly_score", F.col("raw_score") - F.col("quantile")) \
+        .withColumn("is_anomaly", F.col("anomaly_score") > 0).select(*scored.columns, "anomaly_score", "is_anomaly")
 
 
 def anomaly_type() -> Column:
@@ -249,7 +283,7 @@ def classify_anomalies(flagged: DataFrame) -> DataFrame:
 
 def detect_anomalies(features: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
                      contamination: float = CONTAMINATION, n_trees: int = N_TREES,
-                     max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
+                     max_samples: int = MAX_SAMPLES, seed: int = SEED, long_series: bool = False) -> DataFrame:
     """Feature rows plus ``anomaly_score``, ``is_anomaly`` and ``anomaly_type``.
 
     Standardise, fit and score one forest per series, flag at the
@@ -257,8 +291,16 @@ def detect_anomalies(features: DataFrame, keys: Sequence[str] = KEYS, order: str
     once (an explicit count, kept by adaptive execution); standardisation
     windows and the forest task share that exchange. Other series never change a series'
     rows, and the same input gives the same output.
+
+    With ``long_series``, several tasks share the rows of one series in every
+    step, which takes more exchanges.
     """
     out_cols = list(features.columns)
+    if long_series:
+        z = stored(standardize_long_series(stored(features), keys))
+        forest = isolation_forest_fit(z, keys, order, n_trees=n_trees, max_samples=max_samples, seed=seed)
+        flagged = flag_anomalies(stored(isolation_forest_score(z, forest, keys)), keys, contamination)
+        return classify_anomalies(flagged).select(*out_cols, "anomaly_score", "is_anomaly", "anomaly_type")
     z = standardize_features(by_series(features, keys), keys)
     flagged = fit_score_flag(z, keys, order, Z_COLUMNS, n_trees, max_samples, seed,
                              contamination)

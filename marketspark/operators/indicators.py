@@ -24,7 +24,9 @@ from pyspark.sql import types as T
 from marketspark.functions.columns import EPSILON, full, safe_div, series_window
 from marketspark.functions.ema import macd_columns
 from marketspark.functions.partitioning import by_series
+from marketspark.operators.long_series import exponential_means, percentile_ranks
 from marketspark.schemas import BAR_COLUMNS, INDICATOR_COLUMNS
+from marketspark.session import stored
 
 KEYS = ("ticker",)
 ORDER = "date"
@@ -112,15 +114,16 @@ def percentile_rank_of(x: str, keys: Sequence[str] = KEYS):
 def percentile_rank(df: DataFrame, keys: Sequence[str] = KEYS,
                     columns: Sequence[str] = ("ret_5d", "ret_20d", "vol_10d")) -> DataFrame:
     """``pr_<x>`` for each column, over the series' whole history (later rows included)."""
-    return df.withColumns({f"pr_{c}": percentile_rank_of(c, keys) for c in columns})
+    return percentile_ranks(df, keys, columns)
 
 
 def momentum(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """``0.4 * pr(ret_5d) + 0.4 * pr(ret_20d) + 0.2 * (1 - pr(vol_10d))``."""
-    score = (F.lit(0.4) * percentile_rank_of("ret_5d", keys)
-             + F.lit(0.4) * percentile_rank_of("ret_20d", keys)
-             + F.lit(0.2) * (F.lit(1.0) - percentile_rank_of("vol_10d", keys)))
-    return df.withColumn("momentum", score)
+    return df.withColumn("momentum", _momentum(*(percentile_rank_of(x, keys) for x in ("ret_5d", "ret_20d", "vol_10d"))))
+
+
+def _momentum(week: Column, month: Column, volatility: Column) -> Column:
+    return F.lit(0.4) * week + F.lit(0.4) * month + F.lit(0.2) * (F.lit(1.0) - volatility)
 
 
 def _macd_schema(df: DataFrame, keep: Sequence[str]) -> T.StructType:
@@ -153,7 +156,7 @@ def macd(df: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
 
 def ema(df: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
     """``ema_12`` and ``ema_26`` of close."""
-    return macd(df, keys, order, keep=("ema_12", "ema_26"))
+    return exponential_means(df, keys, order).select(*df.columns, "ema_12", "ema_26")
 
 
 def fixed_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
@@ -198,12 +201,20 @@ def fixed_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = O
     return layer4.drop(*[c for c in layer4.columns if c.startswith("_")])
 
 
-def add_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
+def add_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
+                   long_series: bool = False) -> DataFrame:
     """All eleven indicators on the untrimmed series.
 
     The windows run first and the exponential means' grouped map last, so all
-    of them share the single exchange on ``keys`` below them.
+    of them share the single exchange on ``keys`` below them. With
+    ``long_series``, ranks and exponential means of one series are instead
+    spread over several tasks, at the price of more exchanges.
     """
+    if long_series:
+        names = ("ret_5d", "ret_20d", "vol_10d")
+        ranked = percentile_ranks(stored(fixed_indicators(bars, keys, order)), keys, names)
+        rows = ranked.withColumn("momentum", _momentum(*(F.col(f"pr_{x}") for x in names)))
+        return exponential_means(rows.drop(*(f"pr_{x}" for x in names)), keys, order).drop(*EMA_COLUMNS[:-1])
     return macd(momentum(fixed_indicators(bars, keys, order), keys), keys, order, keep=("macd_diff",))
 
 
@@ -213,8 +224,8 @@ def complete_row(indicators: Sequence[str] = tuple(INDICATOR_COLUMNS)) -> Column
 
 
 def engineer_features(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
-                      passthrough: Sequence[str] = ()) -> DataFrame:
-    """Indicators on the whole series, then only complete rows.
+                      passthrough: Sequence[str] = (), long_series: bool = False) -> DataFrame:
+    """Indicators on the whole series, then only complete rows; ``long_series`` as in ``add_indicators``.
 
     A row is kept when open, high, low, close, volume and all eleven
     indicators are non-NULL; dividends, stock splits and capital gains never
@@ -224,5 +235,5 @@ def engineer_features(bars: DataFrame, keys: Sequence[str] = KEYS, order: str =
     bar_cols = [c for c in BAR_COLUMNS if c not in keys and c not in ("date", order)]
     extra = [c for c in passthrough if c not in keys and c != order and c not in bar_cols]
     base = by_series(bars.select(*keys, order, *bar_cols, *extra), keys)
-    df = add_indicators(base, keys, order)
+    df = add_indicators(base, keys, order, long_series)
     return df.where(complete_row()).select(*keys, order, *bar_cols, *extra, *INDICATOR_COLUMNS)

@@ -42,11 +42,14 @@ def hourly_market_run(trades: DataFrame, interval: str = "1h") -> DataFrame:
 def intraday_market_run(trades: DataFrame, intervals: Sequence[str] = tuple(INTERVAL_MICROS)) -> DataFrame:
     """The digest of ``hourly_market_run`` per ticker and interval, for any of the bar intervals.
 
-    All series are analysed together; an unknown interval is an error that names it.
+    All series are analysed together; an unknown interval is an error that
+    names it. Years of one-minute bars make a series too long for one task, so
+    several tasks share it.
     """
     keys = ("ticker", "interval")
     bars = as_series(bars_at_intervals(trades, list(dict.fromkeys(intervals))), keys)
-    return intraday_digest(detect_anomalies(engineer_features(bars, keys, ORDER), keys, ORDER), keys)
+    features = engineer_features(bars, keys, ORDER, long_series=True)
+    return intraday_digest(detect_anomalies(features, keys, ORDER, long_series=True), keys)
 
 
 def intraday_digest(processed: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -17,11 +17,12 @@ from marketspark.operators import market
 from marketspark.operators import reports as rep
 from marketspark.operators import summaries as summ
 from marketspark.operators import trends as tr
+from marketspark.operators.long_series import exponential_means
 from marketspark.plans.daily import daily_market_run, offline_csv_run, publish_zones
 from marketspark.plans.hourly import hourly_chart_window, hourly_market_run, intraday_market_run
 from marketspark.plans.periods import multi_period_run
 from marketspark.plans.replay import replay_scheduled_runs
-from marketspark.session import scratch_path
+from marketspark.session import scratch_path, stored
 from marketspark.sinks import writers
 from marketspark.sources.csv_files import scan_bars_csv
 from marketspark.sources.downloads import bar_revision_report, merge_bar_loads, normalize_bars
@@ -156,8 +157,7 @@ def run_ema(spark: SparkSession, root: str) -> DataFrame:
 
 def run_macd(spark: SparkSession, root: str) -> DataFrame:
     bars = _bars(spark, root).select("ticker", "date", "close")
-    out = ind.macd(bars, keep=("macd_line", "macd_signal", "macd_diff"))
-    return out.select("ticker", "date", "macd_line", "macd_signal", "macd_diff")
+    return exponential_means(bars, ind.KEYS, ind.ORDER).select("ticker", "date", "macd_line", "macd_signal", "macd_diff")
 
 
 def run_price_vs_sma(spark: SparkSession, root: str) -> DataFrame:
@@ -165,9 +165,9 @@ def run_price_vs_sma(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_percentile_rank(spark: SparkSession, root: str) -> DataFrame:
-    return _indicator(
-        spark, root, lambda b: ind.percentile_rank(ind.rolling_volatility(ind.returns(b))),
-        ["pr_ret_5d", "pr_ret_20d", "pr_vol_10d"])
+    rows = stored(_indicator(spark, root, lambda b: ind.rolling_volatility(ind.returns(b)),
+                             ["ret_5d", "ret_20d", "vol_10d"]))
+    return ind.percentile_rank(rows).select("ticker", "date", "pr_ret_5d", "pr_ret_20d", "pr_vol_10d")
 
 
 def run_momentum(spark: SparkSession, root: str) -> DataFrame:
@@ -188,20 +188,20 @@ def run_standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_isolation_forest_fit(spark: SparkSession, root: str) -> DataFrame:
-    z = an.standardize_features(_features(spark, root))
+    z = stored(an.standardize_features(_features(spark, root)).select("ticker", "date", *an.Z_COLUMNS))
     return an.isolation_forest_fit(z, nodes=False).select(
         "ticker", "tree", "sample_size", "depth_limit", "leaves", "max_depth", "leaf_rows")
 
 
 def run_isolation_forest_score(spark: SparkSession, root: str) -> DataFrame:
-    z = an.standardize_features(_features(spark, root)).select("ticker", "date", *an.Z_COLUMNS)
+    z = stored(an.standardize_features(_features(spark, root)).select("ticker", "date", *an.Z_COLUMNS))
     return an.isolation_forest_score(z, an.isolation_forest_fit(z)).select(
         "ticker", "date", "raw_score")
 
 
 def run_flag_anomalies(spark: SparkSession, root: str) -> DataFrame:
     z = an.standardize_features(_features(spark, root)).select("ticker", "date", *an.Z_COLUMNS)
-    return an.flag_anomalies(an.fit_and_score(z)).select(
+    return an.flag_anomalies(stored(an.fit_and_score(z))).select(
         "ticker", "date", "anomaly_score", "is_anomaly")
 
 
