@@ -12,7 +12,8 @@ from marketspark.sources.tables import read_table
 #: word of 9, two of 10, three of 15 or four of 20 are replaced, one mask fits
 #: somewhere between them, so no passage with four fifths of its words is missed.
 MASKS = ((0, 1, 3, 4, 5), (0, 1, 3, 6, 7), (0, 1, 4, 6, 8))
-SHORTEST_ITEM = 9
+#: Words an item needs to be looked for with words replaced, and to be looked for at all.
+SHORTEST_ITEM, SHORTEST_QUOTE = 9, 5
 
 
 def word_hashes(text: Column) -> Column:
@@ -31,6 +32,25 @@ def with_seeds(rows: DataFrame) -> DataFrame:
     return rows.withColumn("at", F.explode(places)).withColumn("seed", F.explode(seeds))
 
 
+def quoted_items(docs: DataFrame, items: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Leaks of items of five to eight words, which must stand in a document word for word."""
+    short = items.where(F.size("words").between(SHORTEST_QUOTE, SHORTEST_ITEM - 1)).select(
+        "item_id", F.size("words").alias("length"), F.xxhash64("words").alias("quote")).distinct()
+    lengths = [row["length"] for row in short.select("length").distinct().collect()]
+    if short.count() <= broadcast_rows:
+        short = F.broadcast(short)
+
+    def quotes(length: int) -> Column:
+        places = F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - length))
+        return F.transform(F.coalesce(places, F.array().cast("array<int>")), lambda at: F.struct(
+            at.alias("at"), F.lit(length).alias("length"), F.xxhash64(F.slice("words", at + 1, length)).alias("quote")))
+
+    none = F.array().cast("array<struct<at:int,length:int,quote:bigint>>")
+    found = docs.select("doc_id", F.explode(F.concat(none, *map(quotes, lengths))).alias("place")).select("doc_id", "place.*")
+    return found.join(short, ["length", "quote"]).groupBy("doc_id", "item_id").agg(
+        F.min("at").alias("first_word"), F.lit(1.0).alias("best_share"))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, least_share: float = 0.8,
                     broadcast_rows: int = 1_000_000) -> DataFrame:
     """Pairs ``doc_id, item_id`` of a document and a benchmark item it leaks, with
@@ -40,8 +60,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, lea
     An item leaks when ``window`` consecutive words of it, or all words of a
     shorter item, stand in the document with at least ``least_share`` of them
     unchanged and in place. Words cut off where the document starts or ends
-    count as replaced. Items under nine words are too short to tell from chance
-    and never match; null texts are empty.
+    count as replaced. Items of five to eight words must be quoted word for
+    word; shorter ones, like "yes" or "in the year", stand in many clean texts
+    and never match. Null texts are empty; rows that repeat a ``doc_id`` give
+    one row for all of them.
 
     Spaced seeds find the places: each mask hashes five of up to nine
     consecutive words, and equal hashes of a document and an item lead to a
@@ -50,8 +72,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, lea
     The item side is broadcast while it has at most ``broadcast_rows`` seeds
     (under 300 MB); a larger one is joined by a shuffle.
     """
-    items = with_seeds(benchmark.select("item_id", word_hashes(whole_text()).alias("words"))
-                       .where(F.size("words") >= SHORTEST_ITEM)).where("seed is not null")
+    benchmark = benchmark.select("item_id", word_hashes(whole_text()).alias("words"))
+    docs = docs.select("doc_id", word_hashes(whole_text()).alias("words"))
+    items = with_seeds(benchmark.where(F.size("words") >= SHORTEST_ITEM)).where("seed is not null")
     # Passages overlap, so that each holds all windows around the seeds in its middle.
     start = F.greatest(F.lit(0), (F.floor(F.col("at") / window).cast("int") - 1) * window)
     items = items.select("seed", "item_id", start.alias("start"), (F.col("at") - start).alias("lead"),
@@ -63,7 +86,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, lea
         seeds, passages = F.broadcast(seeds), F.broadcast(passages)
     begin = F.col("at") - F.col("lead")
     # Stored, so that the comparison below runs on hits alone and never in the join over all places.
-    hits = stored(with_seeds(docs.select("doc_id", word_hashes(whole_text()).alias("words"))).join(seeds, "seed")
+    hits = stored(with_seeds(docs).join(seeds, "seed")
                   .select("doc_id", "passage_id", begin.alias("begin"),
                           F.slice("words", F.greatest(begin, F.lit(0)) + 1, 3 * window).alias("found")).distinct())
     cut = F.greatest(-F.col("begin"), F.lit(0))
@@ -76,10 +99,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, lea
                         (F.col("begin") + at + F.array_position(part, True) - 1).cast("int").alias("first_word"))
 
     windows = F.transform(F.sequence(F.lit(0), F.size("same") - length), compared)
-    return (hits.join(passages, "passage_id").select("doc_id", "item_id", "begin", same.alias("same"))
+    leaks = (hits.join(passages, "passage_id").select("doc_id", "item_id", "begin", same.alias("same"))
             .select("doc_id", "item_id", F.explode(F.filter(windows, lambda w: w["share"] >= least_share)).alias("window"))
             .groupBy("doc_id", "item_id")
             .agg(F.min("window.first_word").alias("first_word"), F.max("window.share").alias("best_share")))
+    if benchmark.where(F.size("words").between(SHORTEST_QUOTE, SHORTEST_ITEM - 1)).isEmpty():
+        return leaks
+    return leaks.unionByName(quoted_items(docs, benchmark, broadcast_rows))
 
 
 def run_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 1 << 21
 #: Tokens of one mixture window, in which every source gets its share.
 WINDOW_TOKENS = 1 << 16
-#: Sources with a queue of their own; all smaller ones share one more.
-MAX_QUEUES = 1000
+#: Queues for the sources with most documents, besides those that are given a weight, and for all others together.
+LARGE_QUEUES, SHARED_QUEUES = 1000, 256
 #: Words whose ids a Python worker remembers (about 200 MB).
 CACHED_WORDS = 750_000
 
@@ -155,9 +156,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, weight
     powers of two long, so nothing needs padding. A null or empty text is its
     end id alone, a null source is a source, an empty table gives no rows.
 
-    Documents wait in one queue per source. The mixture follows ``weights``
-    by source (sources not named weigh nothing until the others run dry), or
-    the sources' shares of all tokens. The queues are cut where their shares
+    Documents wait in queues. Every source that ``weights`` names and the
+    ``LARGE_QUEUES`` largest others have one of their own; what remains is
+    dealt to ``SHARED_QUEUES`` more by a hash of the source. The mixture
+    follows ``weights`` (sources not named weigh nothing until the others run
+    dry), or the queues' shares of all tokens, which keeps small sources that
+    share a queue at their own share too. The queues are cut where their shares
     say that each block of ``block_tokens`` ends, so a block starts without
     debts and blocks can be filled in parallel, whatever a source's size;
     within a block, deficit round-robin keeps the mixture window by window.
@@ -168,15 +172,22 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, weight
     width = int(kind[-1])
     # Starts empty; a Python worker keeps its copy, and what it learned, from task to task.
     remembered = spark.sparkContext.broadcast({})
-    names = [row["source"] for row in docs.groupBy("source").count()
-             .orderBy(F.desc("count"), "source").limit(MAX_QUEUES).collect()]
+    weights = weights or {}
+    others = docs.where(~F.coalesce(F.col("source").isin(list(weights)), F.lit(False)))
+    names = [*weights, *(row["source"] for row in others.groupBy("source").count()
+                         .orderBy(F.desc("count"), "source").limit(LARGE_QUEUES).collect() if row["source"] not in weights)]
     numbers = {name: i for i, name in enumerate(names)}
+    queues_in_all = len(names) + SHARED_QUEUES
+
+    def queue_of(source: str | None) -> int:
+        number = numbers.get(source)
+        return len(names) + crc32((source or "").encode()) % SHARED_QUEUES if number is None else number
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder(tokenizer_json, end_id, remembered.value), TaskContext.get().partitionId()
-        seen = [0] * (len(names) + 1)
+        seen = [0] * queues_in_all
         for batch in batches:
-            queues = [numbers.get(source, len(names)) for source in batch.column("source").to_pylist()]
+            queues = [queue_of(source) for source in batch.column("source").to_pylist()]
             ids = [encoder.encode(text.as_py()) for text in batch.column("text")]
             before = []
             for queue, found in zip(queues, ids):
@@ -190,10 +201,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, weight
     tokens = stored(docs.select(F.col("doc_id").cast("bigint"), "source", whole_text().alias("text"))
                     .mapInArrow(tokenize, "doc_id bigint, part int, queue int, before bigint, ids binary"))
     sums = stored(tokens.groupBy("queue", "part").agg(F.sum(F.octet_length("ids") / width).cast("bigint").alias("tokens")))
-    totals = [0] * (len(names) + 1)
+    totals = [0] * queues_in_all
     for row in sums.groupBy("queue").sum("tokens").collect():
         totals[row[0]] = row[1]
-    shares = Shares(totals, [weights.get(n, 0.0) for n in names] + [0.0] if weights else totals)
+    shares = Shares(totals, [weights.get(n, 0.0) for n in names] + [0.0] * SHARED_QUEUES if weights else totals)
     blocks = max(1, round(sum(totals) / block_tokens))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

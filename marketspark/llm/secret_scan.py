@@ -1,12 +1,14 @@
-"""Secrets in text: known formats, and literals assigned to names that speak of secrets."""
+"""Secrets in text: known formats, and literals that reach names which speak of secrets."""
 
 from __future__ import annotations
 
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,50 +31,113 @@ SENSITIVE = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "secret": 3, "credential": 3, "credentials": 3,
     "token": 2, "auth": 1, "bearer": 2, "private": 1, "signing": 1, "encryption": 1, "access": 1, "api": 1, "key": 1,
 }
-# Names start where a run of their characters does, and repeats are possessive:
-# a long run without an assignment is then read once.
-ASSIGNMENT = re.compile(
-    r"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)["']?[ \t]*(?:=>|:=|[=:])[ \t]*"""
-    r"""(?P<value>(?:"[^"\n]*"|'[^'\n]*'|[^\s"',;()+]+)(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[A-Za-z_][A-Za-z0-9_.]*))*)""")
-OPERAND = re.compile(r""""([^"\n]*)"|'([^'\n]*)'|([^\s"'+]+)""")
-#: Names stand for what was assigned to them up to this length, far beyond any key;
-#: text that appends to itself over and over would grow without end.
-LONGEST_LITERAL = 20_000
+SENSITIVE_NAME = re.compile("|".join(SENSITIVE), re.IGNORECASE)
+
+STRING = r"""(?:\"{3}(?:(?!\"{3}).)*\"{3}|'{3}(?:(?!'{3}).)*'{3}|"[^"\n]*"|'[^'\n]*')"""
+
+#: The parts of source and configuration text that tie a value to a name. Names start
+#: where a run of their characters does, and repeats are possessive: a long run is read once.
+SYNTAX = re.compile(rf"""
+    (?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)
+    (?: ["']?[ \t]*(?:=>|:=|[=:])[ \t]*                                     # name = value, "name": value, name: value
+        (?P<value>(?:{STRING}|[^\s"',;()+]+)(?:[ \t]*\+[ \t]*(?:{STRING}|[A-Za-z_][A-Za-z0-9_.]*))*)
+      | \([ \t]*(?P<given>{STRING})[ \t]*\)                                  # set_name("value")
+    )""", re.VERBOSE | re.DOTALL)
+OPERAND = re.compile(rf"({STRING})|([^\s\"'+]+)", re.DOTALL)
+#: A line of its own that opens a section of indented or bracketed settings: ``credentials:`` or ``[credentials]``.
+SECTION = re.compile(r"""^([ \t]*+)(?:-[ \t]+)?(?:\[([^\]\n]+)\]|["']?([A-Za-z_][A-Za-z0-9_.-]*+)["']?[ \t]*:[ \t]*[{|>]?)[ \t]*$""",
+                     re.MULTILINE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-Span = tuple[int, int]
 
+class Literal:
+    """What a name holds: texts of the document and other literals, joined.
 
-def assignments(text: str) -> Iterator[tuple[str, str, list[Span]]]:
-    """Every ``name = value`` of a text as name, literal and the places the literal comes from.
+    Only places, sizes and counts are kept, so a name may stand for any
+    length, also where text is appended to itself again and again.
+    """
 
-    Quoted strings, bare configuration values, joined strings and names
+    def __init__(self, parts: list[Literal | tuple[int, int]], text: str):
+        self.parts = parts
+        self.size, self.counts = 0, Counter()
+        for part in parts:
+            if isinstance(part, Literal):
+                self.size += part.size
+                self.counts += part.counts
+            else:
+                self.size += part[1] - part[0]
+                self.counts.update(text[slice(*part)])
+
+    def places(self, seen: set[int]) -> Iterator[tuple[int, int]]:
+        """Where its texts stand, leaving out literals in ``seen``."""
+        todo = [self]
+        while todo:
+            literal = todo.pop()
+            if id(literal) not in seen:
+                seen.add(id(literal))
+                for part in literal.parts:
+                    if isinstance(part, Literal):
+                        todo.append(part)
+                    else:
+                        yield part
+
+
+def sections(text: str) -> Iterator[tuple[int, int, str]]:
+    """Sections of settings as start, end and name; an indented one ends where the indentation does."""
+    open_ones: list[tuple[int, int, str]] = []
+    for line in re.finditer(r"^([ \t]*+)(?=\S).*$", text, re.MULTILINE):
+        indent, bracket = len(line[1]), SECTION.match(line[0])
+        while open_ones and (indent <= open_ones[-1][0] if open_ones[-1][0] >= 0 else bracket and bracket[2]):
+            _, start, name = open_ones.pop()
+            yield start, line.start(), name
+        if bracket:
+            open_ones.append((-1 if bracket[2] else indent, line.end(), bracket[2] or bracket[3]))
+    for _, start, name in open_ones:
+        yield start, len(text), name
+
+
+def assignments(text: str) -> Iterator[tuple[str, int, Literal]]:
+    """Every name of a text that gets a value, where it stands and the literal that it gets.
+
+    Quoted strings (also over several lines), bare configuration values,
+    arguments of a call like ``set_name("...")``, joined strings and names
     assigned before are followed, so ``a = "x1"; password = a + "y2"`` gives
-    ``password`` the literal ``x1y2`` from two places.
+    ``password`` a literal from two places. In ``key="name" value="..."`` the
+    value belongs to the name.
     """
-    known: dict[str, tuple[str, list[Span]]] = {}
-    for found in ASSIGNMENT.finditer(text):
-        literal, spans = "", []
-        for part in OPERAND.finditer(found["value"]):
-            group = part.lastindex or 3
-            value = part[group]
-            if group == 3 and value in known and len(literal) + len(known[value][0]) <= LONGEST_LITERAL:
-                literal, spans = literal + known[value][0], spans + known[value][1]
+    known: dict[str, Literal] = {}
+    key = None
+    for found in SYNTAX.finditer(text):
+        group = "value" if found["value"] else "given"
+        parts: list[Literal | tuple[int, int]] = []
+        for part in OPERAND.finditer(found[group]):
+            start, end = (found.start(group) + at for at in part.span())
+            if part[1]:
+                quotes = 3 if part[1][:3] in ('"""', "'''") and len(part[1]) >= 6 else 1
+                parts.append((start + quotes, end - quotes))
             else:
-                begin = found.start("value") + part.start(group)
-                literal, spans = literal + value, [*spans, (begin, begin + len(value))]
-        known[found["name"]] = literal, spans
-        yield found["name"], literal, spans
+                parts.append(known.get(part[0], (start, end)))
+        literal = Literal(parts, text)
+        name = found["name"]
+        if name.lower() in ("key", "name", "id") and literal.size < 100:
+            key = "".join(text[slice(*place)] for place in literal.places(set()))
+        elif name.lower() == "value" and key:
+            name, key = key, None
+        known[name] = literal
+        yield name, found.start(), literal
 
 
-def secrecy(name: str, literal: str) -> float:
-    """How sure a literal is a secret: what its name says and how random it looks."""
-    said = sum(SENSITIVE.get(part.lower(), 0) for part in NAME_PART.findall(name))
-    if not said or len(literal) < 8 or " " in literal:
+def secrecy(name: str, literal: Literal) -> float:
+    """How sure a literal is a secret: what its name says and how random it looks.
+
+    Literals with spaces are prose, except for names that speak of phrases.
+    """
+    parts = [part.lower() for part in NAME_PART.findall(name)]
+    said = sum(SENSITIVE.get(part, 0) for part in parts)
+    if not said or literal.size < 8 or (literal.counts[" "] and not {"passphrase", "phrase"} & {*parts}):
         return 0.0
-    counts = Counter(literal)
-    entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
-    mixed = any(c.isdigit() for c in literal) and any(c.isalpha() for c in literal)
+    entropy = -sum(n / literal.size * math.log2(n / literal.size) for n in literal.counts.values())
+    mixed = any(c.isdigit() for c in literal.counts) and any(c.isalpha() for c in literal.counts)
     return said + entropy / 2 + mixed
 
 
@@ -85,10 +150,24 @@ def scan_secrets(text: str, least: float = 4.0) -> list[tuple[str, int, int]]:
     """
     spans = [(kind, *found.span()) for kind, (pattern, group, least_length) in FORMATS.items()
              for found in pattern.finditer(text) if len(found[group]) >= least_length]
-    if "=" in text or ":" in text:
-        new = {span for name, literal, places in assignments(text) if secrecy(name, literal) >= least for span in places}
-        spans += [(NAMED, start, end) for start, end in new
-                  if end > start and not any(a < end and start < b for _, a, b in spans)]
+    if SENSITIVE_NAME.search(text):
+        ahead = sorted((part for part in sections(text) if SENSITIVE_NAME.search(part[2])), reverse=True)
+        around: list[tuple[int, int, str]] = []
+        new, seen = set(), set()
+        for name, at, literal in assignments(text):
+            while ahead and ahead[-1][0] <= at:
+                around.append(ahead.pop())
+            while around and around[-1][1] <= at:
+                around.pop()
+            section = around[-1][2] if around else ""
+            if secrecy(f"{section} {name}", literal) >= least:
+                new.update(literal.places(seen))
+        starts = sorted(start for _, start, _ in spans)
+        reach = list(accumulate((end for _, _, end in sorted(spans, key=lambda span: span[1])), max))
+        for start, end in new:
+            before = bisect_left(starts, end)
+            if end > start and not (before and reach[before - 1] > start):
+                spans.append((NAMED, start, end))
     kinds = [*FORMATS, NAMED]
     return sorted(spans, key=lambda span: (span[1], kinds.index(span[0]), span[2]))
 
@@ -98,7 +177,7 @@ def secrets(docs: DataFrame) -> DataFrame:
 
     ``spans`` lists ``kind:start:end``, joined by commas; ``base_sha256`` is
     the checksum of that list without the ``named`` ones. Whole texts are
-    read; a null text is empty and has no spans.
+    read; a null text is empty and has no spans. Rows that repeat stay.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -35,6 +35,18 @@ def test_leaks_are_found_with_words_replaced(spark):
     assert benchmark_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_short_items_must_be_quoted_whole(spark):
+    items = ["What is the capital of France?", "one two three four five six seven eight", "five words are just enough",
+             "four are too few", "in the year"]
+    texts = ["x y What is the capital of france z", "what is the capital of spain", "In the year four are too few, " + items[1],
+             "Five words are just enough", "two three four five six seven eight", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    for limit in (0, 1_000_000):
+        got = benchmark_leaks(docs, benchmark, broadcast_rows=limit).collect()
+        assert sorted(map(tuple, got)) == [(0, 0, 2, 1.0), (2, 1, 7, 1.0), (3, 2, 0, 1.0)]
+
+
 def test_no_allowed_replacement_hides_a_leak(spark):
     for length in range(9, 21):
         fits = [{at + offset for offset in mask} for mask in MASKS for at in range(length - mask[-1])]

@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from marketspark.llm import packing
 from marketspark.llm.license_scan import TEXTS as LICENSE_TEXTS
 from marketspark.llm.license_scan import license_paragraphs, license_statements
 from marketspark.llm.packing import WordEncoder, pack_documents, tokenizer_path
@@ -80,13 +83,36 @@ def test_secrets(spark, docs, no_docs):
     spans = scan_secrets(text)
     assert ("assign", 0, 20) in spans
     assert {text[a:b] for kind, a, b in spans if kind == "named"} == {"k3yPart8", "tail9zz"}
-    assert next(literal for name, literal, _ in assignments(text) if name == "db_password") == "k3yPart8tail9zz"
+    joined = next(literal for name, _, literal in assignments(text) if name == "db_password")
+    assert "".join(text[a:b] for a, b in sorted(joined.places(set()))) == "k3yPart8tail9zz" and joined.size == 15
     assert [s[0] for s in scan_secrets("AKIA" + "A" * 11 + " AKIA" + "B" * 12 + " " + "0f" * 16 + " " + "0f" * 15)] == ["access", "hex"]
     for long in ("a" * 200_000, "a1" * 100_000, "a." * 100_000, "x = 'yy'\n" + "x = x + x\n" * 200):  # read once, not again from every place
         assert scan_secrets(long + " : 2token = 'k3yPart8'")[-1][0] == "assign"
     assert secrets(docs).count() == docs.count() and secrets(no_docs).count() == 0
 
 
+# All credentials are made up for the test.
+@pytest.mark.parametrize("text, secret", [
+    ('passphrase = "correct horse battery staple"', "correct horse battery staple"),
+    ("credentials:\n  user: bob\n  value: s3cretXy99z\nother: abcdefgh1234\n", "s3cretXy99z"),
+    ("[credentials]\nvalue = s3cretXy99z\n[colours]\nvalue = blue5blue5blue5\n", "s3cretXy99z"),
+    ("<add key='DbPwd' value='hunter2hunter2' />", "hunter2hunter2"),
+    ('db_pwd = """q8Zk\n21xxLm"""', "q8Zk\n21xxLm"),
+    ("set_passphrase('q8Zk21xxLm')", "q8Zk21xxLm"),
+    (f"blob = {'q8Zk21xxLm' * 6000}\ndb_pass = blob\n", "q8Zk21xxLm" * 6000),
+])
+def test_literals_of_any_syntax_and_length(text, secret):
+    assert [text[a:b] for kind, a, b in scan_secrets(text) if kind == "named"] == [secret]
+
+
+@pytest.mark.parametrize("text", ["a = a + 'qw89'\n" * 20_000 + "secret_a = a", "credentials:\n" * 20_000 + "x: yy\n" * 20_000,
+                                  "secret = abcdefgh1\ndb_pwd = 'a1b2c3d4e5'\n" * 10_000])
+def test_long_texts_are_scanned_in_seconds(text):
+    start = time.monotonic()
+    scan_secrets("a = 'xy12'\n" + text)
+    assert time.monotonic() - start < 20
+
+
 def test_license_statements(spark, docs, no_docs):
     texts = ["Under the MIT-License. x Under the mit LICENSE", "Licensed under the Apache License, Version 2.0.",
              "released by us under the MIT license", "CC BY-NC 4.0", "under the mit licenses", None, "",
@@ -171,3 +197,18 @@ def test_packing_is_whole_and_gapless(docs, no_docs):
     assert all(sum(p[1] for p in parts) == parts[0][2] for parts in pieces.values())
     assert all(n == 64 or n & (n - 1) == 0 for n in (sum(p[1] for p in s) for s in sequences.values()))
     assert pack_documents(no_docs, tokenizer_path()).count() == 0
+
+
+def test_every_weighted_source_has_its_share(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LARGE_QUEUES", 2)
+    monkeypatch.setattr(packing, "SHARED_QUEUES", 3)
+    rows = [(i, "a b c d e f g h i j " * 5, f"s{i % 20}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    weights = {"s3": 3.0, "s17": 1.0}
+    packed = pack_documents(docs, tokenizer_path(), weights=weights, block_tokens=5000).collect()
+    assert {r["doc_id"] for r in packed} == set(range(4000))
+    tokens = Counter()
+    for r in packed:
+        if r["sequence_id"] >> 20 == 0:  # the first block, in which both sources still have documents
+            tokens[f"s{r['doc_id'] % 20}"] += r["length"]
+    assert set(tokens) == set(weights) and tokens["s3"] / tokens["s17"] == pytest.approx(3, rel=0.1)
