@@ -24,13 +24,15 @@ from pyspark.sql import types as T
 from marketspark.functions.columns import EPSILON, full, safe_div, series_window
 from marketspark.functions.ema import macd_columns
 from marketspark.functions.partitioning import by_series
-from marketspark.operators.long_series import exponential_means, percentile_ranks
+from marketspark.operators.long_series import exponential_means, in_parts, percentile_ranks
 from marketspark.schemas import BAR_COLUMNS, INDICATOR_COLUMNS
 from marketspark.session import stored
 
 KEYS = ("ticker",)
 ORDER = "date"
 
+#: Earlier rows that the longest rolling window reads.
+LOOK_BACK = 49
 EMA_COLUMNS = ["ema_12", "ema_26", "macd_line", "macd_signal", "macd_diff"]
 
 
@@ -198,7 +200,7 @@ def fixed_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = O
     rsi_value = F.lit(100.0) - safe_div(
         F.lit(100.0), F.lit(1.0) + safe_div(F.col("_g14"), F.col("_l14") + F.lit(EPSILON)))
     layer4 = layer3.select("*", rsi_value.alias("rsi"))
-    return layer4.drop(*[c for c in layer4.columns if c.startswith("_")])
+    return layer4.drop(*[c for c in layer4.columns if c.startswith("_") and c not in bars.columns])
 
 
 def add_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
@@ -207,12 +209,13 @@ def add_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORD
 
     The windows run first and the exponential means' grouped map last, so all
     of them share the single exchange on ``keys`` below them. With
-    ``long_series``, ranks and exponential means of one series are instead
-    spread over several tasks, at the price of more exchanges.
+    ``long_series``, rolling windows, ranks and exponential means of one series
+    are instead spread over several tasks, at the price of more exchanges.
     """
     if long_series:
         names = ("ret_5d", "ret_20d", "vol_10d")
-        ranked = percentile_ranks(stored(fixed_indicators(bars, keys, order)), keys, names)
+        fixed = in_parts(bars, keys, order, LOOK_BACK, lambda rows, part: fixed_indicators(rows, part, order))
+        ranked = percentile_ranks(stored(fixed), keys, names)
         rows = ranked.withColumn("momentum", _momentum(*(F.col(f"pr_{x}") for x in names)))
         return exponential_means(rows.drop(*(f"pr_{x}" for x in names)), keys, order).drop(*EMA_COLUMNS[:-1])
     return macd(momentum(fixed_indicators(bars, keys, order), keys), keys, order, keep=("macd_diff",))
@@ -234,6 +237,6 @@ def engineer_features(bars: DataFrame, keys: Sequence[str] = KEYS, order: str =
     """
     bar_cols = [c for c in BAR_COLUMNS if c not in keys and c not in ("date", order)]
     extra = [c for c in passthrough if c not in keys and c != order and c not in bar_cols]
-    base = by_series(bars.select(*keys, order, *bar_cols, *extra), keys)
-    df = add_indicators(base, keys, order, long_series)
+    base = bars.select(*keys, order, *bar_cols, *extra)
+    df = add_indicators(base if long_series else by_series(base, keys), keys, order, long_series)
     return df.where(complete_row()).select(*keys, order, *bar_cols, *extra, *INDICATOR_COLUMNS)

@@ -1,4 +1,4 @@
-"""Exponential means, ranks and quantiles of series that may be too long for one task.
+"""Rolling windows, exponential means, ranks and quantiles of series that may be too long for one task.
 
 Years of one-minute bars of a single ticker are a million rows. Here such a
 series is cut into blocks of time or of value. Blocks are worked on in
@@ -7,7 +7,7 @@ parallel, and what passes from one block to the next is a row per block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketspark.functions.partitioning import by_series
+
 FAST, SLOW, SIGNAL = 12, 26, 9
+#: Rows of a series whose rolling windows one task computes.
+PART_ROWS = 20_000
 
 
 def kept(span: int) -> float:
@@ -29,6 +33,32 @@ def time_block(df: DataFrame, order: str) -> Column:
     return F.date_trunc("year" if daily else "day", order)
 
 
+def in_parts(df: DataFrame, keys: Sequence[str], order: str, look_back: int,
+             windows: Callable[[DataFrame, list[str]], DataFrame], part_rows: int = PART_ROWS) -> DataFrame:
+    """``windows(rows, keys)`` over parts of each series instead of whole series.
+
+    ``windows`` adds columns that depend on a row and the ``look_back`` rows
+    before it. Each part also gets that many rows of the part before, which
+    are dropped afterwards, so every frame is as full as in the whole series.
+    A row's place in its series follows from the row counts of time blocks.
+    """
+    if not 0 <= look_back <= part_rows:
+        raise ValueError(f"a part of {part_rows} rows cannot hold the {look_back} rows before the next one")
+    spread = [*keys, "_block"]
+    rows = df.withColumn("_block", time_block(df, order))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*spread).agg(F.count("*").alias("_rows")).select(
+        *spread, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*spread).orderBy(order)) - 1
+    placed = rows.withColumn("_place", place).join(before, spread).withColumn("_place", F.col("_place") + F.col("_before"))
+    own = F.floor(F.col("_place") / part_rows)
+    also_next = F.col("_place") % part_rows >= part_rows - look_back
+    parts = placed.withColumn("_own", own).withColumn(
+        "_part", F.explode(F.when(also_next, F.array("_own", F.col("_own") + 1)).otherwise(F.array("_own"))))
+    done = windows(by_series(parts.drop("_block", "_before", "_place"), [*keys, "_part"]), [*keys, "_part"])
+    return done.where("_part = _own").drop("_part", "_own")
+
+
 def exponential_means(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Adds ``ema_12, ema_26, macd_line, macd_signal, macd_diff`` of close.
 
@@ -73,7 +103,9 @@ def exponential_means(df: DataFrame, keys: Sequence[str], order: str) -> DataFra
     def signal_of(name: str, span: int) -> Column:
         return echo(span, F.col("_k"), F.pow) * F.col(name)
 
-    rows = rows.join(blocks.groupBy(*keys).applyInPandas(pass_on, T.StructType(fields)), spread)
+    # The hint keeps the rows where they are: if they were broadcast to the states, one task would get a whole series.
+    states = blocks.groupBy(*keys).applyInPandas(pass_on, T.StructType(fields)).hint("shuffle_hash")
+    rows = rows.join(states, spread)
     fast = F.col("_fast") + fade(FAST) * F.col("_fast_before")
     slow = F.col("_slow") + fade(SLOW) * F.col("_slow_before")
     signal = (F.col("_signal") + fade(SIGNAL) * F.col("_signal_before")

@@ -11,12 +11,21 @@ from pyspark.sql import functions as F
 from marketspark.functions.ema import macd_columns
 from marketspark.operators.anomalies import (detect_anomalies, drawn_rows, isolation_forest_fit,
                                              isolation_forest_score)
-from marketspark.operators.indicators import engineer_features, percentile_rank_of
-from marketspark.operators.long_series import exponential_means, percentile_ranks, quantiles, value_positions
+from marketspark.operators.indicators import LOOK_BACK, engineer_features, fixed_indicators, percentile_rank_of
+from marketspark.operators.long_series import (exponential_means, in_parts, percentile_ranks, quantiles,
+                                               value_positions)
 
 MEANS = ["ema_12", "ema_26", "macd_line", "macd_signal", "macd_diff"]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def small_partitions(spark):
+    """Partitions of these small series are not merged, so that tests see how rows are spread."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="module")
 def minutes(spark):
     """One ticker with 60,000 one-minute bars, and a short one."""
@@ -48,6 +57,22 @@ def test_means_of_daily_rows(spark):
     np.testing.assert_allclose([r["macd_diff"] for r in got], macd_columns(closes)["macd_diff"], rtol=0, atol=1e-9)
 
 
+@pytest.mark.parametrize("part_rows", [LOOK_BACK, 1_000])
+def test_rolling_windows_of_parts_equal_those_of_the_series(minutes, part_rows):
+    rows = minutes.where(F.col("at") < F.timestamp_micros(F.lit(1_700_000_000_000_000 + 5_000 * 60_000_000))).withColumn(
+        "volume", F.pmod(F.xxhash64("at"), F.lit(1000)))
+    whole = fixed_indicators(rows, ["ticker"], "at")
+    parts = in_parts(rows, ["ticker"], "at", LOOK_BACK, lambda part, keys: fixed_indicators(part, keys, "at"), part_rows)
+    assert parts.columns == whole.columns and parts.count() == 5_030
+    assert parts.exceptAll(whole).isEmpty()
+    assert parts.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_parts_shorter_than_their_windows_are_refused(minutes):
+    with pytest.raises(ValueError, match="10 rows"):
+        in_parts(minutes, ["ticker"], "at", LOOK_BACK, lambda part, keys: part, 10)
+
+
 def test_ranks_equal_those_of_a_whole_sort(spark, minutes):
     # A third of the values are equal, some are missing, and 0 and both signs occur.
     x = F.when(F.second("at") % 2 == 1, None).when(F.minute("at") % 3 == 0, F.lit(0.0)).otherwise(F.col("step"))
