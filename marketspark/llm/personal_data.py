@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketspark.llm.text import stored, whole_text
@@ -18,26 +18,10 @@ FORMATS = {
 }
 #: Words with a digit or an at sign: what may identify someone.
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: The last one or two words of a text.
+LAST_WORDS = r"(?<!\S)(\S++(?:\s++\S++)?+)\s*+$"
 CONTEXT = "context"
-
-
-def found_spans(text: Column, pattern: str) -> Column:
-    """All matches from left to right as ``array<struct<start, end, value>>``, in code points.
-
-    The text between matches gives their places.
-    """
-    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, value: F.struct(F.char_length(gap).alias("gap"), value.alias("value")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + pair["gap"]
-        end = begin + F.char_length(pair["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    return F.aggregate(F.filter(pairs, lambda pair: pair["value"].isNotNull()), start, add, lambda state: state["spans"])
+KINDS = [*FORMATS, CONTEXT]
 
 
 def digits(value: Column) -> Column:
@@ -65,6 +49,25 @@ def valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def match(kind: int, i: Column | int = 0, gap: Column | str = "", value: Column | str = "") -> Column:
+    """A match: its number among those of its kind, its length and that of the text before it, and what its kind needs."""
+    value, gap, word = F.lit(value), F.lit(gap), kind == len(FORMATS)
+    return F.struct(
+        F.lit(kind).alias("kind"), F.lit(i).alias("i"), F.char_length(gap).alias("gap"), F.char_length(value).alias("length"),
+        (value if word else F.lit(None).cast("string")).alias("value"),
+        (F.regexp_extract(gap, LAST_WORDS, 1) if word else F.lit(None).cast("string")).alias("words"),
+        (valid(KINDS[kind], value) if 0 <= kind < len(FORMATS) else F.lit(False)).alias("good"))
+
+
+def matches(kind: int, text: Column, pattern: str) -> Column:
+    """An array of all matches from left to right."""
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    # After the last match comes a gap without a value.
+    return F.transform(F.filter(pairs, lambda pair: pair["value"].isNotNull()),
+                       lambda pair, i: match(kind, i, pair["gap"], pair["value"]))
+
+
 def trusted_contexts(graph: DataFrame, rounds: int, support: int, least: float) -> DataFrame:
     """``context, value`` edges of ``graph(context, value, seed)`` that lead to new identifiers.
 
@@ -88,55 +91,64 @@ def trusted_contexts(graph: DataFrame, rounds: int, support: int, least: float)
     return trust.where(F.col("context_trust") >= least).select("context", "value")
 
 
+def placed_matches(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, kind, start, end, value, context, good`` of every match, and a row of kind -1 for each document.
+
+    Places are sums over the matches before, in code points, so the work
+    grows with a text's length only. ``context`` holds the two words before
+    an identifier, of any length, and ``good`` tells valid known formats.
+    """
+    text, document = F.col("text"), F.array(match(-1))
+    found = F.concat(document, *(matches(kind, text, pattern) for kind, pattern in enumerate([*FORMATS.values(), IDENTIFIER])))
+    rows = (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
+            .select("doc_id", "row", F.explode(F.when(text.rlike("[0-9@]"), found).otherwise(document)).alias("match"))
+            .select("doc_id", "row", "match.*").repartition("row"))
+    word = F.col("kind") == len(FORMATS)
+    before = Window.partitionBy("row", "kind").orderBy("i")
+    start = F.sum(F.col("gap") + F.col("length")).over(before) - F.col("length")
+    words = F.concat_ws(" ", F.lag("value", 2).over(before), F.lag("words").over(before), F.lag("value").over(before), "words")
+    rows = rows.select("doc_id", "row", "kind", "length", "value", "good", start.alias("start"), words.alias("words"))
+    value = F.regexp_replace("value", r"""[.,;:!?)"']+$""", "")
+    return rows.select("doc_id", "row", "kind", "good", "start", value.alias("value"),
+                       (F.col("start") + F.when(word, F.char_length(value)).otherwise(F.col("length"))).alias("end"),
+                       F.regexp_replace(F.lower(F.regexp_extract("words", LAST_WORDS, 1)), r"\s+", " ").alias("context"))
+
+
 def personal_data(docs: DataFrame, rounds: int = 2, support: int = 5, least: float = 0.8) -> DataFrame:
     """Per document: ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans``.
 
     ``spans`` lists ``kind:start:end`` by start, joined by commas;
     ``base_sha256`` is the checksum of that list without spans of kind
-    ``context``. Whole texts are read; a null text is empty.
+    ``context``. Whole texts are read; a null text is empty. Every row is a
+    document of its own, also if it repeats another or has no ``doc_id``.
 
     Known formats are the seeds. The two words before an identifier are its
     context, whatever the identifier looks like; contexts in which mostly known
     identifiers stand point to unknown ones of any form.
     """
-    some = F.col("text").rlike("[0-9@]")
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-    def of_kind(kind: str) -> Column:
-        spans = found_spans(F.col("text"), FORMATS[kind])
-        return F.when(some, F.filter(spans, lambda s: valid(kind, s["value"]))).otherwise(none).alias(kind)
-
-    def before(s: Column) -> Column:
-        return F.substring(F.col("text"), F.greatest(s["start"] - 59, F.lit(1)), F.least(s["start"], F.lit(60)))
-
-    words = F.when(some, F.transform(found_spans(F.col("text"), IDENTIFIER), lambda s: F.struct(
-        s["start"].alias("start"), F.regexp_replace(s["value"], r"""[.,;:!?)"']+$""", "").alias("value"),
-        F.lower(F.regexp_extract(before(s), r"((?:\S+\s+)?\S+)\s*$", 1)).alias("before"))))
-    rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
-                  .select("doc_id", "row", *map(of_kind, FORMATS), words.alias("words")))
-
-    known = F.concat(*FORMATS)
-    end = F.col("word.start") + F.char_length("word.value")
-    words = rows.select("row", known.alias("known"), F.explode("words").alias("word")).select(
-        "row", F.col("word.start").alias("start"), end.alias("end"), F.col("word.value").alias("value"),
-        F.regexp_replace("word.before", r"\s+", " ").alias("context"),
-        F.exists("known", lambda s: (s["start"] < end) & (F.col("word.start") < s["end"])).alias("seed"))
-    words = stored(words.where("start < end and context <> ''"))
+    word, known = F.col("kind") == len(FORMATS), F.col("good")
+    # An identifier is a seed if a known span that starts before its end also ends after its start.
+    so_far = Window.partitionBy("row").orderBy(F.when(word, F.col("end")).otherwise(F.col("start")), F.when(word, 0).otherwise(1))
+    reach = F.max(F.when(known, F.col("end"))).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    rows = stored(placed_matches(docs).where(known | word | (F.col("kind") < 0))
+                  .withColumn("seed", F.coalesce(reach > F.col("start"), F.lit(False))))
+
+    words = rows.where(word & (F.col("start") < F.col("end")) & (F.col("context") != "")).select(
+        "row", "kind", "start", "end", "value", "context", "seed")
     new = words.where("not seed").join(trusted_contexts(words, rounds, support, least), ["context", "value"])
-    new = new.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("new"))
+    spans = rows.where(~word).select("row", "doc_id", "kind", "start", "end").unionByName(
+        new.select("row", "kind", "start", "end"), allowMissingColumns=True)
 
-    def shown(kind: str, order: int, spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), F.concat_ws(
-            ":", F.lit(kind), s["start"].cast("string"), s["end"].cast("string")).alias("span")))
+    names = F.array(*map(F.lit, KINDS))
+    span = F.struct("start", "kind", F.concat_ws(":", F.get(names, F.col("kind")), F.col("start").cast("string"),
+                                                 F.col("end").cast("string")).alias("span"))
 
-    def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(F.array_sort(spans), lambda s: s["span"]), ",")
+    def joined(chosen: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.when(chosen, span))), lambda s: s["span"]), ",")
 
-    base = F.concat(*(shown(kind, i, F.col(kind)) for i, kind in enumerate(FORMATS)))
-    added = shown(CONTEXT, len(FORMATS), F.coalesce("new", F.array().cast("array<struct<start:int,end:int>>")))
-    return rows.join(new, "row", "left").select(
-        "doc_id", *(F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in FORMATS),
-        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.concat(base, added)).alias("spans"))
+    return spans.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), *(F.count_if(F.col("kind") == i).alias(f"n_{kind}") for i, kind in enumerate(FORMATS)),
+        F.sha2(joined((F.col("kind") >= 0) & ~word), 256).alias("base_sha256"), joined(F.col("kind") >= 0).alias("spans")).drop("row")
 
 
 def run_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,23 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("item", ["{0}, ", "a{0}@b.example ", "+49 30 {0:07} or "])
+def test_a_text_of_100_000_numbers_takes_seconds(spark, item):
+    text = "".join(item.format(i) for i in range(100_000))
+    begin = time.monotonic()
+    row = personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert time.monotonic() - begin < 60
+    assert row["base_sha256"] == hashlib.sha256(",".join(personal_spans(text)).encode()).hexdigest()
+
+
+def test_context_words_may_be_long(spark):
+    before = f"{'long' * 50} {'word' * 50}"
+    texts = [f"{before} id{i}@mail.example today" for i in range(20)] + [f"{before} id77@intranet today", f"x{before} id77@intranet"]
+    found = {r["doc_id"]: r["spans"] for r in personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert found[20] == "context:402:415" and found[21] == ""
+
+
 def test_contexts_lead_to_unknown_identifiers(spark):
     texts = [f"please write member id{i}@mail.example today" for i in range(20)]
     texts += ["please write member id77@intranet today", "some other thing id78@intranet today"]
