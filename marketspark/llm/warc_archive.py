@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.partitioning import shuffle_partitions
+from marketspark.llm.text import stored
 from marketspark.session import scratch_path
 from marketspark.sources.tables import read_table
 
@@ -22,6 +23,8 @@ from marketspark.sources.tables import read_table
 REVISIT_BYTES = 1000
 #: Bounds the size of an archive file, which is read as a whole.
 RECORDS_PER_FILE = 20_000
+#: Payloads whose responses every task knows; the others are looked up by a join.
+FREQUENT = 100_000
 LINE = "\r\n"
 RECORD_END = LINE + LINE
 INDEX = pa.schema([("run", pa.string()), ("url_key", pa.string()), ("captured_at", pa.string()), ("page_id", pa.int64()),
@@ -31,19 +34,59 @@ INDEX_TYPES = ("run string, url_key string, captured_at string, page_id bigint,
                "payload_digest string, record_type string, refers_to bigint")
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def with_responses(rows: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """Adds ``response_id`` and ``revisit`` to ``rows(page_id, url, captured_at, digest, bytes, html)``.
+
+    The response of a payload is its row with the largest ``page_id``, then
+    URL and time. Rows that repeat it whole are counted, one of them stays a
+    response, and the others become revisits. Only digests are compared to
+    find out. The ``frequent`` commonest payloads are then marked by a
+    broadcast, so pages that fill much of a crawl are never shuffled to one task.
+    """
+    identity = ["page_id", "url", "captured_at"]
+    copies = rows.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest", *identity).agg(F.count("*").alias("times"))
+    table = stored(copies.groupBy("digest").agg(F.max(F.struct(*identity, "times")).alias("response"), F.sum("times").alias("copies"))
+                   .where("copies > 1"))
+    common = table.orderBy(F.desc("copies"), "digest").limit(frequent).drop("copies")
+    marked = rows.join(F.broadcast(common), "digest", "left")
+    if table.count() > frequent:
+        # Rows that need no other match get a key of their own, which spreads them.
+        settled = F.col("response").isNotNull() | (F.col("bytes") < REVISIT_BYTES)
+        key = F.when(settled, F.concat(F.lit("-"), F.rand(1).cast("string"))).otherwise(F.col("digest"))
+        others = table.join(F.broadcast(common), "digest", "left_anti").select(F.col("digest").alias("key"), F.col("response").alias("other"))
+        marked = (marked.withColumn("key", key).join(others, "key", "left")
+                  .withColumn("response", F.coalesce("response", "other")).drop("key", "other"))
+    is_response = F.lit(True)
+    for name in identity:
+        is_response = is_response & F.col(name).eqNullSafe(F.col("response")[name])
+    repeated = F.coalesce(is_response & (F.col("response.times") > 1), F.lit(False))
+    revisit = F.col("response").isNotNull() & ~is_response
+
+    def shown(part: DataFrame, revisits: Column) -> DataFrame:
+        return part.select(*rows.columns, F.col("response.page_id").alias("response_id"), revisits.alias("revisit"))
+
+    if table.where("response.times > 1").isEmpty():
+        return shown(marked, revisit)
+    # Equal rows are counted before they are shuffled.
+    groups = marked.where(repeated).groupBy("digest", "bytes", *identity, "response").agg(F.first("html").alias("html"), F.count("*").alias("n"))
+    first = groups.select("*", F.lit(1).alias("copy"))
+    again = groups.withColumn("html", F.lit("")).select("*", F.explode(F.sequence(F.lit(2), F.col("n").cast("int"))).alias("copy"))
+    return shown(marked.where(~repeated), revisit).unionByName(shown(first.unionByName(again), F.col("copy") > 1))
+
+
+def write_archives(pages: DataFrame, path: str, frequent: int = FREQUENT) -> None:
     """Write ``pages(page_id, url, html, captured_at)`` as gzipped WARC files under ``path``.
 
     Of equal payloads of at least 1000 bytes, the one with the largest
-    ``page_id`` is a response and the others revisit it. Null pages are empty.
-    White space in a URL is escaped, as it would break the header.
+    ``page_id`` is a response and the others revisit it, also where a whole row
+    is repeated or has no ``page_id``. Null pages are empty; an empty table
+    gives archives without records. White space in a URL is escaped, as it
+    would break the header.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), "captured_at",
                         F.sha1(html).alias("digest"), F.octet_length(html).alias("bytes"))
-    kept = (rows.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest")
-            .agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    rows = rows.join(kept, "digest", "left").withColumn("revisit", F.coalesce(F.col("page_id") < F.col("response_id"), F.lit(False)))
+    rows = with_responses(rows, frequent)
 
     def header(name: str, *value: Column | str) -> Column:
         parts = [F.lit(part) if isinstance(part, str) else F.coalesce(part.cast("string"), F.lit("")) for part in value]
@@ -161,6 +204,8 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     record_type, refers_to``. Each archive gives a sorted run. Ranges of the
     index, cut by URL and time so that one much-captured URL fills several,
     are merged in parallel; read in partition order, they are one history.
+    There are at least as many ranges as archives, so a range holds about as
+    many captures as one archive, however large the crawl.
     """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +220,8 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     keys = ["url_key", "captured_at", "page_id"]
-    return (files.mapInArrow(runs, INDEX_TYPES).repartitionByRange(shuffle_partitions(files), *keys)
+    ranges = max(shuffle_partitions(files), files.select("path").count())
+    return (files.mapInArrow(runs, INDEX_TYPES).repartitionByRange(ranges, *keys)
             .sortWithinPartitions("run", *keys).mapInArrow(merge, INDEX_TYPES).drop("run"))
 
 

@@ -178,6 +178,33 @@ def test_archives_round_trip(spark):
         assert got[page_id] == (len(data), hashlib.sha1(data).hexdigest(), *again)
 
 
+@pytest.mark.parametrize("frequent", [1, 100])
+def test_one_of_repeated_pages_is_the_response(spark, frequent):
+    common, other, alone = "a" * 1000, "b" * 2000, "c" * 3000
+    pages = ([(9, "http://a.example/", common)] * 5 + [(i, "http://a.example/", common) for i in range(8)]
+             + [(None, "http://a.example/", common), (9, "http://b.example/", common)]
+             + [(20, "http://c.example/", other)] * 2 + [(21, "http://c.example/", other), (30, "http://d.example/", alone)]
+             + [(40, "http://e.example/", "small")] * 2 + [(None, None, alone + "d")] * 2)
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string").selectExpr("*", "timestamp'2024-01-01' captured_at")
+    path = scratch_path(spark, "archives")
+    write_archives(table.repartition(3), path, frequent)
+    rows = capture_index(spark, path).collect()
+    assert Counter((r["page_id"], r["payload_digest"]) for r in rows) == Counter(
+        (page_id, hashlib.sha1(html.encode()).hexdigest()) for page_id, _, html in pages)
+    large = [r for r in rows if r["payload_bytes"] >= 1000]
+    responses = {r["payload_digest"]: r["page_id"] for r in large if r["record_type"] == "response"}
+    assert sorted(responses.values(), key=str) == [21, 30, 9, None]
+    assert sum(r["record_type"] == "response" for r in large) == 4
+    assert all(r["refers_to"] == responses[r["payload_digest"]] for r in large if r["record_type"] == "revisit")
+    assert {r["record_type"] for r in rows if r["payload_bytes"] < 1000} == {"response"}
+
+
+def test_no_pages(spark):
+    path = scratch_path(spark, "archives")
+    write_archives(spark.createDataFrame([], "page_id bigint, url string, html string, captured_at timestamp"), path)
+    assert capture_index(spark, path).count() == 0
+
+
 @pytest.mark.parametrize("runs", [0, 1, 2, 5, 8])
 def test_loser_tree_merges(runs):
     entries = [{"url_key": f"u{i * 7919 % 31}", "captured_at": str(i % 3), "page_id": i} for i in range(100)]
