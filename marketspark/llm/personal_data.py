@@ -20,6 +20,8 @@ FORMATS = {
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 #: The last one or two words of a text.
 LAST_WORDS = r"(?<!\S)(\S++(?:\s++\S++)?+)\s*+$"
+#: Contexts that every task knows; the others are looked up by a join.
+FREQUENT = 100_000
 CONTEXT = "context"
 KINDS = [*FORMATS, CONTEXT]
 
@@ -68,7 +70,7 @@ def matches(kind: int, text: Column, pattern: str) -> Column:
                        lambda pair, i: match(kind, i, pair["gap"], pair["value"]))
 
 
-def trusted_contexts(graph: DataFrame, rounds: int, support: int, least: float) -> DataFrame:
+def trusted_contexts(graph: DataFrame, rounds: int, support: int, least: float, frequent: int = FREQUENT) -> DataFrame:
     """``context, value`` edges of ``graph(context, value, seed)`` that lead to new identifiers.
 
     Seeds are trusted. A context is trusted as far as the different values in
@@ -80,9 +82,12 @@ def trusted_contexts(graph: DataFrame, rounds: int, support: int, least: float)
     edges = stored(graph.groupBy("context", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")))
     trust = edges.select("context", "value", "seed", F.col("seed").alias("trust"))
     for _ in range(rounds):
-        contexts = (trust.groupBy("context").agg(F.avg("trust").alias("context_trust"), F.count("*").alias("values"))
-                    .where(F.col("values") >= support).drop("values"))
-        linked = edges.join(contexts, "context")
+        contexts = stored(trust.groupBy("context").agg(F.avg("trust").alias("context_trust"), F.count("*").alias("values"))
+                          .where(F.col("values") >= support))
+        # Contexts of many values meet them by a broadcast, so that no task gets all values of one.
+        common = F.broadcast(contexts.orderBy(F.desc("values"), "context").limit(frequent).drop("values"))
+        others = contexts.drop("values").join(common, "context", "left_anti")
+        linked = edges.join(common, "context").unionByName(edges.join(common, "context", "left_anti").join(others, "context"))
         speaks = F.col("context_trust") >= least
         doubt = F.exp(F.sum(F.when(speaks, F.log(1.0 - F.least("context_trust", F.lit(0.999)))).otherwise(0.0)))
         together = F.when(4 * F.count_if(speaks) >= F.count("*"), 1.0 - doubt).otherwise(0.0)

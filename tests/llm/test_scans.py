@@ -16,7 +16,7 @@ from marketspark.llm import packing
 from marketspark.llm.license_scan import TEXTS as LICENSE_TEXTS
 from marketspark.llm.license_scan import license_paragraphs, license_statements
 from marketspark.llm.packing import WordEncoder, pack_documents, tokenizer_path
-from marketspark.llm.personal_data import personal_data
+from marketspark.llm.personal_data import personal_data, trusted_contexts
 from marketspark.llm.secret_scan import assignments, scan_secrets, secrets
 from marketspark.llm.warc_archive import capture_index, merge_runs, write_archives
 from marketspark.session import scratch_path
@@ -72,6 +72,14 @@ def test_context_words_may_be_long(spark):
     assert found[20] == "context:402:415" and found[21] == ""
 
 
+def test_trust_is_the_same_by_broadcast_and_by_join(spark):
+    rng = random.Random(5)
+    rows = [(f"c{rng.randrange(9)}", f"v{rng.randrange(300)}") for _ in range(900)]
+    graph = spark.createDataFrame([(c, v, int(v[1:]) % 10 > 0 and c != "c3") for c, v in rows], "context string, value string, seed boolean")
+    found = [sorted(map(tuple, trusted_contexts(graph, 2, 5, 0.8, frequent).collect())) for frequent in (1, 100)]
+    assert found[0] == found[1] != []
+
+
 def test_contexts_lead_to_unknown_identifiers(spark):
     texts = [f"please write member id{i}@mail.example today" for i in range(20)]
     texts += ["please write member id77@intranet today", "some other thing id78@intranet today"]
