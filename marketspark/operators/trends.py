@@ -56,7 +56,12 @@ def trend_aggregates(features: DataFrame, keys: Sequence[str] = KEYS,
     Unrounded. The slope of a single row is 0 and its r2 NULL; a flat series
     has slope 0 and r2 1. ``extra_aggs`` are computed in the same aggregate.
     """
-    df = trend_inputs(features, keys, order)
+    return measured_trends(trend_inputs(features, keys, order), keys, order, extra_aggs)
+
+
+def measured_trends(df: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
+                    extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    """``trend_aggregates`` of rows that already have the columns of ``trend_inputs``."""
     in_range = F.col("pos") >= F.col("n_rows") - F.lit(RANGE_ROWS)
     enough = F.count(F.lit(1)) >= RANGE_MIN_ROWS
     agg = df.groupBy(*keys).agg(

@@ -68,13 +68,13 @@ def distinct_trades(trades: DataFrame, interval: str) -> DataFrame:
         .withColumn("bar_start", bucket_start("ts", interval))
 
 
-def bars_from_distinct_trades(trades: DataFrame) -> DataFrame:
-    """OHLCV per (ticker, bar_start) from already de-duplicated trades.
+def bars_from_distinct_trades(trades: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+    """OHLCV per ``keys`` and bar_start from already de-duplicated trades.
 
     Open is the earliest trade (ties: smallest id, then price), close the latest (ties:
     largest id, then price).
     """
-    agg = trades.groupBy("ticker", "bar_start").agg(
+    agg = trades.groupBy(*keys, "bar_start").agg(
         F.min(F.struct("ts", "trade_id", "price")).alias("first"),
         F.max(F.struct("ts", "trade_id", "price")).alias("last"),
         F.max("price").alias("high"),
@@ -83,7 +83,7 @@ def bars_from_distinct_trades(trades: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("trades"),
     )
     return agg.select(
-        "ticker", "bar_start",
+        *keys, "bar_start",
         F.col("first.price").alias("open"), "high", "low",
         F.col("last.price").alias("close"), "volume", "trades")
 
@@ -101,15 +101,21 @@ def bars_at_intervals(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
     """The bars of ``resample_bars`` at each interval, told apart by an ``interval`` column.
 
     Trades are read once, for the shortest interval. Every interval divides
-    the longer ones, so the other bars are merged from those.
+    the longer ones, so the other bars are merged from those. A ticker's trades
+    within one bar of the longest interval meet in one task, so all bars are
+    built where the trades are and only the trades are shuffled.
     """
-    shortest = resample_bars(trades, min(intervals, key=interval_micros))
+    span = ["ticker", "span"]
+    near = trades.withColumn("span", bucket_start("ts", max(intervals, key=interval_micros))).repartition(*span)
+    distinct = valid_trades(near).select(*TRADE_KEY, "span").distinct() \
+        .withColumn("bar_start", bucket_start("ts", min(intervals, key=interval_micros)))
+    shortest = bars_from_distinct_trades(distinct, span)
     starts = F.explode(F.array(*[
         F.struct(F.lit(i).alias("interval"), bucket_start("bar_start", i).alias("start")) for i in intervals]))
-    return shortest.select("*", starts.alias("to")).groupBy("ticker", "to.interval", "to.start").agg(
+    return shortest.select("*", starts.alias("to")).groupBy(*span, "to.interval", "to.start").agg(
         F.min_by("open", "bar_start").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
         F.max_by("close", "bar_start").alias("close"), F.sum("volume").alias("volume"),
-        F.sum("trades").alias("trades")).withColumnRenamed("start", "bar_start")
+        F.sum("trades").alias("trades")).withColumnRenamed("start", "bar_start").drop("span")
 
 
 def trade_quality_report(trades: DataFrame, accept_after_end_hours: int = 1) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from builders import bar_rows, bars, data_dir
 from marketspark.operators.market import benchmark_comparison, market_breadth
 from marketspark.plans.daily import daily_market_run
-from marketspark.plans.hourly import hourly_market_run, intraday_market_run
+from marketspark.plans.hourly import hourly_market_run, intraday_market_run, long_tickers
 from marketspark.plans.periods import multi_period_run
+from marketspark.session import stored
 from marketspark.sinks.writers import zone_paths
 from marketspark.sources.gaps import bar_gaps
 from marketspark.sources.results import MissingOutput, dashboard_rebuild
 from marketspark.sources.tables import read_table
+from marketspark.sources.trades import bars_at_intervals, resample_bars
 
 
 def test_gaps_are_judged_by_the_ticker_s_own_exchange(spark):
@@ -65,6 +67,38 @@ def test_intraday_run_at_one_hour_equals_the_hourly_run(spark):
         intraday_market_run(trades, ["1h", "2h"])
 
 
+@pytest.fixture(scope="module")
+def made_up_trades(spark):
+    """A trade about every minute of four days for LONG and of two hours for SHRT; every tenth comes twice."""
+    def ticker(name, minutes):
+        return spark.range(minutes).select(
+            F.col("id").alias("trade_id"), F.lit(name).alias("ticker"),
+            F.timestamp_micros(F.lit(1_780_272_000_000_000) + F.col("id") * 61_000_000).alias("ts"),
+            F.round(F.lit(100.0) + F.sin(F.col("id") / 50) * 9 + F.rand(5), 2).alias("price"),
+            (F.pmod(F.xxhash64("id"), F.lit(500)) + 1).cast("double").alias("size"))
+    trades = ticker("LONG", 5_760).union(ticker("SHRT", 120))
+    trades = trades.union(trades.where("trade_id % 10 = 0")).withColumn("received_at", F.col("ts"))
+    return trades.persist()
+
+
+def test_only_trades_are_shuffled_to_build_bars(made_up_trades):
+    bars = bars_at_intervals(made_up_trades, ["1m", "1h", "1d"])
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    for interval in ("1m", "1h", "1d"):
+        want = resample_bars(made_up_trades, interval)
+        got = bars.where(F.col("interval") == interval).select(want.columns)
+        assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_short_series_are_not_stored_and_long_ones_give_the_same(spark, made_up_trades, monkeypatch):
+    kept = []
+    monkeypatch.setattr("marketspark.operators.anomalies.stored", lambda df: kept.append(df) or stored(df))
+    whole = sorted(intraday_market_run(made_up_trades, ["1m", "1h"]).collect())
+    assert not kept and [(r["ticker"], r["interval"]) for r in whole] == [("LONG", "1h"), ("LONG", "1m"), ("SHRT", "1m")]
+    assert [r["ticker"] for r in long_tickers(made_up_trades, "1m", 1_000).collect()] == ["LONG"]
+    assert sorted(intraday_market_run(made_up_trades, ["1m", "1h"], long_series=1_000).collect()) == whole and kept
+
+
 @pytest.fixture(scope="module")
 def daily(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("daily"))
