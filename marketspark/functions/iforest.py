@@ -43,6 +43,7 @@ class Forest:
     feature: np.ndarray     # (trees, nodes) int16, -1 for leaves
     threshold: np.ndarray   # (trees, nodes) float64
     leaf_size: np.ndarray   # (trees, nodes) int32, rows held by each leaf
+    own_lengths: np.ndarray | None = None  # (trees, rows) path lengths of the grown rows, if each tree held them all
 
     @property
     def n_trees(self) -> int:
@@ -68,6 +69,28 @@ def empty_forest(n_trees: int, sample_size: int, depth_limit: int) -> Forest:
                   np.zeros(shape, dtype=np.int32))
 
 
+def varying_features(x: np.ndarray, repeated: np.ndarray, row_of: np.ndarray, starts: np.ndarray,
+                     counts: np.ndarray) -> np.ndarray:
+    """Per node and feature, whether the feature is not constant among the node's ``counts`` rows from ``starts`` on.
+
+    Only features with ``repeated`` values can be, and two rows that differ
+    settle it for most nodes; the others are looked through whole.
+    """
+    varying = np.ones((starts.size, x.shape[1]), dtype=bool)
+    for f in repeated:
+        values = x[:, f]
+        found = np.abs(values[row_of[starts]] - values[row_of[starts + 1]]) > CONSTANT_RANGE
+        found &= not np.isnan(values).any()
+        unsure = np.flatnonzero(~found)
+        if unsure.size:
+            size = counts[unsure]
+            first = np.cumsum(size) - size
+            held = values[row_of[np.arange(size.sum()) + np.repeat(starts[unsure] - first, size)]]
+            found[unsure] = np.maximum.reduceat(held, first) - np.minimum.reduceat(held, first) > CONSTANT_RANGE
+        varying[:, f] = found
+    return varying
+
+
 def grow_forest(x: np.ndarray, n_trees: int = 200, max_samples: int = 256,
                 seed: int = 42) -> Forest:
     """Grow ``n_trees`` isolation trees on the rows of ``x`` (n rows, k features).
@@ -99,56 +122,58 @@ def grow_forest(x: np.ndarray, n_trees: int = 200, max_samples: int = 256,
         sample = np.broadcast_to(np.arange(n), (n_trees, n))
     else:
         sample = np.argpartition(keys, psi - 1, axis=1)[:, :psi]
-    tree_of = np.repeat(np.arange(n_trees), psi)
+    # The rows of one node stand together in ``row_of``.
     row_of = sample.ravel()
-    node_of = np.zeros(tree_of.size, dtype=np.int64)
+    counts = np.full(n_trees, psi)
+    tree_of, heap_of = np.arange(n_trees), np.zeros(n_trees, dtype=np.int64)
+    by_feature = x.T.ravel()  # the values of feature f start at f * n
+    repeated = np.flatnonzero(~(np.diff(np.sort(x, axis=0), axis=0) > CONSTANT_RANGE).all(axis=0))
+    if psi == n:
+        forest.own_lengths = np.zeros((n_trees, n))
 
     for depth in range(depth_limit + 1):
-        if tree_of.size == 0:
-            break
-        gid = tree_of * n_nodes + node_of
-        order = np.argsort(gid, kind="stable")
-        tree_of, row_of, node_of, gid = tree_of[order], row_of[order], node_of[order], gid[order]
-        starts = np.flatnonzero(np.r_[True, gid[1:] != gid[:-1]])
-        counts = np.diff(np.r_[starts, gid.size])
-        vals = x[row_of]
-        lo = np.minimum.reduceat(vals, starts, axis=0)
-        hi = np.maximum.reduceat(vals, starts, axis=0)
-        varying = (hi - lo) > CONSTANT_RANGE
+        split = (counts > 1) & (depth < depth_limit)
+        varying = varying_features(x, repeated, row_of, (np.cumsum(counts) - counts)[split], counts[split])
         n_varying = varying.sum(axis=1)
-        node_tree = tree_of[starts]
-        node_heap = node_of[starts]
-
-        leaf = (counts <= 1) | (n_varying == 0) | (depth == depth_limit)
-        leaf_size[node_tree[leaf], node_heap[leaf]] = counts[leaf]
-
-        split = ~leaf
+        split[split] = n_varying > 0
+        ends = np.flatnonzero(~split)
+        leaf_size[tree_of[ends], heap_of[ends]] = counts[ends]
+        inner = np.repeat(split, counts)
+        if psi == n:
+            held = np.repeat(tree_of[ends] * n, counts[ends]) + np.compress(~inner, row_of)
+            forest.own_lengths.ravel()[held] = np.repeat(depth + average_path_length(counts[ends]), counts[ends])
         n_split = int(split.sum())
         if n_split == 0:
             break
-        u_feature = rng.random(n_split)
-        u_threshold = rng.random(n_split)
-        pick = np.floor(u_feature * n_varying[split]).astype(np.int64)
-        cum = np.cumsum(varying[split], axis=1)
-        f = np.argmax(cum > pick[:, None], axis=1)
-        rows = np.arange(n_split)
-        f_lo = lo[split][rows, f]
-        f_hi = hi[split][rows, f]
-        thr = f_lo + u_threshold * (f_hi - f_lo)
-        feature[node_tree[split], node_heap[split]] = f
-        threshold[node_tree[split], node_heap[split]] = thr
-
-        # Route the rows of split nodes to their children; rows of leaves stop.
-        node_split = np.repeat(split, counts)
-        node_feat = np.zeros(starts.size, dtype=np.int64)
-        node_feat[split] = f
-        node_thr = np.zeros(starts.size, dtype=np.float64)
-        node_thr[split] = thr
-        entry_feat = np.repeat(node_feat, counts)
-        entry_thr = np.repeat(node_thr, counts)
-        go_right = x[row_of, entry_feat] >= entry_thr
-        node_of = 2 * node_of + 1 + go_right
-        tree_of, row_of, node_of = tree_of[node_split], row_of[node_split], node_of[node_split]
+        varying, n_varying = varying[n_varying > 0], n_varying[n_varying > 0]
+        row_of = np.compress(inner, row_of)
+        counts, tree_of, heap_of = counts[split], tree_of[split], heap_of[split]
+        starts = np.cumsum(counts) - counts
+
+        # Draws go to nodes by tree and then by heap index.
+        place = (tree_of << depth) + heap_of + 1 - (1 << depth)
+        taken = np.zeros(n_trees << depth, dtype=bool)
+        taken[place] = True
+        draw = np.cumsum(taken)[place] - 1
+        u_feature = rng.random(n_split)[draw]
+        u_threshold = rng.random(n_split)[draw]
+        f = np.floor(u_feature * n_varying).astype(np.int64)
+        some = np.flatnonzero(n_varying < k)
+        f[some] = np.argmax(np.cumsum(varying[some], axis=1) > f[some, None], axis=1)
+        values = by_feature.take(np.repeat(f * n, counts) + row_of)
+        lo = np.minimum.reduceat(values, starts)
+        thr = lo + u_threshold * (np.maximum.reduceat(values, starts) - lo)
+        feature[tree_of, heap_of] = f
+        threshold[tree_of, heap_of] = thr
+
+        # All left children's rows come first, then those of the right ones.
+        right = values >= np.repeat(thr, counts)
+        n_right = np.add.reduceat(right.view(np.int8), starts, dtype=np.int64)
+        row_of = np.concatenate([np.compress(~right, row_of), np.compress(right, row_of)])
+        counts = np.concatenate([counts - n_right, n_right])
+        reached = counts > 0
+        counts, tree_of = counts[reached], np.tile(tree_of, 2)[reached]
+        heap_of = np.concatenate([2 * heap_of + 1, 2 * heap_of + 2])[reached]
 
     return forest
 
@@ -197,7 +222,17 @@ def raw_scores(forest: Forest, x: np.ndarray) -> np.ndarray:
         return np.zeros(0)
     if forest.sample_size <= 1:
         return np.full(n, 0.5)
-    mean_h = np.concatenate([
+    return _score(forest, np.concatenate([
         path_lengths(forest, x[start:start + SCORE_CHUNK_ROWS]).mean(axis=0)
-        for start in range(0, n, SCORE_CHUNK_ROWS)])
+        for start in range(0, n, SCORE_CHUNK_ROWS)]))
+
+
+def _score(forest: Forest, mean_h: np.ndarray) -> np.ndarray:
     return np.power(2.0, -mean_h / average_path_length(float(forest.sample_size)))
+
+
+def own_scores(forest: Forest, x: np.ndarray) -> np.ndarray:
+    """``raw_scores`` of the rows ``x`` that the forest was grown on; a short series' rows need no second walk."""
+    if forest.own_lengths is None or forest.sample_size <= 1:
+        return raw_scores(forest, x)
+    return _score(forest, forest.own_lengths.mean(axis=0))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketspark.functions.iforest import empty_forest, grow_forest, raw_scores
+from marketspark.functions.iforest import empty_forest, grow_forest, own_scores, raw_scores
 from marketspark.functions.partitioning import by_series
 from marketspark.operators.long_series import quantiles
 from marketspark.schemas import ANOMALY_FEATURES
@@ -200,7 +200,7 @@ def fit_and_score(z: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
         pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
         x = _matrix(pdf, features)
         forest = grow_forest(x, n_trees, max_samples, seed)
-        pdf["raw_score"] = raw_scores(forest, x)
+        pdf["raw_score"] = own_scores(forest, x)
         return pdf[names]
 
     return z.groupBy(*keys).applyInPandas(fit_score, schema)
@@ -243,7 +243,7 @@ def fit_score_flag(z: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER,
     def fit_score(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
         x = _matrix(pdf, features)
-        raw = raw_scores(grow_forest(x, n_trees, max_samples, seed), x)
+        raw = own_scores(grow_forest(x, n_trees, max_samples, seed), x)
         score = raw - interpolated_quantile(raw, 1.0 - contamination)
         pdf["raw_score"] = raw
         pdf["anomaly_score"] = score
@@ -324,7 +324,7 @@ def _walk_forward(rows: pd.DataFrame, months: int, contamination: float, n_trees
         mean = past[0] + centred.mean(axis=0)
         train = (past - mean) / sd
         forest = grow_forest(train, n_trees, max_samples, seed)
-        threshold = interpolated_quantile(raw_scores(forest, train), 1.0 - contamination)
+        threshold = interpolated_quantile(own_scores(forest, train), 1.0 - contamination)
         out = rows[month == current].copy()
         out["train_rows"] = len(past)
         out["anomaly_score"] = raw_scores(forest, (x[month == current] - mean) / sd) - threshold

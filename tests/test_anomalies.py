@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import bar_rows, bars, data_dir
+from marketspark.functions import iforest as kernel
 from marketspark.functions.iforest import average_path_length, grow_forest, raw_scores
 from marketspark.operators import anomalies as an
 from marketspark.operators import indicators as ind
@@ -45,6 +46,17 @@ def test_small_and_constant_samples():
     assert np.all((scores > 0) & (scores <= 1))
 
 
+@pytest.mark.parametrize("rows", [2, 40, 256, 300])
+def test_own_scores_need_no_second_walk(rows, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(rows, 7)).round(1)  # many values are equal
+    x[:, 2], x[1] = 3.0, x[0]
+    forest = grow_forest(x, n_trees=60)
+    want = raw_scores(forest, x)
+    if rows <= 256:
+        monkeypatch.setattr(kernel, "path_lengths", None)
+    np.testing.assert_array_equal(kernel.own_scores(forest, x), want)
+
+
 def test_planted_outliers_score_highest():
     rng = np.random.default_rng(3)
     x = rng.normal(size=(251, 7))
@@ -136,7 +148,6 @@ def test_interpolated_quantile():
 
 
 def test_chunked_scoring_equals_whole(monkeypatch):
-    import marketspark.functions.iforest as kernel
 
     x = np.random.default_rng(2).normal(size=(3000, 7))
     forest = grow_forest(x, n_trees=30)
